@@ -1,0 +1,16 @@
+"""Shipping Python helpers that run inside tasks to the executors."""
+
+from __future__ import annotations
+
+import sys
+
+from pyspark import cloudpickle
+
+
+def ship_by_value(module_name: str) -> None:
+    """Serialise the functions of ``module_name`` by value when Spark sends them to Python workers.
+
+    Executors then need only PySpark, pandas and NumPy, not this package, to
+    run the module's pandas functions.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
