@@ -82,25 +82,54 @@ def key_versions(versions: DataFrame, key: str, business_key: str,
 
 
 def member_timeline(members: DataFrame, business_key: str, key: str, tracked: list[str],
-                    carry: list[str]) -> DataFrame:
+                    carry: list[str], existing: DataFrame | None = None) -> DataFrame:
     """Every (key, night) member with the version it opened and the version current after it.
 
-    ``members`` carries a ``skipped`` flag; skipped members open nothing and
-    take the key's earlier version.  Adds ``opened_key`` (the key of the
-    version this member opened, else NULL), ``key`` (current after the night)
-    and, from that version, the ``carry`` columns prefixed ``cur_``.
+    ``members`` carries a ``skipped`` flag and a ``_bucket`` column (a hash of
+    the business key, see :func:`dimstore.operators.keys.bucket_of`) by which
+    it is already partitioned.  Every window below is partitioned by that
+    bucket first, so the whole timeline is computed without another shuffle:
+
+    * a loaded member opens a version when its key has no earlier loaded
+      member or its tracked values differ from the latest earlier one
+      (skipped members open nothing and are passed over);
+    * ``opened_key`` numbers the opened versions of a bucket in (night,
+      business key) order: ``bucket << 32 | rank``, continuing after the
+      ranks ``existing`` keys already use;
+    * ``key`` is the version current after the night, carried forward from
+      the latest opened version, with its ``carry`` columns as ``cur_*``;
+    * ``next_open`` is the night the key's next version opens, which closes
+      the version opened here.
     """
-    loaded = members.where(~F.col("skipped"))
-    opened = (loaded.select(business_key, NIGHT, opens_version(business_key, tracked).alias("_o"))
-              .where("_o").drop("_o"))
-    opened = key_versions(opened, "opened_key", business_key, start_col=NIGHT)
-    timeline = members.join(opened, [business_key, NIGHT], "left")
-    w = (Window.partitionBy(business_key).orderBy(NIGHT)
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    v = F.when(F.col("opened_key").isNotNull(),
-               F.struct(F.col("opened_key").alias("k"), *[F.col(c) for c in carry]))
-    cur = F.last(v, ignorenulls=True).over(w)
-    return timeline.select("*", cur["k"].alias(key), *[cur[c].alias(f"cur_{c}") for c in carry])
+    per_key = Window.partitionBy("_bucket", business_key).orderBy(NIGHT)
+    before = per_key.rowsBetween(Window.unboundedPreceding, -1)
+    upto = per_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    after = per_key.rowsBetween(1, Window.unboundedFollowing)
+    loaded = ~F.col("skipped")
+    prev = F.last(F.when(loaded, F.struct(*[F.col(c) for c in tracked])) if tracked
+                  else F.when(loaded, F.lit(True)), ignorenulls=True).over(before)
+    if tracked:
+        change = differs([F.col(c) for c in tracked], [prev[c] for c in tracked])
+    else:
+        change = F.lit(False)
+    t = members.withColumn("_opens", loaded & (prev.isNull() | change))
+    in_bucket = (Window.partitionBy("_bucket").orderBy(NIGHT, business_key)
+                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    rank = F.sum(F.col("_opens").cast("long")).over(in_bucket)
+    if existing is not None:
+        used = existing.select(
+            F.shiftright(F.col(key), 32).alias("_bucket"),
+            F.col(key).bitwiseAND(F.lit((1 << 32) - 1)).alias("_r"),
+        ).groupBy("_bucket").agg(F.max("_r").alias("_used"))
+        t = t.join(F.broadcast(used), "_bucket", "left")
+        rank = rank + F.coalesce(F.col("_used"), F.lit(0))
+    t = t.withColumn("opened_key", F.when(F.col("_opens"), F.shiftleft(F.col("_bucket"), 32) + rank))
+    v = F.when(F.col("_opens"), F.struct(F.col("opened_key").alias("k"), *[F.col(c) for c in carry]))
+    cur = F.last(v, ignorenulls=True).over(upto)
+    nxt = F.first(F.when(F.col("_opens"), F.col(NIGHT)), ignorenulls=True).over(after)
+    cols = [c for c in t.columns if c not in ("_opens", "_used")]
+    return t.select(*cols, cur["k"].alias(key), *[cur[c].alias(f"cur_{c}") for c in carry],
+                    nxt.alias("next_open"))
 
 
 def keys_by_night(timeline: DataFrame, business_key: str, key: str, carry: list[str]) -> DataFrame:
@@ -114,40 +143,11 @@ def keys_by_night(timeline: DataFrame, business_key: str, key: str, carry: list[
 
 def versions_from_timeline(timeline: DataFrame, business_key: str, key: str, columns: list[str]) -> DataFrame:
     """The dimension table: one row per opened version, with its validity."""
-    opened = timeline.where(F.col("opened_key").isNotNull()).select(
-        F.col("opened_key").alias(key), business_key, NIGHT,
-        *[c for c in columns if c not in (key, business_key, "eff_start_date", "eff_end_date", "is_current")])
-    out = close_versions(opened, business_key, [c for c in opened.columns if c not in (business_key, NIGHT)])
-    return out.select(*columns)
-
-
-def apply_night(dim: DataFrame, members: DataFrame, business_key: str, key: str,
-                tracked: list[str], load_date: dt.date, columns: list[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Apply one night's loaded members to a stored dimension.
-
-    Returns (next table, opened versions, closed keys).  Keys of new versions
-    continue after the highest key in use.
-    """
-    cur = dim.where("is_current").select(
-        business_key, F.col(key).alias("_old_key"), *[F.col(c).alias(f"_old_{c}") for c in tracked]
-    )
-    joined = members.select(business_key, *tracked).join(cur, business_key, "left")
-    change = F.col("_old_key").isNull() | differs(
-        [F.col(c) for c in tracked], [F.col(f"_old_{c}") for c in tracked]
-    )
-    touched = joined.where(change)
-    closed = touched.where(F.col("_old_key").isNotNull()).select(F.col("_old_key").alias(key))
-    new_rows = touched.select(
-        business_key, *tracked,
-        F.lit(load_date).cast("date").alias("eff_start_date"),
-        _open_end().alias("eff_end_date"),
-        F.lit(True).alias("is_current"),
-    )
-    new_rows = key_versions(new_rows, key, business_key, existing=dim)
-    closing = closed.withColumn("_close", F.lit(True))
-    kept = dim.join(closing, key, "left").select(
-        *[c for c in columns if c not in ("eff_end_date", "is_current")],
-        F.when(F.col("_close"), F.lit(load_date).cast("date")).otherwise(F.col("eff_end_date")).alias("eff_end_date"),
-        F.when(F.col("_close"), F.lit(False)).otherwise(F.col("is_current")).alias("is_current"),
-    )
-    return kept.unionByName(new_rows.select(*columns)), new_rows.select(*columns), closed
+    opened = timeline.where(F.col("opened_key").isNotNull())
+    return opened.select(
+        F.col("opened_key").alias(key), business_key,
+        *[c for c in columns if c not in (key, business_key, "eff_start_date", "eff_end_date", "is_current")],
+        F.col(NIGHT).alias("eff_start_date"),
+        F.coalesce(F.col("next_open"), _open_end()).alias("eff_end_date"),
+        F.col("next_open").isNull().alias("is_current"),
+    ).select(*columns)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dimstore.operators.keys import bucket_of
 from dimstore.plans.specs import DimensionSpec
 
 NIGHT = "extract_date"
@@ -27,10 +28,15 @@ def member_projection(trimmed: DataFrame, spec: DimensionSpec) -> DataFrame:
 
 
 def variant_counts(trimmed: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """Rows per (night, business key, variant)."""
-    return (member_projection(trimmed, spec)
-            .groupBy(NIGHT, spec.business_key, *spec.variant_columns)
-            .agg(F.count(F.lit(1)).alias("rows")))
+    """Rows per (night, business key, variant), hash-partitioned by a bucket of the business key.
+
+    The count combines map-side first; the small result is then laid out once
+    by ``_bucket`` so that every later per-key window reuses that layout.
+    """
+    counts = (member_projection(trimmed, spec)
+              .groupBy(NIGHT, spec.business_key, *spec.variant_columns)
+              .agg(F.count(F.lit(1)).alias("rows")))
+    return counts.withColumn("_bucket", bucket_of(spec.business_key)).repartition("_bucket")
 
 
 def choose_variants(counts: DataFrame, spec: DimensionSpec) -> DataFrame:
@@ -40,7 +46,7 @@ def choose_variants(counts: DataFrame, spec: DimensionSpec) -> DataFrame:
     carrying the key that night).  The window is partitioned by night and key,
     so a partition holds only that key's few variants.
     """
-    w = Window.partitionBy(NIGHT, spec.business_key)
+    w = Window.partitionBy("_bucket", NIGHT, spec.business_key)
     order = [F.col("rows").desc()] + [F.col(c).asc_nulls_first() for c in spec.variant_columns]
     ranked = counts.select(
         "*",

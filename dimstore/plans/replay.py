@@ -70,7 +70,8 @@ def load_dimension(trimmed: DataFrame, spec: DimensionSpec,
     members = night_members(trimmed, spec)
     if spec.parent:
         parent = broadcast_if_small(parent_keys.select(
-            F.col(NIGHT), F.col(_bk(spec.parent)).alias("parent_name"), F.col(spec.parent_key)))
+            F.col(NIGHT), F.col(_bk(spec.parent)).alias("parent_name"), F.col(spec.parent_key)),
+            materialized=True)
         members = members.join(parent, [NIGHT, "parent_name"], "left")
         members = members.withColumn("skipped", F.col(spec.parent_key).isNull())
     else:

@@ -7,6 +7,7 @@ jobs take the night as a keyword argument.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,10 +27,48 @@ def _date(d: str | dt.date) -> F.Column:
     return F.lit(str(d)).cast("date")
 
 
+_BUILT: dict[tuple, Replay] = {}
+_MAX_BUILT = 4
+
+
+def _input_signature(data_dir: str) -> tuple | None:
+    """Size and modification time of the landed rows, when they are a local path."""
+    path = os.path.join(data_dir, "sales_rows.parquet")
+    try:
+        st = os.stat(path)
+    except OSError:
+        return None
+    return (os.path.abspath(path), st.st_size, st.st_mtime_ns)
+
+
 def build(spark: SparkSession, data_dir: str, dimensions: list[str] | None = None,
           with_fact: bool = True) -> Replay:
-    """Replay every landed night of ``data_dir`` into a warehouse."""
-    return replay(read_sales_rows(spark, data_dir), with_fact=with_fact, dimensions=dimensions)
+    """Replay every landed night of ``data_dir`` into a warehouse.
+
+    Reports of one session share the replay of unchanged input: the result is
+    kept per Spark context and input file signature, and the full replay also
+    answers requests for fewer dimensions.
+    """
+    sig = _input_signature(data_dir)
+    if sig is not None:
+        ctx = id(spark.sparkContext._jsc)
+        full = _BUILT.get((ctx, sig, None, True))
+        if full is not None:
+            return full
+        key = (ctx, sig, tuple(dimensions) if dimensions and not with_fact else None, with_fact)
+        if key in _BUILT:
+            return _BUILT[key]
+    rp = replay(read_sales_rows(spark, data_dir), with_fact=with_fact, dimensions=dimensions)
+    if sig is not None:
+        if len(_BUILT) >= _MAX_BUILT:
+            _BUILT.pop(next(iter(_BUILT)))
+        _BUILT[key] = rp
+    return rp
+
+
+def forget_builds() -> None:
+    """Drop every remembered replay (the next request recomputes)."""
+    _BUILT.clear()
 
 
 def stg_sales(spark: SparkSession, data_dir: str) -> DataFrame:

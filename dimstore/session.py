@@ -52,13 +52,26 @@ def estimated_bytes(df: DataFrame) -> int | None:
         return None
 
 
-def broadcast_if_small(df: DataFrame, limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
-    """Hint a broadcast only when the optimiser's estimate proves ``df`` small.
+# Width in bytes assumed per value when sizing a table from its row count.
+_VALUE_WIDTH = {"string": 64, "date": 4, "boolean": 1, "int": 4}
 
-    Without a proven bound the plain DataFrame is returned and Spark keeps a
-    shuffle join (adaptive execution may still switch it at run time).
+
+def _row_width(df: DataFrame) -> int:
+    return sum(_VALUE_WIDTH.get(f.dataType.simpleString(), 8) for f in df.schema.fields) + 8
+
+
+def broadcast_if_small(df: DataFrame, limit: int = DEFAULT_BROADCAST_LIMIT, materialized: bool = False) -> DataFrame:
+    """Hint a broadcast only when ``df`` is proven small.
+
+    The proof is the optimiser's size estimate or, for a ``materialized``
+    table (a checkpoint, where counting is one cheap scan), its exact row
+    count times the row width.  Without a proof the plain DataFrame is
+    returned and Spark keeps a shuffle join (adaptive execution may still
+    switch it at run time).
     """
     size = estimated_bytes(df)
     if size is not None and size <= limit:
         return F.broadcast(df)
+    if materialized and df.count() * _row_width(df) <= limit:
+        return F.broadcast(df)
     return df

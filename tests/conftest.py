@@ -15,6 +15,7 @@ def spark():
     builder = (SparkSession.builder.master("local[4]")
                .appName("dimstore-tests")
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.driver.memory", "6g"))
