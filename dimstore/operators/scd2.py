@@ -151,3 +151,36 @@ def versions_from_timeline(timeline: DataFrame, business_key: str, key: str, col
         F.coalesce(F.col("next_open"), _open_end()).alias("eff_end_date"),
         F.col("next_open").isNull().alias("is_current"),
     ).select(*columns)
+
+
+def apply_night(dim: DataFrame, members: DataFrame, business_key: str, key: str,
+                tracked: list[str], load_date: dt.date | str, columns: list[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Apply one night's loaded members to a stored dimension.
+
+    Returns (next table, opened versions, closed keys).  Keys of new versions
+    never reuse a key of ``dim``.
+    """
+    day = F.lit(str(load_date)).cast("date")
+    cur = dim.where("is_current").select(
+        business_key, F.col(key).alias("_old_key"), *[F.col(c).alias(f"_old_{c}") for c in tracked]
+    )
+    joined = members.select(business_key, *tracked).join(cur, business_key, "left")
+    change = F.col("_old_key").isNull() | differs(
+        [F.col(c) for c in tracked], [F.col(f"_old_{c}") for c in tracked]
+    )
+    touched = joined.where(change)
+    closed = touched.where(F.col("_old_key").isNotNull()).select(F.col("_old_key").alias(key))
+    new_rows = touched.select(
+        business_key, *tracked,
+        day.alias("eff_start_date"),
+        _open_end().alias("eff_end_date"),
+        F.lit(True).alias("is_current"),
+    )
+    new_rows = key_versions(new_rows, key, business_key, existing=dim)
+    closing = closed.withColumn("_close", F.lit(True))
+    kept = dim.join(closing, key, "left").select(
+        *[c for c in columns if c not in ("eff_end_date", "is_current")],
+        F.when(F.col("_close"), day).otherwise(F.col("eff_end_date")).alias("eff_end_date"),
+        F.when(F.col("_close"), F.lit(False)).otherwise(F.col("is_current")).alias("is_current"),
+    )
+    return kept.select(*columns).unionByName(new_rows.select(*columns)), new_rows.select(*columns), closed
