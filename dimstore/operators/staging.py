@@ -36,8 +36,11 @@ def trim_landed(landing: DataFrame, position: list[str] | None = None) -> DataFr
     return landing.select(*[c for c in position if c in landing.columns], *text)
 
 
-def stage_sales(landing: DataFrame) -> DataFrame:
-    """One typed row per landed row (duplicates kept), with a ``valid`` flag."""
+def stage_sales(landing: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """One typed row per landed row (duplicates kept), with a ``valid`` flag.
+
+    ``keep`` names further landed text columns to carry along, trimmed.
+    """
     t = trim_spaces
     sales = parse_number("sales")
     discount = parse_number("discount")
@@ -61,6 +64,7 @@ def stage_sales(landing: DataFrame) -> DataFrame:
         (sales * discount).alias("discount_amount"),
         sales.alias("revenue"),
         parse_number("profit").alias("profit"),
+        *[t(c).alias(c) for c in (keep or [])],
     )
     valid = F.lit(True)
     for c in REQUIRED_FOR_FACT:
