@@ -78,3 +78,46 @@ def numbers_valid() -> F.Column:
         F.col("sales").isNotNull() & F.col("quantity").isNotNull()
         & F.col("discount").isNotNull() & F.col("profit").isNotNull()
     )
+
+
+def sql_trim(c: str) -> str:
+    return f"trim({c}, ' ')"
+
+
+def sql_mdy_date(c: str) -> str:
+    t = sql_trim(c)
+    return (f"CASE WHEN regexp_full_match({t}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') THEN try_cast("
+            f"split_part({t}, '/', 3) || '-' || lpad(split_part({t}, '/', 1), 2, '0') || '-' || "
+            f"lpad(split_part({t}, '/', 2), 2, '0') AS DATE) END")
+
+
+def sql_number(c: str) -> str:
+    t = sql_trim(c)
+    return f"CASE WHEN regexp_full_match({t}, '-?[0-9]+(\\.[0-9]+)?') THEN CAST({t} AS DOUBLE) END"
+
+
+def sql_whole_number(c: str) -> str:
+    t = sql_trim(c)
+    return (f"CASE WHEN regexp_full_match({t}, '-?[0-9]+(\\.[0-9]+)?') "
+            f"THEN CAST(round(CAST({t} AS DECIMAL(38,6))) AS BIGINT) END")
+
+
+# Typed sales lines in SQL (DuckDB dialect), one row per landed row, for checking stage_sales.
+STAGED_SALES_SQL = f"""
+WITH typed AS (
+  SELECT extract_date, source_file, line_no,
+    {sql_trim('row_id')} AS row_id, {sql_trim('order_id')} AS order_id,
+    {sql_mdy_date('order_date')} AS order_date, {sql_mdy_date('ship_date')} AS ship_date,
+    {sql_trim('customer_id')} AS customer_id, {sql_trim('product_id')} AS product_id,
+    {sql_trim('country')} AS country, {sql_trim('region')} AS region, {sql_trim('state')} AS state,
+    {sql_trim('city')} AS city, {sql_trim('postal_code')} AS postal_code, {sql_trim('ship_mode')} AS ship_mode,
+    {sql_whole_number('quantity')} AS quantity, {sql_number('sales')} AS sales,
+    {sql_number('discount')} AS discount, {sql_number('profit')} AS profit
+  FROM sales_rows)
+SELECT extract_date, source_file, line_no, row_id, order_id, order_date, ship_date, customer_id, product_id,
+  country, region, state, city, postal_code, ship_mode, quantity, sales, discount,
+  sales * discount AS discount_amount, sales AS revenue, profit,
+  (row_id IS NOT NULL AND order_date IS NOT NULL AND ship_date IS NOT NULL AND sales IS NOT NULL
+   AND quantity IS NOT NULL AND discount IS NOT NULL AND profit IS NOT NULL) AS valid
+FROM typed
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from dimstore.operators.calendar import date_dimension
 from dimstore.operators.keys import dense_number
-from dimstore.operators.staging import stage_sales, STAGED_SALES_COLUMNS
+from dimstore.operators.staging import STAGED_SALES_COLUMNS, STAGED_SALES_SQL, stage_sales
 from dimstore.operators.upsert import latest_per_key
 from dimstore.plans.replay import Replay, nightly_changes, replay
 from dimstore.plans.specs import BY_NAME, CALENDAR_END, CALENDAR_START
@@ -239,3 +239,24 @@ def scd2_cascade(spark: SparkSession, data_dir: str, night: str = "2025-03-02")
             F.col("_new_pname").alias("parent_name"))
         out = v if out is None else out.unionByName(v)
     return out
+
+
+_TYPED = STAGED_SALES_SQL
+
+# The keyed upsert over all nights in SQL (DuckDB dialect), for checking fact_upsert.
+KEYED_UPSERT_SQL = f"""
+WITH v AS (SELECT * FROM ({_TYPED}) WHERE valid),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY row_id
+                                        ORDER BY extract_date DESC, source_file DESC, line_no DESC) AS rn FROM v),
+agg AS (SELECT row_id, min(extract_date) AS first_night, max(extract_date) AS last_night,
+               count(DISTINCT extract_date) AS nights FROM v GROUP BY row_id)
+SELECT r.row_id, order_id, order_date, ship_date, quantity, sales, discount, profit, first_night, last_night, nights
+FROM ranked r JOIN agg USING (row_id) WHERE rn = 1
+"""
+
+# Customers numbered by first appearance in SQL (DuckDB dialect), for checking surrogate_keys.
+FIRST_APPEARANCE_NUMBERS_SQL = """
+WITH c AS (SELECT trim(customer_id, ' ') AS customer_id, min(extract_date) AS first_night
+           FROM sales_rows WHERE trim(customer_id, ' ') IS NOT NULL GROUP BY 1)
+SELECT customer_id, first_night, row_number() OVER (ORDER BY first_night, customer_id) AS customer_no FROM c
+"""

@@ -45,3 +45,32 @@ def manifest_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
               .when(F.col("declared_rows") == landed, "match").otherwise("mismatch"))
     return j.select("file_name", F.col("declared_rows").cast("bigint"), landed.alias("landed_rows"),
                     landings.alias("landings"), status.alias("status"))
+
+
+# Files per night with deliveries and late arrival, in SQL (DuckDB dialect), for checking extract_batch_files.
+BATCH_FILES_SQL = """
+WITH f AS (
+  SELECT extract_date, file_name, count(*) AS deliveries, min(delivered_at) AS first_delivered_at,
+    first(checksum ORDER BY delivered_at) AS checksum, count(DISTINCT checksum) AS sums
+  FROM extract_files GROUP BY extract_date, file_name),
+n AS (SELECT extract_date, min(first_delivered_at) AS night_first FROM f GROUP BY extract_date)
+SELECT f.extract_date, f.file_name, f.deliveries, f.first_delivered_at, f.checksum,
+  CASE WHEN f.deliveries > 1 THEN f.sums = 1 END AS repeated_content,
+  coalesce(f.first_delivered_at > (SELECT min(n.night_first) FROM n WHERE n.extract_date > f.extract_date), false)
+    AS late
+FROM f
+"""
+
+# Declared against landed records per landed file, in SQL (DuckDB dialect), for checking manifest_reconcile.
+MANIFEST_RECONCILE_SQL = """
+WITH d AS (
+  SELECT file_name, first(declared_rows ORDER BY delivered_at) AS declared_rows
+  FROM extract_files WHERE NOT starts_with(file_name, 'incoming/') GROUP BY file_name),
+l AS (SELECT source_file AS file_name, count(DISTINCT line_no) AS landed, count(*) AS n FROM sales_rows GROUP BY 1)
+SELECT d.file_name, d.declared_rows, coalesce(l.landed, 0) AS landed_rows,
+  CASE WHEN coalesce(l.landed, 0) = 0 THEN 0 ELSE l.n // l.landed END AS landings,
+  CASE WHEN coalesce(l.landed, 0) = 0 AND d.declared_rows > 0 THEN 'missing'
+       WHEN d.declared_rows IS NULL THEN 'undeclared'
+       WHEN d.declared_rows = coalesce(l.landed, 0) THEN 'match' ELSE 'mismatch' END AS status
+FROM d LEFT JOIN l USING (file_name)
+"""
