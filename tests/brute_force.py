@@ -91,6 +91,7 @@ class Warehouse:
         self.log = []  # (night, table, inserted, expired, updated)
         self.rejected = []
         self.fact_history = []  # (night, row_id, fact row)
+        self.skipped = Counter()  # (night, table) -> members skipped for a missing parent
 
     def current(self, table, bk_col, bk):
         for row in self.dims[table]:
@@ -121,6 +122,7 @@ class Warehouse:
                     pbk_col = [d for d in DIMS if d[0] == parent][0][1]
                     prow = self.current(parent, pbk_col, variant[-1]) if variant[-1] is not None else None
                     if prow is None:
+                        self.skipped[(night, table)] += 1
                         continue
                     pkey = prow[f"{parent}_key"]
                 cur = self.current(table, bk_col, bk)
