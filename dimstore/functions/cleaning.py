@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Month/day/four-digit-year dates with one- or two-digit month and day.
-MDY_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+# Month/day/four-digit-year dates with one- or two-digit month and day.  Patterns end in \z
+# (the very end of the text): Java's $ would also accept a trailing line break.
+MDY_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 # An optional minus sign, digits, then optionally a point and more digits.
-PLAIN_NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def _col(c: str | Column) -> Column:

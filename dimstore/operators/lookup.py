@@ -60,8 +60,9 @@ def resolve_by_night(staged: DataFrame, customer: DataFrame, product: DataFrame,
     """
     cust = customer.select("customer_id", NIGHT, "customer_key")
     prod = product.select("product_id", NIGHT, "product_key")
-    cty = broadcast_if_small(city.select("postal_code", NIGHT, "city_key", F.col("city_name").alias("_city_name")))
-    ship = broadcast_if_small(ship_mode.select("ship_mode", NIGHT, "ship_mode_key"))
+    cty = broadcast_if_small(city.select("postal_code", NIGHT, "city_key", F.col("city_name").alias("_city_name")),
+                             materialized=True)
+    ship = broadcast_if_small(ship_mode.select("ship_mode", NIGHT, "ship_mode_key"), materialized=True)
     out = (staged
            .join(cust, ["customer_id", NIGHT], "left")
            .join(prod, ["product_id", NIGHT], "left")
@@ -83,8 +84,9 @@ def resolve_current(staged: DataFrame, customer: DataFrame, product: DataFrame,
         return df.where("is_current").select(*cols)
     cust = cur(customer, "customer_id", "customer_key")
     prod = cur(product, "product_id", "product_key")
-    cty = broadcast_if_small(cur(city, "postal_code", "city_key", F.col("city_name").alias("_city_name")))
-    ship = broadcast_if_small(cur(ship_mode, "ship_mode", "ship_mode_key"))
+    cty = broadcast_if_small(cur(city, "postal_code", "city_key", F.col("city_name").alias("_city_name")),
+                             materialized=True)
+    ship = broadcast_if_small(cur(ship_mode, "ship_mode", "ship_mode_key"), materialized=True)
     out = (staged
            .join(cust, "customer_id", "left")
            .join(prod, "product_id", "left")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimstore.plans.nightly import TABLES, load_and_commit, replay_tables
+from dimstore.plans.nightly import TABLES, commit_tables, load_and_commit, replay_tables
 from dimstore.plans.replay import replay
 from dimstore.plans.store import WarehouseStore
 from dimstore.plans.specs import DIMENSIONS
@@ -45,7 +45,7 @@ def warehouse_load(spark: SparkSession, data_dir: str, night: str = "2025-03-31"
     store = WarehouseStore(spark, store_root or scratch_path(spark, "warehouse"))
     sales_rows = read_sales_rows(spark, data_dir)
     before = replay(sales_rows.where(F.col(NIGHT) < F.lit(night).cast("date")))
-    store.commit(replay_tables(before), night)
+    commit_tables(store, replay_tables(before), night)
     result = load_and_commit(store, night_rows(sales_rows, night), night)
     return _table_counts(result.tables)
 
@@ -55,7 +55,7 @@ def reload_unchanged_night(spark: SparkSession, data_dir: str, night: str = "202
     """Load an already loaded night again and show per table that nothing changed."""
     store = WarehouseStore(spark, store_root or scratch_path(spark, "warehouse"))
     sales_rows = read_sales_rows(spark, data_dir)
-    before = store.commit(replay_tables(build(spark, data_dir)), night)
+    before = commit_tables(store, replay_tables(build(spark, data_dir)), night)
     after = load_and_commit(store, night_rows(sales_rows, night), night).tables
     parts = []
     for name in TABLES:
@@ -84,7 +84,7 @@ def incoming_landing(lines: DataFrame) -> DataFrame:
 def incoming_nightly_load(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Load the incoming CSV files night by night after all landed nights; changes per night and table."""
     store = WarehouseStore(spark, store_root or scratch_path(spark, "warehouse"))
-    store.commit(replay_tables(build(spark, data_dir)), "2025-03-31")
+    commit_tables(store, replay_tables(build(spark, data_dir)), "2025-03-31")
     lines = read_table(spark, data_dir, "extract_lines")
     nights = [r[0] for r in lines.select(
         F.to_date(F.regexp_extract("file_name", r"sales_([0-9]{8})", 1), "yyyyMMdd").alias("d"))

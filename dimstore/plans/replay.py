@@ -122,7 +122,7 @@ def replay(landing: DataFrame, calendar_start: str = CALENDAR_START,
                                     k["ship_mode"], calendar_start, calendar_end)
         out.resolved = resolved
         out.fact_log = reliable_checkpoint(fact_log(resolved))
-        out.fact = fact_state_after(out.fact_log)
+        out.fact = reliable_checkpoint(fact_state_after(out.fact_log))
     return out
 
 

@@ -32,7 +32,7 @@ def facts_with_geo(rp: Replay) -> DataFrame:
     rg = rp.dims["region"].select("region_key", "region_name", "country_key")
     co = rp.dims["country"].select("country_key", "country_name")
     geo = city.join(st, "state_key", "left").join(rg, "region_key", "left").join(co, "country_key", "left")
-    return rp.fact.join(broadcast_if_small(geo), "city_key", "left")
+    return rp.fact.join(broadcast_if_small(geo, materialized=True), "city_key", "left")
 
 
 def sales_by_geo_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +63,7 @@ def sales_by_category_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     cat = rp.dims["category"].select("category_key", "category_name")
     cal = broadcast_if_small(rp.calendar.select(F.col("date_key").alias("order_date_key"), "year", "quarter"))
     f = (rp.fact.join(prod, "product_key", "left")
-         .join(broadcast_if_small(sub.join(cat, "category_key", "left")), "subcategory_key", "left")
+         .join(broadcast_if_small(sub.join(cat, "category_key", "left"), materialized=True), "subcategory_key", "left")
          .join(cal, "order_date_key", "left"))
     g = f.groupBy("year", "quarter", "category_name", "subcategory_name").agg(
         F.sum("sales").alias("sales"), F.sum("profit").alias("profit"))
@@ -77,7 +77,7 @@ def _lag_days() -> F.Column:
 def ship_lag_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days from order to shipment per ship mode and order year: lines, min, max, mean and early shipments."""
     rp = build(spark, data_dir)
-    modes = broadcast_if_small(rp.dims["ship_mode"].select("ship_mode_key", "ship_mode"))
+    modes = broadcast_if_small(rp.dims["ship_mode"].select("ship_mode_key", "ship_mode"), materialized=True)
     f = rp.fact.join(modes, "ship_mode_key", "left").withColumn("_lag", _lag_days())
     return f.groupBy("ship_mode", F.floor(F.col("order_date_key") / 10000).cast("bigint").alias("year")).agg(
         F.count(F.lit(1)).alias("lines"), F.min("_lag").alias("min_lag"), F.max("_lag").alias("max_lag"),
@@ -144,7 +144,7 @@ def customer_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_by_segment_at_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per order year, by the customer's segment when the sale was loaded and now."""
     rp = build(spark, data_dir)
-    seg = broadcast_if_small(rp.dims["segment"].select("segment_key", "segment_name"))
+    seg = broadcast_if_small(rp.dims["segment"].select("segment_key", "segment_name"), materialized=True)
     cust = rp.dims["customer"]
     at_load = cust.select("customer_key", "customer_id", F.col("segment_key").alias("_sk_load"))
     now = cust.where("is_current").select("customer_id", F.col("segment_key").alias("_sk_now"))
@@ -188,7 +188,7 @@ def top_products_by_category(spark: SparkSession, data_dir: str, top: int = 10)
     sub = rp.dims["subcategory"].select("subcategory_key", "category_key")
     cat = rp.dims["category"].select("category_key", "category_name")
     placement = (prod.where("is_current").select("product_id", "subcategory_key")
-                 .join(broadcast_if_small(sub.join(cat, "category_key", "left")), "subcategory_key", "left"))
+                 .join(broadcast_if_small(sub.join(cat, "category_key", "left"), materialized=True), "subcategory_key", "left"))
     j = per.join(placement, "product_id", "left")
     w = Window.partitionBy("category_name").orderBy(F.col("units").desc(), F.col("sales").desc(),
                                                     F.col("product_id").asc())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 import brute_force
 from helpers import natural_dims, natural_fact, rows_of
-from dimstore.plans.nightly import TABLES, load_and_commit, replay_tables
+from dimstore.plans.nightly import TABLES, commit_tables, load_and_commit, replay_tables
 from dimstore.plans.replay import replay
 from dimstore.plans.specs import DIMENSIONS
 from dimstore.plans.store import WarehouseStore
@@ -24,7 +24,7 @@ def loaded(spark, data_root):
     rows = read_sales_rows(spark, os.path.join(data_root, "odd"))
     first = NIGHTS[0]
     store = WarehouseStore(spark, tempfile.mkdtemp(prefix="store-", dir="/tmp"))
-    store.commit(replay_tables(replay(rows.where(F.col("extract_date") < F.lit(first).cast("date")))), first)
+    commit_tables(store, replay_tables(replay(rows.where(F.col("extract_date") < F.lit(first).cast("date")))), first)
     counts = {}
     for night in NIGHTS:
         res = load_and_commit(store, night_rows(rows, night), night)
@@ -65,3 +65,18 @@ def test_failed_load_keeps_previous_state(loaded, spark):
         store.commit(tables, NIGHTS[-1])
     assert store.latest() == before
     assert store.read(["fact_sales"])["fact_sales"].count() == final["fact_sales"].count()
+
+
+def test_incoming_files_load_like_landed_nights(spark, data_root):
+    from dimstore.plans.nightly_jobs import incoming_landing, incoming_nightly_load
+    data_dir = os.path.join(data_root, "sf0.001")
+    got = {(r["extract_date"], r["table_name"]): (r["inserted"], r["expired"], r["updated"])
+           for r in incoming_nightly_load(spark, data_dir, store_root=tempfile.mkdtemp(prefix="inc-", dir="/tmp"))
+           .collect()}
+    landed = rows_of(read_sales_rows(spark, data_dir))
+    incoming = rows_of(incoming_landing(spark.read.parquet(os.path.join(data_dir, "extract_lines.parquet"))))
+    wh = brute_force.replay(landed + incoming)
+    first = min(r["extract_date"] for r in incoming)
+    theirs = {(n, t): (i, e, u) for n, t, i, e, u in wh.log if n >= first}
+    assert {k: v for k, v in got.items() if k[0] in {n for n, _ in theirs}} == theirs
+    assert all(v == (0, 0, 0) for k, v in got.items() if k not in theirs)
