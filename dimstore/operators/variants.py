@@ -39,6 +39,36 @@ def variant_counts(trimmed: DataFrame, spec: DimensionSpec) -> DataFrame:
     return counts.withColumn("_bucket", bucket_of(spec.business_key)).repartition("_bucket")
 
 
+def all_variant_counts(trimmed: DataFrame, specs: list[DimensionSpec]) -> DataFrame:
+    """Rows per (table, night, business key, attribute, parent name) for several dimensions in one scan.
+
+    Each landed row becomes one member per dimension (``explode`` of a small
+    array); the aggregation combines them map-side, so the input is read once
+    for all dimensions and only partial counts are shuffled.  A dimension has
+    at most one tracked attribute and one parent, held in ``a1`` and ``p``.
+    """
+    members = []
+    for spec in specs:
+        attr = F.col(spec.attributes[0][1]) if spec.attributes else F.lit(None).cast("string")
+        parent = F.col(spec.parent_source) if spec.parent else F.lit(None).cast("string")
+        members.append(F.struct(F.lit(spec.table).alias("t"), F.col(spec.source_key).alias("bk"),
+                                attr.alias("a1"), parent.alias("p")))
+    exploded = trimmed.select(NIGHT, F.explode(F.array(*members)).alias("m")).select(NIGHT, "m.*")
+    return (exploded.where(F.col("bk").isNotNull())
+            .groupBy("t", NIGHT, "bk", "a1", "p").agg(F.count(F.lit(1)).alias("rows")))
+
+
+def counts_for(all_counts: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """One dimension's variant counts out of :func:`all_variant_counts`, laid out by ``_bucket``."""
+    cols = [F.col(NIGHT), F.col("bk").alias(spec.business_key)]
+    if spec.attributes:
+        cols.append(F.col("a1").alias(spec.attribute_names[0]))
+    if spec.parent:
+        cols.append(F.col("p").alias("parent_name"))
+    counts = all_counts.where(F.col("t") == spec.table).select(*cols, "rows")
+    return counts.withColumn("_bucket", bucket_of(spec.business_key)).repartition("_bucket")
+
+
 def choose_variants(counts: DataFrame, spec: DimensionSpec) -> DataFrame:
     """One member per (night, business key): the winning variant.
 

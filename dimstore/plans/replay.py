@@ -27,7 +27,7 @@ from dimstore.operators.lookup import resolve_by_night
 from dimstore.operators.scd2 import keys_by_night, member_timeline, versions_from_timeline
 from dimstore.operators.staging import stage_sales, trim_landed
 from dimstore.operators.upsert import latest_per_key
-from dimstore.operators.variants import night_members
+from dimstore.operators.variants import all_variant_counts, choose_variants, counts_for, night_members
 from dimstore.plans.specs import BY_NAME, CALENDAR_END, CALENDAR_START, DIMENSIONS, DimensionSpec
 from dimstore.schema import FACT_COLUMNS, OPEN_END
 from dimstore.session import broadcast_if_small, reliable_checkpoint
@@ -59,7 +59,8 @@ class Replay:
 
 
 def load_dimension(trimmed: DataFrame, spec: DimensionSpec,
-                   parent_keys: DataFrame | None) -> tuple[DataFrame, DataFrame, DataFrame]:
+                   parent_keys: DataFrame | None,
+                   counts: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """History of one dimension over all nights of ``trimmed``.
 
     Returns (versions with keys, member timeline, keys by night).  The member
@@ -67,7 +68,7 @@ def load_dimension(trimmed: DataFrame, spec: DimensionSpec,
     projections of it, so each dimension costs one write and children never
     re-plan their parents.
     """
-    members = night_members(trimmed, spec)
+    members = choose_variants(counts, spec) if counts is not None else night_members(trimmed, spec)
     if spec.parent:
         parent = broadcast_if_small(parent_keys.select(
             F.col(NIGHT), F.col(_bk(spec.parent)).alias("parent_name"), F.col(spec.parent_key)),
@@ -112,9 +113,10 @@ def replay(landing: DataFrame, calendar_start: str = CALENDAR_START,
     out = Replay(calendar=date_dimension(spark, calendar_start, calendar_end),
                  nights=landing.select(NIGHT).distinct())
     specs = needed_dimensions(None if with_fact else dimensions)
+    all_counts = reliable_checkpoint(all_variant_counts(trimmed, specs))
     for spec in specs:
         parent = out.keys_by_night.get(spec.parent) if spec.parent else None
-        versions, members, kbn = load_dimension(trimmed, spec, parent)
+        versions, members, kbn = load_dimension(trimmed, spec, parent, counts_for(all_counts, spec))
         out.dims[spec.table], out.members[spec.table], out.keys_by_night[spec.table] = versions, members, kbn
     if with_fact:
         k = out.keys_by_night
