@@ -49,12 +49,6 @@ def dense_number(df: DataFrame, order: list[str | Column], name: str, start: int
     )
 
 
-def max_key(df: DataFrame, key: str) -> int:
-    """Highest key in use, 0 for an empty table."""
-    v = df.agg(F.max(key)).collect()[0][0]
-    return int(v) if v is not None else 0
-
-
 # Surrogate keys of versions: bucket of the business key in the high bits, rank within the bucket below.
 KEY_BUCKETS = 4096
 _RANK_BITS = 32

@@ -8,12 +8,12 @@ never touched again, so validity reads as ``[eff_start_date, eff_end_date)``.
 
 Two equivalent forms are provided:
 
-* :func:`version_history` applies the rule to many nights at once.  After
+* :func:`member_timeline` applies the rule to many nights at once.  After
   one night the current row always carries that night's tracked values, so a
   version opens exactly where a member differs from the member of the key's
-  previous loaded night.  That is a ``lag`` over a window partitioned by the
-  business key: one shuffle, however many nights, and a partition never
-  holds more than one row per night for a key.
+  previous loaded night.  That is a window over the key's earlier nights,
+  partitioned by the business key: one shuffle, however many nights, and a
+  partition never holds more than one row per night for a key.
 * :func:`apply_night` applies one night's members to a stored table, for the
   nightly load.
 """
@@ -43,38 +43,6 @@ def differs(left: list[Column], right: list[Column]) -> Column:
     return out
 
 
-def opens_version(business_key: str, tracked: list[str]) -> Column:
-    """True on a loaded member that opens a version: its key's first, or a change."""
-    w = Window.partitionBy(business_key).orderBy(NIGHT)
-    first = F.lag(NIGHT).over(w).isNull()
-    return first | differs([F.col(c) for c in tracked], [F.lag(c).over(w) for c in tracked])
-
-
-def version_history(members: DataFrame, business_key: str, tracked: list[str]) -> DataFrame:
-    """Versions opened by a timeline of loaded members.
-
-    ``members`` has one row per (business key, night) that was loaded (members
-    skipped for a missing parent removed) with the tracked values.  Returns
-    business key, tracked values, eff_start_date, eff_end_date and is_current.
-    """
-    opened = (members.select(business_key, NIGHT, *tracked, opens_version(business_key, tracked).alias("_o"))
-              .where("_o").drop("_o"))
-    return close_versions(opened, business_key, [*tracked])
-
-
-def close_versions(opened: DataFrame, business_key: str, columns: list[str]) -> DataFrame:
-    """Validity of opened versions: each one ends where its key's next version starts."""
-    w = Window.partitionBy(business_key).orderBy(NIGHT)
-    nxt = F.lead(NIGHT).over(w)
-    return opened.select(
-        business_key,
-        *columns,
-        F.col(NIGHT).alias("eff_start_date"),
-        F.coalesce(nxt, _open_end()).alias("eff_end_date"),
-        nxt.isNull().alias("is_current"),
-    )
-
-
 def key_versions(versions: DataFrame, key: str, business_key: str,
                  existing: DataFrame | None = None, start_col: str = "eff_start_date") -> DataFrame:
     """Give every version a surrogate key, never reusing one of ``existing``."""

@@ -50,3 +50,16 @@ def test_rejections_match(both):
                   for r in rows_of(rp.rejected()))
     theirs = sorted((n, f, l, rid or "", reason) for n, f, l, rid, reason in wh.rejected)
     assert ours == theirs
+
+
+def test_state_after_a_past_night(spark, data_root):
+    import datetime as dt
+    from dimstore.plans.replay import dimension_state_after, fact_state_after
+    landing = read_sales_rows(spark, os.path.join(data_root, "odd"))
+    rp = replay(landing)
+    night = dt.date(2025, 2, 10)
+    wh = brute_force.replay(rows_of(landing), until=night)
+    dims = {s.table: rows_of(dimension_state_after(rp.dims[s.table], night)) for s in DIMENSIONS}
+    assert natural_dims(dims) == natural_dims(wh.dims)
+    fact = rows_of(fact_state_after(rp.fact_log, night))
+    assert natural_fact(fact, dims) == natural_fact(list(wh.fact.values()), wh.dims)
