@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimstore.llm import bpe, quality_rules, url_filter
+from dimstore.llm import bpe, exact_dedup, mixing, ngram_join, quality_rules, secrets, url_filter
+from dimstore.session import scratch_path
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 
@@ -41,3 +42,35 @@ def word_vocabulary(tokenizer_dir: str | None = None) -> str:
     """JSON text of the word tokenizer in ``tokenizer_dir`` (default: the folder in TOKENIZER_DIR)."""
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], WORD_VOCABULARY), encoding="utf-8") as file:
         return file.read()
+
+
+def equal_text_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, which one stays of its group of equal texts."""
+    return exact_dedup.group_equal_texts(_table(spark, data_dir, "documents"))
+
+
+def mixture_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, its probability in the mixture and whether it is drawn."""
+    described = mixing.describe(_table(spark, data_dir, "documents"))
+    path = scratch_path(spark, "described")
+    described.write.parquet(path)
+    described = spark.read.parquet(path)
+    return mixing.sample(described, mixing.sampling_rates(described))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: counts by kind, all spans, and how many look live or copied.
+
+    A document's source stands for its owner, its source and language for its repository.
+    """
+    found = secrets.scan(_table(spark, data_dir, "documents"), F.col("source"), F.concat_ws("/", "source", "lang"))
+    count = lambda kind: F.size(F.filter("named", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    added = F.filter("live", lambda s: ~s["kind"].isin(*secrets.NAMED))
+    return found.select("doc_id", *map(count, secrets.NAMED), F.sha2(secrets.span_list(F.col("named")), 256).alias("base_sha256"),
+                        secrets.span_list(F.array_sort(F.concat("named", added))).alias("spans"),
+                        F.size("live").alias("n_live"), F.size("copied").alias("n_copied"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size of every document's set of word n-grams, and the group of near duplicates it belongs to."""
+    return ngram_join.near_duplicates(_table(spark, data_dir, "documents"))
