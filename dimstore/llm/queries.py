@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimstore.llm import bpe, exact_dedup, mixing, ngram_join, quality_rules, secrets, url_filter
+from dimstore.llm import bpe, exact_dedup, mixing, ngram_join, pitman_yor, quality_rules, secrets, url_filter
 from dimstore.session import scratch_path
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -74,3 +74,10 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size of every document's set of word n-grams, and the group of near duplicates it belongs to."""
     return ngram_join.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a model of six sevenths of them; the rest are held out."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 7 == 2
+    return pitman_yor.score_documents(docs, held_out)
