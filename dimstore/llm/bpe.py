@@ -196,11 +196,11 @@ class WordTokenizer:
 _ready: dict[int, WordTokenizer] = {}
 
 
-def encode_and_decode(df: DataFrame, tokenizer_json: str, text: str = "text", keep: list[str] | None = None) -> DataFrame:
+def encode_and_decode(df: DataFrame, tokenizer_json: str, text: str = "text", keep: list[str] | None = None, decode: bool = True) -> DataFrame:
     """Columns ``keep`` (default: all) with ``token_ids``, ``n_tokens`` and ``decoded_text`` for each row's whole text.
 
     ``token_ids`` is binary, four bytes for each id, little-endian.  Null texts count as empty:
-    no tokens and an empty decoded text.  Columns of ``df`` with these three names are replaced.
+    no tokens and an empty decoded text.  Without ``decode``, ``decoded_text`` is null.  Columns of ``df`` with these three names are replaced.
     """
     made = [T.StructField("token_ids", T.BinaryType()), T.StructField("n_tokens", T.LongType()), T.StructField("decoded_text", T.StringType())]
     kept = [c for c in (keep if keep is not None else df.columns) if c not in {f.name for f in made}]
@@ -218,7 +218,8 @@ def encode_and_decode(df: DataFrame, tokenizer_json: str, text: str = "text", ke
                 ids = tokenizer.encode(column[first:end].to_pylist())
                 columns = [c[first:end] for c in batch.columns[:len(kept)]]
                 yield pa.RecordBatch.from_arrays(
-                    [*columns, pa.array(ids, pa.binary()), pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(map(tokenizer.decode, ids), pa.string())],
+                    [*columns, pa.array(ids, pa.binary()), pa.array([len(i) // 4 for i in ids], pa.int64()), 
+                     pa.array(map(tokenizer.decode, ids), pa.string()) if decode else pa.nulls(len(ids), pa.string())],
                     [*kept, *(f.name for f in made)])
 
     return source.mapInArrow(run, T.StructType([*(source.schema[c] for c in kept), *made]))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimstore.session import broadcast_if_small, reliable_checkpoint
+from dimstore.session import broadcast_if_small, reliable_checkpoint, scratch_path
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -87,13 +87,28 @@ def sampling_rates(described: DataFrame) -> DataFrame:
     return reliable_checkpoint(fitted.select("source", "lang", "topic", (F.col("rate") / highest).alias("probability")))
 
 
+def draw(doc_id: Column) -> Column:
+    """A number from 0 to 1 that depends on the id alone."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(SEED), doc_id), 11) / F.lit(float(1 << 53))
+
+
 def sample(described: DataFrame, rates: DataFrame) -> DataFrame:
     """``described`` with each document's ``probability`` and whether it is ``chosen``.
 
     The draw depends on the doc_id alone, so a rerun chooses the same documents.  Documents
     without words have no tokens to weigh and are not chosen.
     """
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(SEED), "doc_id"), 11) / F.lit(float(1 << 53))
     probability = F.coalesce("probability", F.lit(0.0))
     return (described.join(broadcast_if_small(rates, materialized=True), ["source", "lang", "topic"], "left")
-            .select(*described.columns, probability.alias("probability"), (draw < probability).alias("chosen")))
+            .select(*described.columns, probability.alias("probability"), (draw(F.col("doc_id")) < probability).alias("chosen")))
+
+
+def keep_sample(docs: DataFrame) -> DataFrame:
+    """The drawn rows of ``docs``, unchanged."""
+    spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "described")
+    describe(docs).write.parquet(path)
+    rates = sampling_rates(spark.read.parquet(path)).select(F.struct("source", "lang", "topic").alias("cell"), "probability")
+    cell = F.struct(F.coalesce(docs["source"], F.lit("unknown")), F.coalesce(docs["lang"], F.lit("unknown")),
+                    F.coalesce(topic_of(docs["text"]), F.lit("general")))
+    drawn = docs.join(broadcast_if_small(rates, materialized=True), cell == F.col("cell")).where(draw(docs["doc_id"]) < F.col("probability"))
+    return drawn.select(*(docs[c] for c in docs.columns))

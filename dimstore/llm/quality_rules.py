@@ -33,7 +33,7 @@ FEATURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 VERDICT_TYPE = "struct<" + ",".join(f"{name}:bigint" for name in FEATURES) + ",base_failed:boolean,score:double,kept:boolean>"
 
 
-def _buckets(hashes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def gram_buckets(hashes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Bucket of each word, bucket of each word with its follower, and which words have a follower in their text."""
     shift = np.uint64(64 - BUCKETS.bit_length() + 1)
     follows = np.ones(len(hashes), bool)
@@ -49,7 +49,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trusted = batch.column(1).fill_null(False).to_numpy(zero_copy_only=False)
         for first, end, data, offsets in words.slices(batch.column(0)):
             hashes, at = words.word_hashes(data, offsets, lower=True)
-            single, pairs, follows = _buckets(hashes, at)
+            single, pairs, follows = gram_buckets(hashes, at)
             target = np.repeat(trusted[first:end], np.diff(at))
             for grams, chosen in ((single, target), (pairs[follows], target[follows])):
                 counts[0] += np.bincount(grams, minlength=BUCKETS)
@@ -91,7 +91,7 @@ def _repeats(keys: np.ndarray) -> np.ndarray:
     return twice[np.minimum(np.searchsorted(twice, keys), len(twice) - 1)] == keys
 
 
-def _features(data: np.ndarray, offsets: np.ndarray, hashes: np.ndarray, at: np.ndarray) -> list[np.ndarray]:
+def text_features(data: np.ndarray, offsets: np.ndarray, hashes: np.ndarray, at: np.ndarray) -> list[np.ndarray]:
     n_texts = len(offsets) - 1
     word_chars = words.per_text(~words.SPACE[data] & ((data & 0xC0) != 0x80), offsets)
 
@@ -122,11 +122,11 @@ def quality_verdict(text: Column | str, log_ratios: np.ndarray, min_score: float
         parts = []
         for _, _, data, offsets in words.slices(column):
             hashes, at = words.word_hashes(data, offsets, lower=True)
-            single, pairs, follows = _buckets(hashes, at)
+            single, pairs, follows = gram_buckets(hashes, at)
             n_words = np.diff(at)
             score = words.per_text(weight[single] + np.where(follows, weight[pairs], 0), at) / np.maximum(2 * n_words - 1, 1)
             exact, exact_at = words.word_hashes(data, offsets)
-            features = _features(data, offsets, exact, exact_at)
+            features = text_features(data, offsets, exact, exact_at)
             failed = (n_words < MIN_WORDS) | (100 * features[4] > MAX_REPEATED_PERCENT * n_words)
             parts.append([*features, failed, score, ~failed & (score >= min_score)])
         kinds = [pa.int64()] * len(FEATURES) + [pa.bool_(), pa.float64(), pa.bool_()]

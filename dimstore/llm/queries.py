@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimstore.llm import bpe, exact_dedup, mixing, ngram_join, pitman_yor, quality_rules, secrets, url_filter
+from dimstore.llm import bpe, exact_dedup, mixing, ngram_join, pitman_yor, quality_rules, secrets, url_filter, weak_labels
 from dimstore.session import scratch_path
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -81,3 +81,11 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 7 == 2
     return pitman_yor.score_documents(docs, held_out)
+
+
+def learned_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, its quality by the heuristic labellers and by the scorer trained on them."""
+    docs = _table(spark, data_dir, "documents")
+    good = weak_labels.fit_labels(docs)
+    judged = weak_labels.quality_score(docs["text"], good, weak_labels.fit_weights(docs, good))
+    return docs.select("doc_id", judged.alias("judged")).select("doc_id", "judged.*")
