@@ -5,8 +5,8 @@ union.  The work narrows in exact steps:
 
 1. N-grams go to the owners of their hash ranges, which count how many of each document's
    occur in another document.  With less than ``MIN_PERCENT`` of them shared, no link is possible.
-2. The remaining sets are grouped by n-grams they share among the first in hash order; two sets
-   that link must share one there.
+2. The remaining sets are grouped by n-grams they share among their rarest; whatever the common
+   order of n-grams, two sets that link must share one among the first of it.
 3. Each group is stored as a trie of sets, common n-grams first.  All sets walk it together:
    one overlap count serves every set below a node, and branches whose remaining length cannot
    reach the needed overlap are left out.
@@ -30,14 +30,16 @@ MIN_PERCENT = 75
 
 BYTES_PER_OWNER = 32_000_000   # of text whose n-grams one task counts
 SENT_AT_ONCE = 1_000_000       # n-grams that a task sorts by owner before sending
-BLOCK = 4000                   # sets in one trie; a larger group is joined block by block
+COUNTERS = 1 << 20             # n-grams are counted by hash to order them by rarity; chance meetings only cost time
+SETS_TOGETHER = 1000           # small groups share tries of about so many sets
+BLOCK = 4000                   # most sets of one group in a trie; a larger group is joined block by block
 
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
-PARCELS = "owner long, keys binary, counts binary, grams binary"
+PARCELS = "owner long, sender long, keys binary, counts binary, grams binary"
 
 
 def _parcels(keys: list[int], sets: list[np.ndarray], owner_bits: int, width: str) -> Iterator[pa.RecordBatch]:
-    """Rows for the owners of n-grams: keys of the sets, how many n-grams of each, and the n-grams without the owner's bits."""
+    """Rows for the owners of n-grams: the first key as the sender's name, keys of the sets, how many n-grams of each, and the n-grams without the owner's bits."""
     grams = np.concatenate(sets) * _SPREAD
     number = np.repeat(np.arange(len(sets)), list(map(len, sets)))
     owner = (grams >> np.uint64(64 - owner_bits)).astype(np.int32) if owner_bits else np.zeros(len(grams), np.int32)
@@ -50,7 +52,8 @@ def _parcels(keys: list[int], sets: list[np.ndarray], owner_bits: int, width: st
             heads = np.flatnonzero(np.diff(number[a:b], prepend=-1))
             rows.append((own, keys[number[a:b][heads]].tobytes(), np.diff(heads, append=b - a).astype(np.int32).tobytes(), rest[a:b].astype(width).tobytes()))
     columns = list(zip(*rows))
-    yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), *(pa.array(c, pa.binary()) for c in columns[1:])], ["owner", "keys", "counts", "grams"])
+    yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), pa.array([keys[0]] * len(rows), pa.int64()), *(pa.array(c, pa.binary()) for c in columns[1:])],
+                                     ["owner", "sender", "keys", "counts", "grams"])
 
 
 def _send(pairs: Iterator[tuple[int, np.ndarray]], owner_bits: int, width: str) -> Iterator[pa.RecordBatch]:
@@ -73,13 +76,23 @@ def _received(parcels: pa.Table, width: str) -> tuple[np.ndarray, np.ndarray, np
 
 
 def _count_shared(parcels: pa.Table) -> pa.Table:
-    """For each set, how many n-grams came and how many of them came from other sets too."""
-    keys, counts, grams = _received(parcels, "<u4")
+    """An answer to each parcel: for each of its sets, how many of the n-grams came from other sets too."""
+    _, counts, grams = _received(parcels, "<u4")
     ordered = np.sort(grams)
     twice = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
     shared = twice[np.minimum(np.searchsorted(twice, grams), len(twice) - 1)] == grams if len(twice) else np.zeros(len(grams), bool)
-    at = np.cumsum(counts) - counts
-    return pa.table({"key": keys, "n": counts.astype(np.int64), "shared": np.add.reduceat(shared.astype(np.int64), at)})
+    shared = np.add.reduceat(shared, np.cumsum(counts) - counts, dtype=np.int32)
+    ends = np.cumsum([len(c) // 4 for c in parcels["counts"].to_pylist()])[:-1]
+    return pa.table({"sender": parcels["sender"], "keys": parcels["keys"], "counts": parcels["counts"],
+                     "shared": pa.array([part.tobytes() for part in np.split(shared, ends)], pa.binary())})
+
+
+def _add_answers(answers: pa.Table) -> pa.Table:
+    """Size of each set that a sender asked about, and how many of its n-grams are shared, over all owners."""
+    read = lambda name, kind: np.frombuffer(b"".join(answers[name].to_pylist()), kind)
+    keys, at = np.unique(read("keys", np.int64), return_inverse=True)
+    total = lambda name: np.bincount(at, read(name, np.int32), len(keys)).astype(np.int64)
+    return pa.table({"key": keys, "n": total("counts"), "shared": total("shared")})
 
 
 def _chain_sharing(parcels: pa.Table) -> pa.Table:
@@ -93,15 +106,33 @@ def _chain_sharing(parcels: pa.Table) -> pa.Table:
     return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
 
+def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(COUNTERS, np.int32)
+    for batch in batches:
+        for packed in batch.column(0).to_pylist():
+            np.add.at(counts, _counter(np.frombuffer(packed, np.uint64)), 1)
+    pieces = np.split(counts, max(1, COUNTERS >> 12))
+    yield pa.RecordBatch.from_arrays([pa.array(range(len(pieces)), pa.int64()), pa.array([p.tobytes() for p in pieces], pa.binary())], ["piece", "counts"])
+
+
+def _counter(grams: np.ndarray) -> np.ndarray:
+    return (grams >> np.uint64(64 - COUNTERS.bit_length() + 1)).astype(np.int64)
+
+
+def _add_counts(rows: pa.Table) -> pa.Table:
+    total = sum(np.frombuffer(c, np.int32) for c in rows["counts"].to_pylist())
+    return pa.table({"piece": rows["piece"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
+
+
 class SetTrie:
     """Sets of numbers as a prefix tree, and the links between them."""
 
     def __init__(self, sets: list[np.ndarray]):
         self.sizes = np.array(list(map(len, sets)))
         values, ids, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-        rank = np.empty(len(values), np.int64)
+        rank = np.empty(len(values), np.int32)
         rank[np.argsort(-counts, kind="stable")] = np.arange(len(values))
-        owner = np.repeat(np.arange(len(sets)), self.sizes)
+        owner = np.repeat(np.arange(len(sets), dtype=np.int32), self.sizes)
         kept = counts[ids] > 1  # an n-gram in a single set overlaps with nothing
         ids, owner = rank[ids[kept]], owner[kept]
         order = np.lexsort((ids, owner))
@@ -193,7 +224,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     copies = base.groupBy("key").agg(F.count("*").alias("copies"))
     sizes = stored(keyed.select("key", "text").mapInArrow(send_all, PARCELS)
-                   .groupBy("owner").applyInArrow(_count_shared, "key long, n long, shared long")
+                   .groupBy("owner").applyInArrow(_count_shared, "sender long, keys binary, counts binary, shared binary")
+                   .groupBy("sender").applyInArrow(_add_answers, "key long, n long, shared long")
                    .groupBy("key").agg(F.sum("n").alias("n"), F.sum("shared").alias("shared"))
                    .join(copies, "key").select("key", (F.col("n") / F.col("copies")).cast("long").alias("n_shingles"),
                                                (100 * F.col("shared") >= MIN_PERCENT * F.col("n")).alias("possible")), "sizes")
@@ -212,11 +244,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = stored(keyed.select("key", "text").join(possible, "key", "left_semi").mapInArrow(make_sets, "key long, same_as long, grams binary"), "sets")
     distinct = sets.where("grams is not null").select("key", "grams")
 
+    kind = "piece long, counts binary"
+    pieces = distinct.select("grams").mapInArrow(_count_grams, kind).groupBy("piece").applyInArrow(lambda rows: _add_counts(rows), kind).toArrow()
+    frequency = spark.sparkContext.broadcast(np.frombuffer(b"".join(pieces.sort_by("piece")["counts"].to_pylist()), np.int32))
+
     def send_first(batches):
         def firsts():
             for batch in batches:
                 for key, packed in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                     own = np.frombuffer(packed, np.uint64)
+                    own = own[np.lexsort((own, frequency.value[_counter(own)]))]
                     yield key, own[:len(own) - -(-MIN_PERCENT * len(own) // 100) + 1]
         yield from _send(firsts(), owner_bits, "<u8")
 
@@ -225,7 +262,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     # small groups share tries; a group above BLOCK sets is cut into blocks, and each pair of blocks meets once
     counted = groups.groupBy("component").agg(F.count("*").alias("members"))
-    bins = max(1, groups.count() // BLOCK)
+    bins = max(1, groups.count() // SETS_TOGETHER)
     n_blocks = F.ceil(F.col("members") / BLOCK)
     placed = (groups.join(broadcast_if_small(counted), "component")
               .select(F.col("node").alias("key"), F.when(n_blocks == 1, F.pmod(F.xxhash64("component"), F.lit(bins))).otherwise(F.col("component")).alias("group"),
