@@ -27,8 +27,8 @@ PARENT_DISCOUNT, PARENT_STRENGTH = 0.7, 20.0
 SWEEPS = 2        # over all restaurants before scoring
 SEATINGS = 3      # averaged in each score
 
-BYTES_PER_OWNER = 32_000_000   # of text whose tokens one task holds
-SENT_AT_ONCE = 2_000_000       # tokens that a task sorts by word before sending
+BYTES_PER_OWNER = 16_000_000   # of text whose tokens one task holds
+SENT_AT_ONCE = 1_000_000       # tokens that a task sorts by word before sending
 SENT_TEXTS = 60_000            # texts among them; they are numbered in 16 bits
 
 START, END = (np.uint64(x) for x in (0x5851F42D4C957F2D, 0x14057B7EF767814F))
@@ -89,6 +89,12 @@ def _own(parcels: pa.Table) -> pa.Table:
                      "seed": pa.array([int(known[0] >> np.uint64(1))], pa.int64())})
 
 
+def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
+    """Rows one by one, since each holds all of an owner's tokens."""
+    for i in range(len(batch)):
+        yield from batch.slice(i, 1).to_pylist()
+
+
 def _seat(customers: np.ndarray, opening: np.ndarray, discount: float, draw: np.random.Generator) -> np.ndarray:
     """Tables after seating so many customers of each word, who open a new one with weight ``opening``.
 
@@ -188,7 +194,7 @@ class LanguageModel:
 
         def seat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for row in batch.to_pylist():
+                for row in _rows(batch):
                     seating = Seating(row, totals)
                     if reseat:
                         seating.sweep()
@@ -214,7 +220,7 @@ class LanguageModel:
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for row in batch.to_pylist():
+                for row in _rows(batch):
                     seating = Seating(row, totals)
                     probability = np.zeros(len(seating.word))
                     for _ in range(SEATINGS):
