@@ -42,8 +42,10 @@ def parse_number(c: str | Column) -> Column:
 def parse_whole_number(c: str | Column) -> Column:
     """Parse a plain decimal number and round it half away from zero to bigint."""
     t = trim_spaces(c)
-    rounded = F.round(t.try_cast("decimal(38,6)"), 0)
-    return F.when(t.rlike(PLAIN_NUMBER_PATTERN), rounded.try_cast("bigint"))
+    # the first decimal alone decides; casting to a shorter decimal first would round twice
+    whole = F.concat(F.lit("0"), F.regexp_extract(t, r"^[+-]?(\d*)", 1)).try_cast("bigint")
+    size = whole + F.when(F.regexp_extract(t, r"\.(\d)", 1) >= "5", 1).otherwise(0)
+    return F.when(t.rlike(PLAIN_NUMBER_PATTERN), F.when(t.startswith("-"), -size).otherwise(size))
 
 
 def date_key(d: str | Column) -> Column:

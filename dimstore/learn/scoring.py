@@ -15,21 +15,21 @@ SCORED = ["sales", "discount", "margin"]
 
 
 def sales_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unusual each valid landed line is for its product and for its customer.
+    """How unusual each landed line is for its product and for its customer.
 
     For sales, discount and margin the line's robust z-score is taken against
     its product's lines and against its customer's lines (distance from the
     group median in units of 1.4826 x the median absolute deviation, whose
     quantiles come from a mergeable sketch).  ``score`` is the largest of the
-    six; groups with fewer than five lines or no spread score 0.
+    six.  The groups' statistics come from their valid lines; a measure that a line
+    lacks, and a group without spread, scores 0.
     """
-    typed = stage_sales(read_sales_rows(spark, data_dir)).where("valid")
-    lines = typed.withColumn("margin", F.when(F.col("sales") != 0, F.col("profit") / F.col("sales")))
-    out = lines
+    out = stage_sales(read_sales_rows(spark, data_dir)).withColumn(
+        "margin", F.when(F.col("sales") != 0, F.col("profit") / F.col("sales")))
+    lines = out.where("valid")
     for group in ("product_id", "customer_id"):
         tag = group.split("_")[0]
         med = lines.groupBy(group).agg(
-            F.count(F.lit(1)).alias(f"_{tag}_n"),
             *[F.percentile_approx(m, 0.5, 1000).alias(f"_{tag}_med_{m}") for m in SCORED])
         dev = lines.join(med, group).groupBy(group).agg(
             *[F.percentile_approx(F.abs(F.col(m) - F.col(f"_{tag}_med_{m}")), 0.5, 1000).alias(f"_{tag}_mad_{m}")
@@ -37,7 +37,7 @@ def sales_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         out = out.join(med, group, "left").join(dev, group, "left")
         for m in SCORED:
             spread = F.col(f"_{tag}_mad_{m}") * 1.4826
-            z = F.when((F.col(f"_{tag}_n") >= 5) & (spread > 0),
+            z = F.when(spread > 0,
                        F.abs(F.col(m) - F.col(f"_{tag}_med_{m}")) / spread).otherwise(F.lit(0.0))
             out = out.withColumn(f"{tag}_z_{m}", F.coalesce(z, F.lit(0.0)))
     zs = [f"{t}_z_{m}" for t in ("product", "customer") for m in SCORED]

@@ -8,18 +8,19 @@ from pyspark.sql import functions as F
 from dimstore.operators.staging import stage_sales
 from dimstore.sources.tables import read_sales_rows
 
-# HyperLogLog++ relative standard deviation: 0.5%, so a 2% bound is four standard deviations away.
-DISTINCT_RSD = 0.005
+# Theta sketches keep 2**16 hashes: exact up to that many customers, then with a standard error of 0.4%,
+# so a 2% bound is five standard errors away.
+DISTINCT_LOG_ENTRIES = 16
 # Quantile sketch accuracy: rank error at most 1 / 10,000 of the group.
 QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct buying customers per order month and country, estimated with HyperLogLog++ within 2%."""
+    """Distinct buying customers per order month and country, estimated with theta sketches within 2%."""
     typed = stage_sales(read_sales_rows(spark, data_dir)).where("valid")
     rows = typed.where(F.col("customer_id").isNotNull() & F.col("country").isNotNull())
     return rows.groupBy(F.trunc("order_date", "month").alias("month"), "country").agg(
-        F.approx_count_distinct("customer_id", DISTINCT_RSD).cast("double").alias("customers"))
+        F.theta_sketch_estimate(F.theta_sketch_agg("customer_id", DISTINCT_LOG_ENTRIES)).cast("double").alias("customers"))
 
 
 def approx_sales_quantiles_by_category(spark: SparkSession, data_dir: str) -> DataFrame:

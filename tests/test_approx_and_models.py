@@ -108,9 +108,9 @@ def test_profit_regression_beats_margin_baseline(spark, data_dir, tmp_path):
     assert mae <= base + 1e-9
 
 
-def test_anomaly_scores_cover_every_valid_line(spark, data_dir):
+def test_anomaly_scores_cover_every_landed_line(spark, data_dir):
     scored = scoring.sales_anomaly_scores(spark, data_dir)
-    assert scored.count() == len(_typed(spark, data_dir))
+    assert scored.count() == spark.read.parquet(f"{data_dir}/sales_rows.parquet").count()
     assert scored.where(F.col("score") < 0).count() == 0
 
 
