@@ -5,16 +5,19 @@ it.  Contexts share ``CONTEXTS`` restaurants by hash.  Whoever opens a table the
 of the common parent restaurant, whose own tables draw from all words alike.  Gibbs sweeps reseat
 the customers, given everyone else's tables; probabilities are averaged over several seatings.
 
-All tokens of a word are with one owner, so seatings of its customers are local.  Only the
-totals of each restaurant are shared between owners, from one sweep to the next.
+Texts are read in runs of about ``RUN_TOKENS`` tokens.  A run keeps its tokens to itself and asks
+the owners of words only for its distinct pairs of word and context, each with its count.  Owners
+seat all customers of their words, sharing only the totals of each restaurant from one sweep to
+the next, and then answer each run with the probabilities of the pairs it asked for.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,20 +30,25 @@ PARENT_DISCOUNT, PARENT_STRENGTH = 0.7, 20.0
 SWEEPS = 2        # over all restaurants before scoring
 SEATINGS = 3      # averaged in each score
 
-BYTES_PER_OWNER = 16_000_000   # of text whose tokens one task holds
-SENT_AT_ONCE = 1_000_000       # tokens that a task sorts by word before sending
-SENT_TEXTS = 60_000            # texts among them; they are numbered in 16 bits
+RUN_TOKENS = 1_000_000       # tokens of whole texts that are looked up together
+PAIRS_PER_OWNER = 1_000_000  # pairs that one owner of words is asked for, over all runs
+RUNS_TOGETHER = 64           # runs whose questions to one owner are merged in a task
 
 START, END = (np.uint64(x) for x in (0x5851F42D4C957F2D, 0x14057B7EF767814F))
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
+_CONTEXT = np.uint64(CONTEXTS - 1)
 
-PARCEL = "owner long, keys binary, training binary, words binary, counts binary, texts binary, contexts binary"
-OWNED = ("keys binary, pair_words binary, pair_contexts binary, pair_sizes binary, pair_counts binary, texts binary, "
-         "n_words long, seed long")
+QUESTIONS = "owner long, run long, pairs binary, trained binary"
+MERGED = "owner long, runs binary, sizes binary, asked binary, pairs binary, trained binary"
+OWNED = "owner long, pairs binary, trained binary"
+ANSWERS = "run long, owner long, score binary, base binary"
 
 
-def _tokens(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """Number of texts, and for each token the text's number, its word and the context's restaurant."""
+def _tokens(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Slices of texts: first, end, each token's pair, and the number of tokens in each text.
+
+    A pair is one number: the word's hash, with its context's restaurant in the last 8 bits.
+    """
     for first, end, data, offsets in words.slices(column):
         hashes, at = words.word_hashes(data, offsets, lower=True)
         lengths = np.diff(at) + 1
@@ -51,48 +59,83 @@ def _tokens(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.
         token[inner], token[ends] = hashes, END
         before = np.roll(token, 1)
         before[ends - lengths + 1] = START
-        yield end - first, np.repeat(np.arange(end - first), lengths), token * _SPREAD, ((before * _SPREAD) >> np.uint64(32)).astype(np.uint8)
-
-
-def _parcels(keys: np.ndarray, training: np.ndarray, parts: list, owner_bits: int) -> pa.RecordBatch:
-    text, word, context = (np.concatenate(p) for p in zip(*parts))
-    order = np.argsort(word)
-    text, word, context = text[order].astype(np.uint16), word[order], context[order]
-    bounds = [0, *np.searchsorted(word, np.arange(1, 1 << owner_bits, dtype=np.uint64) << np.uint64(64 - owner_bits)).tolist(), len(word)] if owner_bits else [0, len(word)]
-    rows = []
-    for owner, (a, b) in enumerate(zip(bounds, bounds[1:])):
-        if b > a:
-            heads = np.flatnonzero(np.concatenate(([True], word[a + 1:b] != word[a:b - 1])))
-            rows.append((owner, keys.tobytes(), training.tobytes(), word[a:b][heads].tobytes(), np.diff(heads, append=b - a).astype(np.int32).tobytes(),
-                         text[a:b].tobytes(), context[a:b].tobytes()))
-    columns = list(zip(*rows))
-    return pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), *(pa.array(c, pa.binary()) for c in columns[1:])],
-                                      [c.split()[0] for c in PARCEL.split(", ")])
-
-
-def _own(parcels: pa.Table) -> pa.Table:
-    """One row for each owner: its tokens by word and context, with the number of training tokens of each such pair."""
-    keys, training, vocabulary, counts, texts, contexts = (parcels[c.split()[0]].to_pylist() for c in PARCEL.split(", ")[1:])
-    sizes = np.cumsum([0, *(len(k) // 8 for k in keys)])
-    text = np.concatenate([np.frombuffer(t, np.uint16).astype(np.int32) + np.int32(a) for t, a in zip(texts, sizes)])
-    training = np.frombuffer(b"".join(training), bool)
-    known, word = np.unique(np.frombuffer(b"".join(vocabulary), np.uint64), return_inverse=True)
-    pair = np.repeat(word.astype(np.int64), np.frombuffer(b"".join(counts), np.int32)) * CONTEXTS + np.frombuffer(b"".join(contexts), np.uint8)
-    order = np.argsort(pair, kind="stable")
-    pair, text = pair[order], text[order]
-    heads = np.flatnonzero(np.diff(pair, prepend=-1))
-    trained = np.add.reduceat(training[text].astype(np.int32), heads)
-    binary = lambda a: pa.array([np.ascontiguousarray(a).tobytes()], pa.binary())
-    return pa.table({"keys": pa.array([b"".join(keys)], pa.binary()), "pair_words": binary((pair[heads] // CONTEXTS).astype(np.int32)),
-                     "pair_contexts": binary((pair[heads] % CONTEXTS).astype(np.uint8)), "pair_sizes": binary(np.diff(heads, append=len(pair)).astype(np.int32)),
-                     "pair_counts": binary(trained.astype(np.int32)), "texts": binary(text), "n_words": [len(known)],
-                     "seed": pa.array([int(known[0] >> np.uint64(1))], pa.int64())})
-
-
-def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
-    """Rows one by one, since each holds all of an owner's tokens."""
-    for i in range(len(batch)):
-        yield from batch.slice(i, 1).to_pylist()
+        yield first, end, (token * _SPREAD) & ~_CONTEXT | ((before * _SPREAD) >> np.uint64(32)) & _CONTEXT, lengths
+
+
+def _run(number: int, parts: list) -> pa.RecordBatch:
+    """One row for a run of texts: its distinct pairs in order, how often each is trained on, and each token's place among them."""
+    docs, pairs, lengths = zip(*parts)
+    docs, lengths = pa.Table.from_batches(docs).combine_chunks(), np.concatenate(lengths)
+    pairs, tokens = np.unique(np.concatenate(pairs), return_inverse=True)
+    training = ~docs["held_out"].to_numpy()
+    trained = np.bincount(tokens, np.repeat(training, lengths), len(pairs))
+    whole = lambda name: pa.ListArray.from_arrays(pa.array([0, len(docs)], pa.int32()), docs[name].combine_chunks())
+    return pa.RecordBatch.from_arrays(
+        [pa.array([number], pa.int64()), whole("doc_id"), whole("held_out"), _cell(lengths, np.int32), _cell(tokens, np.int32), _cell(pairs, np.uint64), _cell(trained, np.int32)],
+        ["run", "doc_ids", "held_out", "lengths", "tokens", "pairs", "trained"])
+
+
+def _read_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parts, size, number = [], 0, TaskContext.get().partitionId() << 32
+    for batch in batches:
+        docs = batch.select(["doc_id", "held_out"])
+        for first, end, pairs, lengths in _tokens(batch.column("text")):
+            parts.append((docs.slice(first, end - first), pairs, lengths))
+            size += len(pairs)
+            if size >= RUN_TOKENS:
+                yield _run(number, parts)
+                parts, size, number = [], 0, number + 1
+    if parts:
+        yield _run(number, parts)
+
+
+def _cell(values: np.ndarray, kind: type) -> pa.Array:
+    return pa.array([values.astype(kind).tobytes()], pa.binary())
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Rows one by one, since each holds a whole run or all of an owner's words."""
+    for batch in batches:
+        for i in range(len(batch)):
+            yield from batch.slice(i, 1).to_pylist()
+
+
+def _ask(owner_bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Cut each run's pairs by the owners of their words."""
+    firsts = np.arange(1 << owner_bits, dtype=np.uint64) << np.uint64(64 - owner_bits) if owner_bits else np.zeros(1, np.uint64)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            pairs, trained = np.frombuffer(row["pairs"], np.uint64), np.frombuffer(row["trained"], np.int32)
+            bounds = [*np.searchsorted(pairs, firsts).tolist(), len(pairs)]
+            cuts = [(owner, a, b) for owner, (a, b) in enumerate(zip(bounds, bounds[1:])) if b > a]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([owner for owner, _, _ in cuts], pa.int64()), pa.array([row["run"]] * len(cuts), pa.int64()),
+                 pa.array([pairs[a:b].tobytes() for _, a, b in cuts], pa.binary()), pa.array([trained[a:b].tobytes() for _, a, b in cuts], pa.binary())],
+                ["owner", "run", "pairs", "trained"])
+
+    return ask
+
+
+def _add_up(rows: pa.Table, kind: type) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pairs of all rows, where each given pair is among them, and their summed counts."""
+    read = lambda name, kind: np.frombuffer(b"".join(rows[name].to_pylist()), kind)
+    pairs, at = np.unique(read("pairs", np.uint64), return_inverse=True)
+    return pairs, at, np.bincount(at, read("trained", kind), len(pairs))
+
+
+def _merge(questions: pa.Table) -> pa.Table:
+    """The questions of several runs to one owner, as one row."""
+    pairs, asked, trained = _add_up(questions, np.int32)
+    sizes = np.array([len(p) // 8 for p in questions["pairs"].to_pylist()])
+    return pa.table({"owner": questions["owner"][:1], "runs": _cell(questions["run"].to_numpy(), np.int64), "sizes": _cell(sizes, np.int32),
+                     "asked": _cell(asked, np.int32), "pairs": _cell(pairs, np.uint64), "trained": _cell(trained, np.int64)})
+
+
+def _own(merged: pa.Table) -> pa.Table:
+    """All pairs of an owner's words and how often each is trained on."""
+    pairs, _, trained = _add_up(merged, np.int64)
+    return pa.table({"owner": merged["owner"][:1], "pairs": _cell(pairs, np.uint64), "trained": _cell(trained, np.int64)})
 
 
 def _seat(customers: np.ndarray, opening: np.ndarray, discount: float, draw: np.random.Generator) -> np.ndarray:
@@ -116,10 +159,12 @@ class Seating:
     """Tables of one owner's words in all restaurants, given the restaurants' totals over all owners."""
 
     def __init__(self, row: dict, totals: dict):
-        read = lambda name, kind: np.frombuffer(row[name], kind)
-        self.word, self.context, self.customers = read("pair_words", np.int32), read("pair_contexts", np.uint8), read("pair_counts", np.int32).astype(np.int64)
-        self.n_words, self.totals = row["n_words"], totals
-        self.draw = np.random.default_rng(row["seed"])
+        pairs = np.frombuffer(row["pairs"], np.uint64)
+        self.word = np.cumsum(np.diff(pairs & ~_CONTEXT, prepend=pairs[:1] & ~_CONTEXT) != 0)
+        self.context = (pairs & _CONTEXT).astype(np.int64)
+        self.customers = np.frombuffer(row["trained"], np.int64)
+        self.n_words, self.totals = int(self.word[-1]) + 1, totals
+        self.draw = np.random.default_rng(row["owner"])
         self.tables = (self.customers > 0).astype(np.int64)
         self.up()
 
@@ -152,38 +197,26 @@ class Seating:
 
 
 class LanguageModel:
-    """A fitted model together with the corpus it was fitted to, held by the owners of words in a stored table."""
+    """A fitted model together with the corpus it was fitted to, both in stored tables."""
 
-    def __init__(self, docs: DataFrame, training: Column):
-        """``docs`` has key (long) and text; the rows where ``training`` holds are learnt from."""
+    def __init__(self, docs: DataFrame, held_out: Column):
+        """``docs`` has doc_id and text; the rows where ``held_out`` is not true are learnt from."""
         spark = docs.sparkSession
-        size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        owner_bits = (size // BYTES_PER_OWNER).bit_length()
-
-        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            keys, flags, parts, n_texts, n_tokens = [], [], [], 0, 0
-            for batch in batches:
-                own_keys, own_flags = batch.column(0).to_numpy(), batch.column(1).to_numpy(zero_copy_only=False)
-                at = 0
-                for n, text, word, context in _tokens(batch.column(2)):
-                    for a in range(0, n, SENT_TEXTS):
-                        b = min(n, a + SENT_TEXTS)
-                        if parts and (n_texts + b - a > SENT_TEXTS or n_tokens > SENT_AT_ONCE):
-                            yield _parcels(np.concatenate(keys), np.concatenate(flags), parts, owner_bits)
-                            keys, flags, parts, n_texts, n_tokens = [], [], [], 0, 0
-                        inside = slice(*np.searchsorted(text, (a, b)))
-                        keys.append(own_keys[at + a:at + b])
-                        flags.append(own_flags[at + a:at + b])
-                        parts.append((text[inside] - a + n_texts, word[inside], context[inside]))
-                        n_texts, n_tokens = n_texts + b - a, n_tokens + len(parts[-1][0])
-                    at += n
-            if parts:
-                yield _parcels(np.concatenate(keys), np.concatenate(flags), parts, owner_bits)
-
-        path = scratch_path(spark, "tokens-by-word")
-        (docs.select("key", training.alias("training"), "text").mapInArrow(send, PARCEL)
-         .groupBy("owner").applyInArrow(lambda parcels: _own(parcels), OWNED).write.parquet(path))
-        self.owned = spark.read.parquet(path)
+        self.id_type = docs.schema["doc_id"].dataType.simpleString()
+
+        def stored(df: DataFrame, name: str) -> DataFrame:
+            path = scratch_path(spark, name)
+            df.write.parquet(path)
+            return spark.read.parquet(path)
+
+        self.runs = stored(docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text").mapInArrow(
+            _read_runs, f"run long, doc_ids array<{self.id_type}>, held_out array<boolean>, lengths binary, tokens binary, pairs binary, trained binary"), "runs")
+        n_runs, size = self.runs.agg(F.count("*"), F.coalesce(F.sum(F.length("pairs")), F.lit(0))).first()
+        owner_bits = (size // 8 // PAIRS_PER_OWNER).bit_length()
+        part = F.pmod(F.xxhash64("run"), F.lit(-(-n_runs // RUNS_TOGETHER) or 1))
+        self.questions = stored(self.runs.select("run", "pairs", "trained").mapInArrow(_ask(owner_bits), QUESTIONS)
+                                .groupBy("owner", part.alias("part")).applyInArrow(lambda rows: _merge(rows), MERGED), "questions")
+        self.owned = stored(self.questions.select("owner", "pairs", "trained").groupBy("owner").applyInArrow(lambda rows: _own(rows), OWNED), "words")
         self.totals = {"customers": np.zeros(CONTEXTS), "tables": np.zeros(CONTEXTS), "parent_customers": 0, "parent_tables": 0, "vocabulary": 0}
         for sweep in range(SWEEPS + 1):
             self._sweep(reseat=sweep > 0)
@@ -193,15 +226,13 @@ class LanguageModel:
         totals = self.totals
 
         def seat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for row in _rows(batch):
-                    seating = Seating(row, totals)
-                    if reseat:
-                        seating.sweep()
-                    yield seating.counts()
-
-        rows = (self.owned.select("pair_words", "pair_contexts", "pair_counts", "n_words", "seed")
-                .mapInArrow(seat, "restaurant long, customers long, tables long")
+            for row in _rows(batches):
+                seating = Seating(row, totals)
+                if reseat:
+                    seating.sweep()
+                yield seating.counts()
+
+        rows = (self.owned.mapInArrow(seat, "restaurant long, customers long, tables long")
                 .groupBy("restaurant").agg(F.sum("customers").alias("customers"), F.sum("tables").alias("tables")).toArrow())
         customers, tables = np.zeros(CONTEXTS + 2), np.zeros(CONTEXTS + 2)
         at = rows["restaurant"].to_numpy()
@@ -214,46 +245,49 @@ class LanguageModel:
         return int(self.totals["customers"].sum())
 
     def scores(self) -> DataFrame:
-        """For each key: n_tokens, n_known (tokens seen in training), log10 probability of the text, and the same under add-one smoothed word counts."""
+        """For each document: doc_id, held_out, n_tokens, n_known (tokens seen in training), the log10 probability of the text, and the same under add-one smoothed word counts."""
         totals = self.totals
         smallest = np.log10(self.training_tokens + totals["vocabulary"] + 1)
 
-        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for row in _rows(batch):
-                    seating = Seating(row, totals)
-                    probability = np.zeros(len(seating.word))
-                    for _ in range(SEATINGS):
-                        seating.sweep()
-                        probability += seating.probability() / SEATINGS
-                    count = np.bincount(seating.word, seating.customers, seating.n_words)[seating.word]
-                    keys, text, sizes = (np.frombuffer(row[c], kind) for c, kind in (("keys", np.int64), ("texts", np.int32), ("pair_sizes", np.int32)))
-                    add = lambda values: np.bincount(text, np.repeat(values, sizes), len(keys))
-                    n_tokens = np.bincount(text, minlength=len(keys))
-                    columns = [keys, n_tokens, add(count > 0).astype(np.int64), add(np.log10(probability)), add(np.log10(count + 1) - smallest)]
-                    used = n_tokens > 0
-                    yield pa.RecordBatch.from_arrays([pa.array(c[used]) for c in columns], ["key", "n_tokens", "n_known", "score", "base_score"])
-
-        names = ("n_tokens", "n_known", "score", "base_score")
-        return (self.owned.mapInArrow(score, "key long, n_tokens long, n_known long, score double, base_score double")
-                .groupBy("key").agg(*(F.sum(c).alias(c) for c in names)))
+        def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in _rows(batches):
+                seating = Seating(row, totals)
+                probability = np.zeros(len(seating.word))
+                for _ in range(SEATINGS):
+                    seating.sweep()
+                    probability += seating.probability() / SEATINGS
+                count = np.bincount(seating.word, seating.customers, seating.n_words)[seating.word]
+                yield pa.RecordBatch.from_arrays([pa.array([row["owner"]], pa.int64()), pa.array([row["pairs"]], pa.binary()),
+                                                  _cell(np.log10(probability), np.float32), _cell(np.log10(count + 1), np.float64)], ["owner", "known", "score", "base"])
+
+        def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in _rows(batches):
+                read = lambda name, kind: np.frombuffer(row[name], kind)
+                at = np.searchsorted(read("known", np.uint64), read("pairs", np.uint64))[read("asked", np.int32)]
+                runs, ends = read("runs", np.int64), np.cumsum(read("sizes", np.int32))[:-1]
+                each = lambda name, kind: pa.array([part.tobytes() for part in np.split(read(name, kind)[at], ends)], pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array(runs), pa.array([row["owner"]] * len(runs), pa.int64()), each("score", np.float32), each("base", np.float64)],
+                                                 ["run", "owner", "score", "base"])
+
+        def score(runs: pa.Table, answers: pa.Table) -> pa.Table:
+            (row,), answers = runs.to_pylist(), answers.sort_by("owner")  # owners follow the order of pairs
+            tokens, lengths = np.frombuffer(row["tokens"], np.int32), np.frombuffer(row["lengths"], np.int32)
+            rated, base = (np.frombuffer(b"".join(answers[c].to_pylist()), kind) for c, kind in (("score", np.float32), ("base", np.float64)))
+            add = lambda values: np.add.reduceat(values[tokens], np.cumsum(lengths) - lengths)
+            return pa.table({"doc_id": runs["doc_ids"].combine_chunks().flatten(), "held_out": pa.array(row["held_out"], pa.bool_()), "n_tokens": lengths.astype(np.int64),
+                             "n_known": add((base > 0).astype(np.int64)), "base_score": add(base - smallest), "score": add(rated.astype(np.float64))})
+
+        rated = self.owned.mapInArrow(rate, "owner long, known binary, score binary, base binary")
+        answers = self.questions.drop("trained").join(rated, "owner").mapInArrow(answer, ANSWERS)
+        return (self.runs.select("run", "doc_ids", "held_out", "lengths", "tokens").groupBy("run").cogroup(answers.groupBy("run"))
+                .applyInArrow(score, f"doc_id {self.id_type}, held_out boolean, n_tokens long, n_known long, base_score double, score double"))
 
 
 def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     """For each row: doc_id, held_out, n_tokens, n_known, train_tokens, base_score and score.
 
     Learns from the rows that are not held out.  Tokens are the lower-cased words and an end, so
-    null and empty texts have one token.  Rows that repeat a doc_id with the same text are scored alike.
+    null and empty texts have one token.  Repeated rows are learnt from and scored each.
     """
-    spark, text = docs.sparkSession, F.coalesce("text", F.lit(""))
-    path = scratch_path(spark, "documents")
-    key = F.xxhash64("doc_id", text)
-    docs.select("doc_id", key.alias("key"), held_out.alias("held_out")).write.parquet(path)
-    base = spark.read.parquet(path)
-    copies = base.groupBy("key").agg(F.count("*").alias("copies"))
-    model = LanguageModel(docs.select(key.alias("key"), text.alias("text"), held_out.alias("held_out")), ~F.col("held_out"))
-    each = lambda name: (F.col(name) / F.col("copies")).alias(name)
-    scores = model.scores().join(copies, "key").select(
-        "key", *(each(n).cast("long").alias(n) for n in ("n_tokens", "n_known")), each("base_score"), each("score"))
-    return base.join(scores, "key").select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.training_tokens).cast("long").alias("train_tokens"),
-                                           "base_score", "score")
+    model = LanguageModel(docs, held_out)
+    return model.scores().select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.training_tokens).cast("long").alias("train_tokens"), "base_score", "score")
