@@ -71,7 +71,7 @@ def _run(number: int, parts: list) -> pa.RecordBatch:
     trained = np.bincount(tokens, np.repeat(training, lengths), len(pairs))
     whole = lambda name: pa.ListArray.from_arrays(pa.array([0, len(docs)], pa.int32()), docs[name].combine_chunks())
     return pa.RecordBatch.from_arrays(
-        [pa.array([number], pa.int64()), whole("doc_id"), whole("held_out"), _cell(lengths, np.int32), _cell(tokens, np.int32), _cell(pairs, np.uint64), _cell(trained, np.int32)],
+        [pa.array([number], pa.int64()), whole("doc_id"), whole("held_out"), _cell(lengths, np.int32), _cell(tokens, np.int32), pa.array([_pack_pairs(pairs)], pa.binary()), _cell(trained, np.int32)],
         ["run", "doc_ids", "held_out", "lengths", "tokens", "pairs", "trained"])
 
 
@@ -89,8 +89,31 @@ def _read_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _run(number, parts)
 
 
+def _pack(values: np.ndarray, kind: type) -> bytes:
+    """All numbers' first bytes, then their second bytes, and so on, which compresses well."""
+    return values.astype(kind).view(np.uint8).reshape(-1, np.dtype(kind).itemsize).T.tobytes()
+
+
+def _unpack(packed: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(packed, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).reshape(-1)
+
+
 def _cell(values: np.ndarray, kind: type) -> pa.Array:
-    return pa.array([values.astype(kind).tobytes()], pa.binary())
+    return pa.array([_pack(values, kind)], pa.binary())
+
+
+def _pack_pairs(pairs: np.ndarray) -> bytes:
+    """Ordered pairs with each word once: the number of words, the words, one less than the number of pairs of each, and all contexts."""
+    word = pairs & ~_CONTEXT
+    heads = np.flatnonzero(np.diff(word, prepend=~word[:1]))
+    sizes = np.diff(heads, append=len(pairs))
+    return b"".join([len(heads).to_bytes(8, "little"), word[heads].tobytes(), (sizes - 1).astype(np.uint8).tobytes(), (pairs & _CONTEXT).astype(np.uint8).tobytes()])
+
+
+def _unpack_pairs(packed: bytes) -> np.ndarray:
+    n = int.from_bytes(packed[:8], "little")
+    sizes = np.frombuffer(packed, np.uint8, n, 8 + 8 * n).astype(np.int64) + 1
+    return np.repeat(np.frombuffer(packed, np.uint64, n, 8), sizes) | np.frombuffer(packed, np.uint8, offset=8 + 9 * n)
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -106,36 +129,36 @@ def _ask(owner_bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            pairs, trained = np.frombuffer(row["pairs"], np.uint64), np.frombuffer(row["trained"], np.int32)
+            pairs, trained = _unpack_pairs(row["pairs"]), _unpack(row["trained"], np.int32)
             bounds = [*np.searchsorted(pairs, firsts).tolist(), len(pairs)]
             cuts = [(owner, a, b) for owner, (a, b) in enumerate(zip(bounds, bounds[1:])) if b > a]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([owner for owner, _, _ in cuts], pa.int64()), pa.array([row["run"]] * len(cuts), pa.int64()),
-                 pa.array([pairs[a:b].tobytes() for _, a, b in cuts], pa.binary()), pa.array([trained[a:b].tobytes() for _, a, b in cuts], pa.binary())],
+                 pa.array([_pack_pairs(pairs[a:b]) for _, a, b in cuts], pa.binary()), pa.array([_pack(trained[a:b], np.int32) for _, a, b in cuts], pa.binary())],
                 ["owner", "run", "pairs", "trained"])
 
     return ask
 
 
-def _add_up(rows: pa.Table, kind: type) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct pairs of all rows, where each given pair is among them, and their summed counts."""
-    read = lambda name, kind: np.frombuffer(b"".join(rows[name].to_pylist()), kind)
-    pairs, at = np.unique(read("pairs", np.uint64), return_inverse=True)
-    return pairs, at, np.bincount(at, read("trained", kind), len(pairs))
+def _add_up(rows: pa.Table, kind: type) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[int]]:
+    """Distinct pairs of all rows, where each given pair is among them, their summed counts, and how many pairs each row has."""
+    given = list(map(_unpack_pairs, rows["pairs"].to_pylist()))
+    pairs, at = np.unique(np.concatenate(given), return_inverse=True)
+    trained = np.concatenate([_unpack(t, kind) for t in rows["trained"].to_pylist()])
+    return pairs, at, np.bincount(at, trained, len(pairs)), list(map(len, given))
 
 
 def _merge(questions: pa.Table) -> pa.Table:
-    """The questions of several runs to one owner, as one row."""
-    pairs, asked, trained = _add_up(questions, np.int32)
-    sizes = np.array([len(p) // 8 for p in questions["pairs"].to_pylist()])
-    return pa.table({"owner": questions["owner"][:1], "runs": _cell(questions["run"].to_numpy(), np.int64), "sizes": _cell(sizes, np.int32),
-                     "asked": _cell(asked, np.int32), "pairs": _cell(pairs, np.uint64), "trained": _cell(trained, np.int64)})
+    """The questions of several runs to one owner, as one row; ``asked`` holds steps from one place to the next."""
+    pairs, asked, trained, sizes = _add_up(questions, np.int32)
+    return pa.table({"owner": questions["owner"][:1], "runs": _cell(questions["run"].to_numpy(), np.int64), "sizes": _cell(np.array(sizes), np.int32),
+                     "asked": _cell(np.diff(asked, prepend=0), np.int32), "pairs": pa.array([_pack_pairs(pairs)], pa.binary()), "trained": _cell(trained, np.int64)})
 
 
 def _own(merged: pa.Table) -> pa.Table:
     """All pairs of an owner's words and how often each is trained on."""
-    pairs, _, trained = _add_up(merged, np.int64)
-    return pa.table({"owner": merged["owner"][:1], "pairs": _cell(pairs, np.uint64), "trained": _cell(trained, np.int64)})
+    pairs, _, trained, _ = _add_up(merged, np.int64)
+    return pa.table({"owner": merged["owner"][:1], "pairs": pa.array([_pack_pairs(pairs)], pa.binary()), "trained": _cell(trained, np.int64)})
 
 
 def _seat(customers: np.ndarray, opening: np.ndarray, discount: float, draw: np.random.Generator) -> np.ndarray:
@@ -159,10 +182,10 @@ class Seating:
     """Tables of one owner's words in all restaurants, given the restaurants' totals over all owners."""
 
     def __init__(self, row: dict, totals: dict):
-        pairs = np.frombuffer(row["pairs"], np.uint64)
+        pairs = _unpack_pairs(row["pairs"])
         self.word = np.cumsum(np.diff(pairs & ~_CONTEXT, prepend=pairs[:1] & ~_CONTEXT) != 0)
         self.context = (pairs & _CONTEXT).astype(np.int64)
-        self.customers = np.frombuffer(row["trained"], np.int64)
+        self.customers = _unpack(row["trained"], np.int64)
         self.n_words, self.totals = int(self.word[-1]) + 1, totals
         self.draw = np.random.default_rng(row["owner"])
         self.tables = (self.customers > 0).astype(np.int64)
@@ -211,8 +234,8 @@ class LanguageModel:
 
         self.runs = stored(docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text").mapInArrow(
             _read_runs, f"run long, doc_ids array<{self.id_type}>, held_out array<boolean>, lengths binary, tokens binary, pairs binary, trained binary"), "runs")
-        n_runs, size = self.runs.agg(F.count("*"), F.coalesce(F.sum(F.length("pairs")), F.lit(0))).first()
-        owner_bits = (size // 8 // PAIRS_PER_OWNER).bit_length()
+        n_runs, n_pairs = self.runs.agg(F.count("*"), F.coalesce(F.sum(F.length("trained") / 4), F.lit(0))).first()
+        owner_bits = int(n_pairs // PAIRS_PER_OWNER).bit_length()
         part = F.pmod(F.xxhash64("run"), F.lit(-(-n_runs // RUNS_TOGETHER) or 1))
         self.questions = stored(self.runs.select("run", "pairs", "trained").mapInArrow(_ask(owner_bits), QUESTIONS)
                                 .groupBy("owner", part.alias("part")).applyInArrow(lambda rows: _merge(rows), MERGED), "questions")
@@ -262,17 +285,16 @@ class LanguageModel:
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in _rows(batches):
-                read = lambda name, kind: np.frombuffer(row[name], kind)
-                at = np.searchsorted(read("known", np.uint64), read("pairs", np.uint64))[read("asked", np.int32)]
-                runs, ends = read("runs", np.int64), np.cumsum(read("sizes", np.int32))[:-1]
-                each = lambda name, kind: pa.array([part.tobytes() for part in np.split(read(name, kind)[at], ends)], pa.binary())
+                at = np.searchsorted(_unpack_pairs(row["known"]), _unpack_pairs(row["pairs"]))[np.cumsum(_unpack(row["asked"], np.int32))]
+                runs, ends = _unpack(row["runs"], np.int64), np.cumsum(_unpack(row["sizes"], np.int32))[:-1]
+                each = lambda name, kind: pa.array([_pack(part, kind) for part in np.split(_unpack(row[name], kind)[at], ends)], pa.binary())
                 yield pa.RecordBatch.from_arrays([pa.array(runs), pa.array([row["owner"]] * len(runs), pa.int64()), each("score", np.float32), each("base", np.float64)],
                                                  ["run", "owner", "score", "base"])
 
         def score(runs: pa.Table, answers: pa.Table) -> pa.Table:
             (row,), answers = runs.to_pylist(), answers.sort_by("owner")  # owners follow the order of pairs
-            tokens, lengths = np.frombuffer(row["tokens"], np.int32), np.frombuffer(row["lengths"], np.int32)
-            rated, base = (np.frombuffer(b"".join(answers[c].to_pylist()), kind) for c, kind in (("score", np.float32), ("base", np.float64)))
+            tokens, lengths = _unpack(row["tokens"], np.int32), _unpack(row["lengths"], np.int32)
+            rated, base = (np.concatenate([_unpack(a, kind) for a in answers[c].to_pylist()]) for c, kind in (("score", np.float32), ("base", np.float64)))
             add = lambda values: np.add.reduceat(values[tokens], np.cumsum(lengths) - lengths)
             return pa.table({"doc_id": runs["doc_ids"].combine_chunks().flatten(), "held_out": pa.array(row["held_out"], pa.bool_()), "n_tokens": lengths.astype(np.int64),
                              "n_known": add((base > 0).astype(np.int64)), "base_score": add(base - smallest), "score": add(rated.astype(np.float64))})
