@@ -41,7 +41,7 @@ _CONTEXT = np.uint64(CONTEXTS - 1)
 QUESTIONS = "owner long, run long, pairs binary, trained binary"
 MERGED = "owner long, runs binary, sizes binary, asked binary, pairs binary, trained binary"
 OWNED = "owner long, pairs binary, trained binary"
-ANSWERS = "run long, owner long, score binary, base binary"
+ANSWERS = "run long, owner long, score binary, counts binary"
 
 
 def _tokens(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -229,7 +229,7 @@ class LanguageModel:
 
         def stored(df: DataFrame, name: str) -> DataFrame:
             path = scratch_path(spark, name)
-            df.write.parquet(path)
+            df.write.parquet(path, compression="zstd")
             return spark.read.parquet(path)
 
         self.runs = stored(docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text").mapInArrow(
@@ -281,25 +281,25 @@ class LanguageModel:
                     probability += seating.probability() / SEATINGS
                 count = np.bincount(seating.word, seating.customers, seating.n_words)[seating.word]
                 yield pa.RecordBatch.from_arrays([pa.array([row["owner"]], pa.int64()), pa.array([row["pairs"]], pa.binary()),
-                                                  _cell(np.log10(probability), np.float32), _cell(np.log10(count + 1), np.float64)], ["owner", "known", "score", "base"])
+                                                  _cell(np.log10(probability), np.float32), _cell(count, np.int64)], ["owner", "known", "score", "counts"])
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in _rows(batches):
                 at = np.searchsorted(_unpack_pairs(row["known"]), _unpack_pairs(row["pairs"]))[np.cumsum(_unpack(row["asked"], np.int32))]
                 runs, ends = _unpack(row["runs"], np.int64), np.cumsum(_unpack(row["sizes"], np.int32))[:-1]
                 each = lambda name, kind: pa.array([_pack(part, kind) for part in np.split(_unpack(row[name], kind)[at], ends)], pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array(runs), pa.array([row["owner"]] * len(runs), pa.int64()), each("score", np.float32), each("base", np.float64)],
-                                                 ["run", "owner", "score", "base"])
+                yield pa.RecordBatch.from_arrays([pa.array(runs), pa.array([row["owner"]] * len(runs), pa.int64()), each("score", np.float32), each("counts", np.int64)],
+                                                 ["run", "owner", "score", "counts"])
 
         def score(runs: pa.Table, answers: pa.Table) -> pa.Table:
             (row,), answers = runs.to_pylist(), answers.sort_by("owner")  # owners follow the order of pairs
             tokens, lengths = _unpack(row["tokens"], np.int32), _unpack(row["lengths"], np.int32)
-            rated, base = (np.concatenate([_unpack(a, kind) for a in answers[c].to_pylist()]) for c, kind in (("score", np.float32), ("base", np.float64)))
+            rated, counts = (np.concatenate([_unpack(a, kind) for a in answers[c].to_pylist()]) for c, kind in (("score", np.float32), ("counts", np.int64)))
             add = lambda values: np.add.reduceat(values[tokens], np.cumsum(lengths) - lengths)
             return pa.table({"doc_id": runs["doc_ids"].combine_chunks().flatten(), "held_out": pa.array(row["held_out"], pa.bool_()), "n_tokens": lengths.astype(np.int64),
-                             "n_known": add((base > 0).astype(np.int64)), "base_score": add(base - smallest), "score": add(rated.astype(np.float64))})
+                             "n_known": add((counts > 0).astype(np.int64)), "base_score": add(np.log10(counts + 1) - smallest), "score": add(rated.astype(np.float64))})
 
-        rated = self.owned.mapInArrow(rate, "owner long, known binary, score binary, base binary")
+        rated = self.owned.mapInArrow(rate, "owner long, known binary, score binary, counts binary")
         answers = self.questions.drop("trained").join(rated, "owner").mapInArrow(answer, ANSWERS)
         return (self.runs.select("run", "doc_ids", "held_out", "lengths", "tokens").groupBy("run").cogroup(answers.groupBy("run"))
                 .applyInArrow(score, f"doc_id {self.id_type}, held_out boolean, n_tokens long, n_known long, base_score double, score double"))
