@@ -75,7 +75,7 @@ def parse_records(lines: list[tuple[int, str]]):
                         i += 1
                         line, pos = texts[i], 0
                         continue
-                    problem = "open_quote"
+                    problem = problem or "open_quote"
                     break
                 fields.append("".join(buf) if (buf or was_quoted) else None)
                 break
@@ -92,8 +92,8 @@ def parse_records(lines: list[tuple[int, str]]):
                 pos += 1
                 continue
             if after_close and ch != ",":
-                problem = "bad_quote"
-                break
+                # read on as plain text: later fields may still be quoted and hold line breaks
+                problem, after_close = "bad_quote", False
             if ch == ",":
                 fields.append("".join(buf) if (buf or was_quoted) else None)
                 buf, was_quoted, after_close = [], False, False

@@ -61,6 +61,12 @@ def test_field_count_bad_quote_and_open_quote():
     assert out[4] == (6, "open_quote", None, None)
 
 
+def test_record_with_a_bad_quote_ends_at_the_next_unquoted_line_break():
+    # deliberately corrupted: text after the first closing quote, then a quoted line break
+    out = parse([HEADER, '"abc"x,"first', 'second",' + rec(*["a"] * 19), rec(*twenty_one())])
+    assert [o[:3] for o in out] == [(2, "bad_quote", None), (4, None, None)]
+
+
 def test_header_only_and_repeated_header():
     assert parse([HEADER]) == []
     out = parse([HEADER, HEADER, rec(*twenty_one())])
