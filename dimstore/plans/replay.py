@@ -27,7 +27,7 @@ from dimstore.operators.lookup import resolve_by_night
 from dimstore.operators.scd2 import keys_by_night, member_timeline, versions_from_timeline
 from dimstore.operators.staging import stage_sales, trim_landed
 from dimstore.operators.upsert import latest_per_key
-from dimstore.operators.variants import all_variant_counts, choose_variants, counts_for, night_members
+from dimstore.operators.variants import all_variant_counts, choose_variants, counts_for
 from dimstore.plans.specs import BY_NAME, CALENDAR_END, CALENDAR_START, DIMENSIONS, DimensionSpec
 from dimstore.schema import FACT_COLUMNS, OPEN_END
 from dimstore.session import broadcast_if_small, reliable_checkpoint
@@ -58,17 +58,16 @@ class Replay:
         return self.dims[name]
 
 
-def load_dimension(trimmed: DataFrame, spec: DimensionSpec,
-                   parent_keys: DataFrame | None,
-                   counts: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """History of one dimension over all nights of ``trimmed``.
+def load_dimension(counts: DataFrame, spec: DimensionSpec,
+                   parent_keys: DataFrame | None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """History of one dimension over all nights of its variant ``counts``.
 
     Returns (versions with keys, member timeline, keys by night).  The member
     timeline is materialised in the shared checkpoint folder; the other two are
     projections of it, so each dimension costs one write and children never
     re-plan their parents.
     """
-    members = choose_variants(counts, spec) if counts is not None else night_members(trimmed, spec)
+    members = choose_variants(counts, spec)
     if spec.parent:
         parent = broadcast_if_small(parent_keys.select(
             F.col(NIGHT), F.col(_bk(spec.parent)).alias("parent_name"), F.col(spec.parent_key)),
@@ -113,11 +112,7 @@ def replay(landing: DataFrame, calendar_start: str = CALENDAR_START,
     out = Replay(calendar=date_dimension(spark, calendar_start, calendar_end),
                  nights=landing.select(NIGHT).distinct())
     specs = needed_dimensions(None if with_fact else dimensions)
-    all_counts = reliable_checkpoint(all_variant_counts(trimmed, specs))
-    for spec in specs:
-        parent = out.keys_by_night.get(spec.parent) if spec.parent else None
-        versions, members, kbn = load_dimension(trimmed, spec, parent, counts_for(all_counts, spec))
-        out.dims[spec.table], out.members[spec.table], out.keys_by_night[spec.table] = versions, members, kbn
+    add_dimensions(out, reliable_checkpoint(all_variant_counts(trimmed, specs)), specs)
     if with_fact:
         k = out.keys_by_night
         resolved = resolve_by_night(stage_sales(landing), k["customer"], k["product"], k["city"],
@@ -128,6 +123,14 @@ def replay(landing: DataFrame, calendar_start: str = CALENDAR_START,
     return out
 
 
+def add_dimensions(out: Replay, all_counts: DataFrame, specs: list[DimensionSpec]) -> None:
+    """Add the histories of ``specs`` (parents first) to ``out``, from the members counted in every night."""
+    for spec in specs:
+        parent = out.keys_by_night.get(spec.parent) if spec.parent else None
+        versions, members, kbn = load_dimension(counts_for(all_counts, spec), spec, parent)
+        out.dims[spec.table], out.members[spec.table], out.keys_by_night[spec.table] = versions, members, kbn
+
+
 def fact_log(resolved: DataFrame) -> DataFrame:
     """The accepted line of each (row_id, night): the greatest (source_file, line_no)."""
     accepted = resolved.where(F.col("reason").isNull()).repartition("row_id")
