@@ -18,7 +18,7 @@ from dimstore.functions.cleaning import date_from_key
 from dimstore.operators.keys import dense_number
 from dimstore.plans.replay import Replay
 from dimstore.plans.warehouse_jobs import build
-from dimstore.session import broadcast_if_small
+from dimstore.session import broadcast_if_small, scratch_path
 
 
 def _ratio(num: str, den: str) -> F.Column:
@@ -243,3 +243,51 @@ def customer_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.select(F.explode(rows).alias("t"), "_total").select(
         "t.tier", F.coalesce("t.customers", F.lit(0)).cast("bigint").alias("customers"), "t.revenue",
         F.when(F.col("_total") != 0, F.col("t.revenue") / F.col("_total")).alias("share"))
+
+
+def sales_flat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per fact with every name of the dimension versions it points to, written as one table.
+
+    Names follow the stored keys upwards, whether or not those versions are still current.
+    """
+    rp = build(spark, data_dir)
+
+    def chain(*tables: str) -> DataFrame:
+        """A dimension with the names of its parents."""
+        out = None
+        for table in tables:
+            own = rp.dims[table].drop("eff_start_date", "eff_end_date", "is_current")
+            out = own if out is None else out.join(broadcast_if_small(own, materialized=True), f"{table}_key", "left")
+        return out
+
+    flat = rp.fact
+    for key, names in (("city_key", chain("city", "state", "region", "country")), ("product_key", chain("product", "subcategory", "category")),
+                       ("customer_key", chain("customer", "segment")), ("ship_mode_key", chain("ship_mode"))):
+        flat = flat.join(broadcast_if_small(names, materialized=True), key, "left")
+    path = scratch_path(spark, "sales-flat")
+    flat.select(
+        "row_id", "order_id", date_from_key("order_date_key").alias("order_date"), date_from_key("ship_date_key").alias("ship_date"), "ship_mode",
+        "customer_id", "customer_name", "segment_name", "country_name", "region_name", "state_name", "city_name", "postal_code",
+        "category_name", "subcategory_name", "product_id", "product_name",
+        "quantity", "sales", "discount", "discount_amount", "revenue", "profit").write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the customers who first ordered in a month, how many ordered in each month since, and for how much.
+
+    Facts are summed by customer version and month before they meet the customers, so a customer
+    with a large share of all lines is a few rows by then.
+    """
+    rp = build(spark, data_dir)
+    month = F.trunc(date_from_key("order_date_key"), "month")
+    monthly = (rp.fact.groupBy("customer_key", month.alias("month")).agg(F.sum("revenue").alias("revenue"))
+               .join(rp.dims["customer"].select("customer_key", "customer_id"), "customer_key")
+               .groupBy("customer_id", "month").agg(F.sum("revenue").alias("revenue")))
+    since = monthly.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+    cohorts = since.groupBy("cohort_month", F.months_between("month", "cohort_month").cast("bigint").alias("months_after")).agg(
+        F.count(F.lit(1)).alias("active_customers"), F.sum("revenue").alias("revenue"))
+    # everyone of a cohort ordered in its first month
+    size = F.max(F.when(F.col("months_after") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
+    return cohorts.withColumn("cohort_size", size).select(
+        "cohort_month", "months_after", "cohort_size", "active_customers", _ratio("active_customers", "cohort_size").alias("retention"), "revenue")

@@ -194,3 +194,45 @@ def test_new_and_closed_customer_versions(case):
               for r in wh.dims["customer"] if r["eff_start_date"] == night}
     got = {tuple(r) for r in warehouse_jobs.scd2_new_versions(spark, data_dir, night=str(night)).collect()}
     assert got == opened
+
+
+def test_sales_flat(case):
+    spark, data_dir, wh = case
+    by_key = {t: {r[f"{t}_key"]: r for r in wh.dims[t]} for t in wh.dims}
+    facts = {r["row_id"]: r for r in wh.fact.values()}
+    got = sales.sales_flat(spark, data_dir).collect()
+    assert len(got) == len(facts) and {r.row_id for r in got} == set(facts)
+    for r in got:
+        f = facts[r.row_id]
+        customer, city, product = (by_key[t][f[f"{t}_key"]] for t in ("customer", "city", "product"))
+        state = by_key["state"][city["state_key"]]
+        region = by_key["region"][state["region_key"]]
+        sub = by_key["subcategory"][product["subcategory_key"]]
+        assert (r.customer_id, r.customer_name, r.segment_name) == (
+            customer["customer_id"], customer["customer_name"], by_key["segment"][customer["segment_key"]]["segment_name"])
+        assert (r.postal_code, r.city_name, r.state_name, r.region_name, r.country_name) == (
+            city["postal_code"], city["city_name"], state["state_name"], region["region_name"], by_key["country"][region["country_key"]]["country_name"])
+        assert (r.product_id, r.product_name, r.subcategory_name, r.category_name) == (
+            product["product_id"], product["product_name"], sub["subcategory_name"], by_key["category"][sub["category_key"]]["category_name"])
+        assert r.ship_mode == by_key["ship_mode"][f["ship_mode_key"]]["ship_mode"] and r.quantity == f["quantity"]
+        assert int(r.order_date.strftime("%Y%m%d")) == f["order_date_key"]
+
+
+def test_customer_cohorts(case):
+    spark, data_dir, wh = case
+    ids = {r["customer_key"]: r["customer_id"] for r in wh.dims["customer"]}
+    months, revenue = defaultdict(set), defaultdict(float)
+    for f in wh.fact.values():
+        month = f["order_date_key"] // 10000 * 12 + f["order_date_key"] // 100 % 100 - 1
+        months[ids[f["customer_key"]]].add(month)
+        revenue[ids[f["customer_key"]], month] += f["revenue"] or 0
+    active, sums, size = Counter(), defaultdict(float), Counter(min(m) for m in months.values())
+    for customer, own in months.items():
+        for m in own:
+            active[min(own), m - min(own)] += 1
+            sums[min(own), m - min(own)] += revenue[customer, m]
+    got = {(r.cohort_month.year * 12 + r.cohort_month.month - 1, r.months_after): r for r in sales.customer_cohorts(spark, data_dir).collect()}
+    assert set(got) == set(active)
+    for (cohort, after), r in got.items():
+        assert (r.cohort_size, r.active_customers) == (size[cohort], active[cohort, after])
+        assert math.isclose(r.revenue or 0, sums[cohort, after], rel_tol=1e-9, abs_tol=1e-6)
