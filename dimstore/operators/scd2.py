@@ -72,7 +72,9 @@ def member_timeline(members: DataFrame, business_key: str, key: str, tracked: li
     per_key = Window.partitionBy("_bucket", business_key).orderBy(NIGHT)
     before = per_key.rowsBetween(Window.unboundedPreceding, -1)
     upto = per_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    after = per_key.rowsBetween(1, Window.unboundedFollowing)
+    # read backwards, so that the frame only grows; one that shrinks would be computed anew for every row
+    later = (Window.partitionBy("_bucket", business_key).orderBy(F.col(NIGHT).desc())
+             .rowsBetween(Window.unboundedPreceding, -1))
     loaded = ~F.col("skipped")
     prev = F.last(F.when(loaded, F.struct(*[F.col(c) for c in tracked])) if tracked
                   else F.when(loaded, F.lit(True)), ignorenulls=True).over(before)
@@ -94,7 +96,7 @@ def member_timeline(members: DataFrame, business_key: str, key: str, tracked: li
     t = t.withColumn("opened_key", F.when(F.col("_opens"), F.shiftleft(F.col("_bucket"), 32) + rank))
     v = F.when(F.col("_opens"), F.struct(F.col("opened_key").alias("k"), *[F.col(c) for c in carry]))
     cur = F.last(v, ignorenulls=True).over(upto)
-    nxt = F.first(F.when(F.col("_opens"), F.col(NIGHT)), ignorenulls=True).over(after)
+    nxt = F.last(F.when(F.col("_opens"), F.col(NIGHT)), ignorenulls=True).over(later)
     cols = [c for c in t.columns if c not in ("_opens", "_used")]
     return t.select(*cols, cur["k"].alias(key), *[cur[c].alias(f"cur_{c}") for c in carry],
                     nxt.alias("next_open"))

@@ -19,6 +19,9 @@ from dimstore.schema import LANDED_TEXT_COLUMNS
 
 POSITION_COLUMNS = ["extract_date", "source_file", "line_no"]
 
+# Hash of a line's whole landed text: tells lines landed at one position apart.
+TEXT_HASH = "text_hash"
+
 STAGED_SALES_COLUMNS = [
     "extract_date", "source_file", "line_no", "row_id", "order_id", "order_date", "ship_date",
     "customer_id", "product_id", "country", "region", "state", "city", "postal_code", "ship_mode",
@@ -36,16 +39,22 @@ def trim_landed(landing: DataFrame, position: list[str] | None = None) -> DataFr
     return landing.select(*[c for c in position if c in landing.columns], *text)
 
 
+def with_text_hash(landing: DataFrame) -> DataFrame:
+    """``landing`` with a hash of its text columns, in which NULL and empty text differ."""
+    return landing.withColumn(TEXT_HASH, F.xxhash64(*[F.coalesce(c, F.lit("\0")) for c in LANDED_TEXT_COLUMNS]))
+
+
 def stage_sales(landing: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One typed row per landed row (duplicates kept), with a ``valid`` flag.
 
-    ``keep`` names further landed text columns to carry along, trimmed.
+    ``keep`` names further landed text columns to carry along, trimmed.  A text
+    hash (:func:`with_text_hash`) is carried along when there is one.
     """
     t = trim_spaces
     sales = parse_number("sales")
     discount = parse_number("discount")
     typed = landing.select(
-        *[c for c in POSITION_COLUMNS if c in landing.columns],
+        *[c for c in (*POSITION_COLUMNS, TEXT_HASH) if c in landing.columns],
         t("row_id").alias("row_id"),
         t("order_id").alias("order_id"),
         parse_mdy_date("order_date").alias("order_date"),

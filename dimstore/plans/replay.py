@@ -11,8 +11,9 @@ number of nights.
 
 The state after any night ``n`` is recovered exactly from the result: a
 dimension row belongs to it when ``eff_start_date <= n``, and is current then
-when ``eff_end_date > n``; the fact after ``n`` is the latest accepted line
-of each row_id up to ``n`` (:func:`fact_state_after`).
+when ``eff_end_date > n``; a line of the fact log belongs to the fact after
+``n`` when it was loaded by then and not yet replaced (:func:`fact_state_after`).
+Both are plain filters on stored Parquet tables.
 """
 
 from __future__ import annotations
@@ -25,21 +26,22 @@ from pyspark.sql import functions as F
 from dimstore.operators.calendar import date_dimension
 from dimstore.operators.lookup import resolve_by_night
 from dimstore.operators.scd2 import keys_by_night, member_timeline, versions_from_timeline
-from dimstore.operators.staging import stage_sales, trim_landed
+from dimstore.operators.staging import TEXT_HASH, stage_sales, trim_landed, with_text_hash
 from dimstore.operators.upsert import latest_per_key
 from dimstore.operators.variants import all_variant_counts, choose_variants, counts_for
 from dimstore.plans.specs import BY_NAME, CALENDAR_END, CALENDAR_START, DIMENSIONS, DimensionSpec
 from dimstore.schema import FACT_COLUMNS, OPEN_END
-from dimstore.session import broadcast_if_small, reliable_checkpoint
+from dimstore.session import broadcast_if_small, reliable_checkpoint, saved_table
 
 NIGHT = "extract_date"
 
 FACT_LOG_COLUMNS = FACT_COLUMNS + ["source_file", "line_no"]
+RESOLVED_COLUMNS = FACT_LOG_COLUMNS + [NIGHT, TEXT_HASH, "valid", "reason"]
 
 
 @dataclass
 class Replay:
-    """Everything a replay derives; every table is a lazily read DataFrame."""
+    """Everything a replay derives; the large tables are stored as Parquet and read lazily."""
 
     dims: dict[str, DataFrame] = field(default_factory=dict)
     members: dict[str, DataFrame] = field(default_factory=dict)
@@ -63,9 +65,9 @@ def load_dimension(counts: DataFrame, spec: DimensionSpec,
     """History of one dimension over all nights of its variant ``counts``.
 
     Returns (versions with keys, member timeline, keys by night).  The member
-    timeline is materialised in the shared checkpoint folder; the other two are
-    projections of it, so each dimension costs one write and children never
-    re-plan their parents.
+    timeline is stored in the shared folder; the other two are projections of
+    it, so each dimension costs one write and children never re-plan their
+    parents.
     """
     members = choose_variants(counts, spec)
     if spec.parent:
@@ -77,7 +79,7 @@ def load_dimension(counts: DataFrame, spec: DimensionSpec,
     else:
         members = members.withColumn("skipped", F.lit(False))
     carry = spec.attribute_names
-    timeline = reliable_checkpoint(member_timeline(members, spec.business_key, spec.key, spec.tracked, carry))
+    timeline = saved_table(member_timeline(members, spec.business_key, spec.key, spec.tracked, carry), spec.table)
     versions = versions_from_timeline(timeline, spec.business_key, spec.key, spec.columns)
     kbn = keys_by_night(timeline, spec.business_key, spec.key, carry)
     return versions, timeline, kbn
@@ -115,11 +117,11 @@ def replay(landing: DataFrame, calendar_start: str = CALENDAR_START,
     add_dimensions(out, reliable_checkpoint(all_variant_counts(trimmed, specs)), specs)
     if with_fact:
         k = out.keys_by_night
-        resolved = resolve_by_night(stage_sales(landing), k["customer"], k["product"], k["city"],
+        resolved = resolve_by_night(stage_sales(with_text_hash(landing)), k["customer"], k["product"], k["city"],
                                     k["ship_mode"], calendar_start, calendar_end)
-        out.resolved = resolved
-        out.fact_log = reliable_checkpoint(fact_log(resolved))
-        out.fact = reliable_checkpoint(fact_state_after(out.fact_log))
+        out.resolved = saved_table(resolved.select(*RESOLVED_COLUMNS), "sales-lines")
+        out.fact_log = saved_table(fact_log(out.resolved), "sales-log")
+        out.fact = fact_state_after(out.fact_log)
     return out
 
 
@@ -132,18 +134,25 @@ def add_dimensions(out: Replay, all_counts: DataFrame, specs: list[DimensionSpec
 
 
 def fact_log(resolved: DataFrame) -> DataFrame:
-    """The accepted line of each (row_id, night): the greatest (source_file, line_no)."""
+    """The accepted line of each (row_id, night): the greatest (source_file, line_no).
+
+    ``is_new`` marks a row_id's first night; ``replaced_on`` is the night that
+    loads it next, NULL for the line that holds now.
+    """
     accepted = resolved.where(F.col("reason").isNull()).repartition("row_id")
     values = [c for c in FACT_LOG_COLUMNS if c != "row_id"]
-    return latest_per_key(accepted, ["row_id", NIGHT], ["source_file", "line_no"], values)
+    nights = Window.partitionBy("row_id").orderBy(NIGHT)
+    return latest_per_key(accepted, ["row_id", NIGHT], ["source_file", "line_no"], values).withColumns({
+        "is_new": F.lag(NIGHT).over(nights).isNull(), "replaced_on": F.lead(NIGHT).over(nights)})
 
 
 def fact_state_after(log: DataFrame, night=None) -> DataFrame:
     """The fact after ``night`` (all nights when None): latest accepted line per row_id."""
+    holds = F.col("replaced_on").isNull()
     if night is not None:
-        log = log.where(F.col(NIGHT) <= F.lit(night).cast("date"))
-    values = [c for c in FACT_COLUMNS if c != "row_id"]
-    return latest_per_key(log, ["row_id"], [NIGHT], values).select(*FACT_COLUMNS)
+        n = F.lit(night).cast("date")
+        holds = (F.col(NIGHT) <= n) & (holds | (F.col("replaced_on") > n))
+    return log.where(holds).select(*FACT_COLUMNS)
 
 
 def dimension_state_after(dim: DataFrame, night) -> DataFrame:
@@ -170,11 +179,9 @@ def nightly_changes(rp: Replay) -> DataFrame:
             F.coalesce("inserted", F.lit(0)).cast("bigint").alias("inserted"),
             F.coalesce("expired", F.lit(0)).cast("bigint").alias("expired"),
             F.lit(0).cast("bigint").alias("updated")))
-    first = F.min(NIGHT).over(Window.partitionBy("row_id"))
-    log = rp.fact_log.select("row_id", NIGHT, (F.col(NIGHT) == first).alias("_new"))
-    parts.append(log.groupBy(NIGHT).agg(
-        F.sum(F.col("_new").cast("bigint")).alias("inserted"),
-        F.sum((~F.col("_new")).cast("bigint")).alias("updated"),
+    parts.append(rp.fact_log.groupBy(NIGHT).agg(
+        F.sum(F.col("is_new").cast("bigint")).alias("inserted"),
+        F.sum((~F.col("is_new")).cast("bigint")).alias("updated"),
     ).select(NIGHT, F.lit("fact_sales").alias("table_name"), "inserted",
              F.lit(0).cast("bigint").alias("expired"), "updated"))
     changes = parts[0]

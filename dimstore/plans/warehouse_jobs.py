@@ -7,7 +7,6 @@ jobs take the night as a keyword argument.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,39 +30,32 @@ _BUILT: dict[tuple, Replay] = {}
 _MAX_BUILT = 4
 
 
-def _input_signature(data_dir: str) -> tuple | None:
-    """Size and modification time of the landed rows, when they are a local path."""
-    path = os.path.join(data_dir, "sales_rows.parquet")
-    try:
-        st = os.stat(path)
-    except OSError:
-        return None
-    return (os.path.abspath(path), st.st_size, st.st_mtime_ns)
+def _input_signature(spark: SparkSession, data_dir: str) -> tuple:
+    """Number, total size and a hash of names, sizes and times of the files that hold the landed rows.
+
+    Spark lists the files, so this works on any file system; their content is not read.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load(f"{data_dir.rstrip('/')}/sales_rows.parquet").select("path", "length", "modificationTime"))
+    return tuple(files.agg(F.count("path"), F.sum("length"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
 
 
 def build(spark: SparkSession, data_dir: str, dimensions: list[str] | None = None,
           with_fact: bool = True) -> Replay:
-    """Replay every landed night of ``data_dir`` into a warehouse.
+    """Replay every landed night of ``data_dir`` into a warehouse of Parquet tables.
 
-    Reports of one session share the replay of unchanged input: the result is
-    kept per Spark context and input file signature, and the full replay also
-    answers requests for fewer dimensions.
+    Reports of one application share the tables built from unchanged input,
+    and a full build also answers requests for fewer dimensions.
     """
-    sig = _input_signature(data_dir)
-    if sig is not None:
-        ctx = id(spark.sparkContext._jsc)
-        full = _BUILT.get((ctx, sig, None, True))
-        if full is not None:
-            return full
-        key = (ctx, sig, tuple(dimensions) if dimensions and not with_fact else None, with_fact)
-        if key in _BUILT:
-            return _BUILT[key]
-    rp = replay(read_sales_rows(spark, data_dir), with_fact=with_fact, dimensions=dimensions)
-    if sig is not None:
-        if len(_BUILT) >= _MAX_BUILT:
-            _BUILT.pop(next(iter(_BUILT)))
-        _BUILT[key] = rp
-    return rp
+    source = (spark.sparkContext.applicationId, _input_signature(spark, data_dir))
+    key = (*source, tuple(dimensions) if dimensions and not with_fact else None, with_fact)
+    for known in ((*source, None, True), key):
+        if known in _BUILT:
+            return _BUILT[known]
+    if len(_BUILT) >= _MAX_BUILT:
+        _BUILT.pop(next(iter(_BUILT)))
+    _BUILT[key] = replay(read_sales_rows(spark, data_dir), with_fact=with_fact, dimensions=dimensions)
+    return _BUILT[key]
 
 
 def forget_builds() -> None:
@@ -128,12 +120,6 @@ def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return build(spark, data_dir).fact
 
 
-def fact_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines the fact load dropped, with their night, position and first failed rule."""
-    rp = build(spark, data_dir)
-    return rp.rejected().select(NIGHT, "source_file", "line_no", "row_id", "reason")
-
-
 FACT_RESOLVE_COLUMNS = [
     "source_file", "line_no", "row_id", "order_id", "order_date_key", "ship_date_key",
     "customer_key", "product_key", "city_key", "ship_mode_key",

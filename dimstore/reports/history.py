@@ -301,10 +301,9 @@ def load_counts(spark: SparkSession, data_dir: str, night: str = "2025-03-02") -
         parts.append(t.select(F.lit(spec.table).alias("table_name"), zero.alias("inserted"),
                               zero.alias("expired"), zero.alias("updated"),
                               F.lit(1).cast("bigint").alias("skipped")))
-    first = F.min(NIGHT).over(Window.partitionBy("row_id"))
-    log = rp.fact_log.select(NIGHT, (F.col(NIGHT) == first).alias("_new")).where(F.col(NIGHT) == n)
-    parts.append(log.select(F.lit("fact_sales").alias("table_name"), F.col("_new").cast("bigint").alias("inserted"),
-                            zero.alias("expired"), (~F.col("_new")).cast("bigint").alias("updated"),
+    log = rp.fact_log.where(F.col(NIGHT) == n)
+    parts.append(log.select(F.lit("fact_sales").alias("table_name"), F.col("is_new").cast("bigint").alias("inserted"),
+                            zero.alias("expired"), (~F.col("is_new")).cast("bigint").alias("updated"),
                             zero.alias("skipped")))
     rej = rp.rejected().where(F.col(NIGHT) == n)
     parts.append(rej.select(F.lit("fact_sales").alias("table_name"), zero.alias("inserted"), zero.alias("expired"),

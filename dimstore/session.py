@@ -43,6 +43,17 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def saved_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table below the shared folder and read it back.
+
+    Unlike a checkpoint, the table lets every later reader load just the
+    columns and row groups that it needs.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def estimated_bytes(df: DataFrame) -> int | None:
     """Catalyst's size estimate for ``df``, or None when it has none."""
     try:
@@ -63,15 +74,12 @@ def _row_width(df: DataFrame) -> int:
 def broadcast_if_small(df: DataFrame, limit: int = DEFAULT_BROADCAST_LIMIT, materialized: bool = False) -> DataFrame:
     """Hint a broadcast only when ``df`` is proven small.
 
-    The proof is the optimiser's size estimate or, for a ``materialized``
-    table (a checkpoint, where counting is one cheap scan), its exact row
-    count times the row width.  Without a proof the plain DataFrame is
+    For a ``materialized`` table (stored, so that counting is one cheap scan)
+    the proof is its exact row count times the row width, since the size of
+    compressed files says little about the size in memory; otherwise it is
+    the optimiser's estimate.  Without a proof the plain DataFrame is
     returned and Spark keeps a shuffle join (adaptive execution may still
     switch it at run time).
     """
-    size = estimated_bytes(df)
-    if size is not None and size <= limit:
-        return F.broadcast(df)
-    if materialized and df.count() * _row_width(df) <= limit:
-        return F.broadcast(df)
-    return df
+    size = df.count() * _row_width(df) if materialized else estimated_bytes(df)
+    return F.broadcast(df) if size is not None and size <= limit else df

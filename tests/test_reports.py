@@ -10,7 +10,7 @@ import pytest
 import brute_force
 from helpers import rows_of
 from dimstore.plans import warehouse_jobs
-from dimstore.reports import history, sales
+from dimstore.reports import history, quality, sales
 from dimstore.sources.tables import read_sales_rows
 
 OPEN_END = dt.date(9999, 12, 31)
@@ -236,3 +236,13 @@ def test_customer_cohorts(case):
     for (cohort, after), r in got.items():
         assert (r.cohort_size, r.active_customers) == (size[cohort], active[cohort, after])
         assert math.isclose(r.revenue or 0, sums[cohort, after], rel_tol=1e-9, abs_tol=1e-6)
+
+
+def test_quarantine_keeps_the_landed_text(case, tmp_path):
+    spark, data_dir, wh = case
+    landed = Counter(tuple(r) for r in read_sales_rows(spark, data_dir).collect())
+    kept = quality.quarantine(spark, data_dir, str(tmp_path / "quarantine"))
+    got = Counter(tuple(r) for r in kept.select(*read_sales_rows(spark, data_dir).columns).collect())
+    assert sum(got.values()) == len(wh.rejected) and all(landed[line] == n for line, n in got.items())
+    expected = Counter((n, f, line, rid, reason) for n, f, line, rid, reason in wh.rejected)
+    assert Counter(tuple(r) for r in quality.rejected_sales(spark, data_dir).collect()) == expected
