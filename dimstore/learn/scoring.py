@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,39 +44,28 @@ def sales_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_demand_forecast(spark: SparkSession, data_dir: str, horizon_days: int = 14,
-                          weeks: int = 4) -> DataFrame:
+                          half_life_days: int = 28) -> DataFrame:
     """Daily units per category for the ``horizon_days`` after the last landed night.
 
     Demand is counted by order date over valid lines, deduplicated to the
     latest line of each row_id so that corrections are not counted twice.  A
-    day's forecast is the mean of the same weekday over the last ``weeks``
-    complete weeks before the last night (days without sales count as 0),
-    scaled by the ratio of the last two weeks to the two before them (capped
-    between 0.5 and 2) to follow the trend.
+    day's forecast is the weighted mean of all earlier days of the same
+    weekday since the category's first sale (days without sales count as 0);
+    a day's weight halves every ``half_life_days``, so recent demand leads.
     """
     typed = stage_sales(read_sales_rows(spark, data_dir), keep=["category"]).where("valid AND category IS NOT NULL")
-    last_night: dt.date = typed.agg(F.max("extract_date")).first()[0]
-    start = last_night - dt.timedelta(days=7 * weeks - 1)
+    last_night = F.lit(typed.agg(F.max("extract_date")).first()[0]).cast("date")
     latest = (typed.groupBy("row_id").agg(F.max_by(F.struct("order_date", "category", "quantity"),
                                                    F.struct("extract_date", "source_file", "line_no")).alias("w"))
-              .select("w.*"))
-    recent = latest.where(F.col("order_date").between(F.lit(start), F.lit(last_night)))
-    daily = recent.groupBy("category", "order_date").agg(F.sum("quantity").alias("units"))
-    categories = latest.select("category").distinct()
-    grid = categories.select("category", F.explode(F.sequence(F.lit(start), F.lit(last_night))).alias("order_date"))
-    filled = grid.join(daily, ["category", "order_date"], "left").fillna(0, subset=["units"])
-    half = F.lit(last_night - dt.timedelta(days=13))
-    prior = F.lit(last_night - dt.timedelta(days=27))
-    trend = filled.groupBy("category").agg(
-        F.sum(F.when(F.col("order_date") >= half, F.col("units")).otherwise(0)).alias("_late"),
-        F.sum(F.when((F.col("order_date") >= prior) & (F.col("order_date") < half), F.col("units")).otherwise(0)).alias("_early"))
-    trend = trend.select("category", F.least(F.lit(2.0), F.greatest(F.lit(0.5), F.when(
-        F.col("_early") > 0, F.col("_late") / F.col("_early")).otherwise(F.lit(1.0)))).alias("trend"))
-    by_dow = filled.groupBy("category", F.dayofweek("order_date").alias("dow")).agg(F.avg("units").alias("base"))
-    horizon = F.sequence(F.lit(last_night + dt.timedelta(days=1)),
-                         F.lit(last_night + dt.timedelta(days=horizon_days)))
-    fc = (categories.select("category", F.explode(horizon).alias("forecast_date"))
-          .withColumn("dow", F.dayofweek("forecast_date"))
-          .join(by_dow, ["category", "dow"], "left").join(trend, "category", "left"))
-    return fc.select("category", "forecast_date",
-                     (F.coalesce("base", F.lit(0.0)) * F.coalesce("trend", F.lit(1.0))).alias("units_forecast"))
+              .select("w.*").where(F.col("order_date") <= last_night))
+    daily = latest.groupBy("category", "order_date").agg(F.sum("quantity").alias("units"))
+    days = daily.groupBy("category").agg(F.min("order_date").alias("first")).select(
+        "category", F.explode(F.sequence("first", last_night)).alias("order_date"))
+    weight = F.pow(F.lit(0.5), F.datediff(last_night, "order_date") / half_life_days)
+    usual = (days.join(daily, ["category", "order_date"], "left")
+             .groupBy("category", F.dayofweek("order_date").alias("weekday"))
+             .agg((F.sum(weight * F.coalesce("units", F.lit(0))) / F.sum(weight)).alias("units_forecast")))
+    ahead = daily.select("category").distinct().select("category", F.explode(F.sequence(
+        F.date_add(last_night, 1), F.date_add(last_night, horizon_days))).alias("forecast_date"))
+    return (ahead.withColumn("weekday", F.dayofweek("forecast_date")).join(usual, ["category", "weekday"], "left")
+            .select("category", "forecast_date", F.coalesce("units_forecast", F.lit(0.0)).alias("units_forecast")))

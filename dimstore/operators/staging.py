@@ -81,14 +81,6 @@ def stage_sales(landing: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return typed.withColumn("valid", valid)
 
 
-def numbers_valid() -> F.Column:
-    """True when sales, quantity, discount and profit all type (on a staged frame)."""
-    return (
-        F.col("sales").isNotNull() & F.col("quantity").isNotNull()
-        & F.col("discount").isNotNull() & F.col("profit").isNotNull()
-    )
-
-
 def sql_trim(c: str) -> str:
     return f"trim({c}, ' ')"
 
