@@ -25,8 +25,7 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def distinct_contents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one of each group of near duplicates, the one with the smallest doc_id."""
-    groups = ngram_join.near_duplicates(docs)
-    return exact_dedup.keep_documents(docs, groups.select("doc_id", groups["doc_id"].eqNullSafe(groups["component_id"]).alias("kept")))
+    return exact_dedup.keep_documents(docs, ngram_join.group_near_duplicates(docs), ngram_join.document_key(docs["doc_id"], docs["text"]))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -15,8 +15,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from dimstore.llm import words
 from dimstore.session import broadcast_if_small, scratch_path
@@ -153,15 +154,35 @@ def group_equal_texts(docs: DataFrame) -> DataFrame:
                     keep_id.eqNullSafe(F.col("doc_id")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256")))
 
 
-def keep_documents(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The rows of ``docs`` without those that ``decisions`` (doc_id, kept) drops; a repeated doc_id gives one row."""
+@F.arrow_udf(StringType())
+def text_sha256(texts: pa.Array) -> pa.Array:
+    """The digest under which ``group_equal_texts`` lists a text."""
+    return pa.array([hashlib.sha256(t).hexdigest() for t in _normal(texts)], pa.string())
+
+
+def keep_documents(docs: DataFrame, decisions: DataFrame, key: Column | None = None) -> DataFrame:
+    """The rows of ``docs`` without those that ``decisions`` drops, which has doc_id, text_sha256 and kept for each row.
+
+    A doc_id that several rows share, null included, is decided text by text: each kept text
+    stays once, in its longest original.  If ``key`` tells the texts apart instead, computed
+    from ``docs``, then ``decisions`` has it as ``key``.
+    """
     spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "decisions")
+    decisions.select("doc_id", F.col("text_sha256" if key is None else "key").alias("digest"), "kept").write.parquet(path)
+    decisions = spark.read.parquet(path)
+    path = scratch_path(spark, "known")
     decisions.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("n")).where("not kept or n > 1").write.parquet(path)
     known = spark.read.parquet(path)
-    dropped, repeated = (known.where(c).select(F.col("doc_id").alias("other_id")) for c in ("not kept", "kept and n > 1"))
-    same = docs["doc_id"].eqNullSafe(F.col("other_id"))
+    dropped, shared = (known.where(c).select(F.col("doc_id").alias("other_id")) for c in ("not kept", "kept and n > 1"))
+    same = F.col("doc_id").eqNullSafe(F.col("other_id"))
     left = docs.join(broadcast_if_small(dropped, materialized=True), same, "left_anti")
-    if not repeated.head(1):
+    if not shared.head(1):
         return left
-    repeated = broadcast_if_small(repeated, materialized=True)
-    return left.join(repeated, same, "left_anti").union(left.join(repeated, same, "left_semi").dropDuplicates(["doc_id"]))
+    shared = broadcast_if_small(shared, materialized=True)
+    texts = (decisions.where("kept").join(shared, same, "left_semi").distinct()
+             .select(F.col("doc_id").alias("other_id"), F.col("digest").alias("other_digest")))
+    row = F.struct(*(docs[c] for c in docs.columns)).alias("row")
+    rows = (left.join(shared, same, "left_semi").select("doc_id", (text_sha256("text") if key is None else key).alias("digest"), row)
+            .join(texts, same & (F.col("digest") == F.col("other_digest")), "left_semi")
+            .groupBy("doc_id", "digest").agg(F.max_by("row", F.struct(F.length("row.text"), "row.text")).alias("row")))
+    return left.join(shared, same, "left_anti").union(rows.select("row.*"))

@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimstore.llm import words
@@ -199,17 +199,28 @@ def _link_group(rows: pa.Table) -> pa.Table:
     return pa.table({"a": keys[links[:, 0]], "b": keys[links[:, 1]]})
 
 
+def document_key(doc_id: Column, text: Column) -> Column:
+    """Tells documents apart: rows with the same doc_id and text are one."""
+    return F.xxhash64(doc_id, F.coalesce(text, F.lit("")))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
-    """For each row: doc_id, n_shingles (size of its set) and component_id, the smallest doc_id that links reach.
+    """For each row: doc_id, n_shingles (size of its set) and component_id, the smallest doc_id that links reach."""
+    return group_near_duplicates(docs).select("doc_id", "n_shingles", "component_id")
+
+
+def group_near_duplicates(docs: DataFrame) -> DataFrame:
+    """For each row: doc_id, key (its ``document_key``), n_shingles, component_id, and whether it is the one document ``kept`` of its component.
 
     Sets hold runs of ``WORDS`` lower-cased words; a shorter text gives its whole sequence as one
     run.  Null texts and texts without words have no runs and link with nothing.  Rows that
     repeat a doc_id with the same text are one document.  Null ids are passed over as component
-    ids unless a component has no other.
+    ids unless a component has no other.  The document with the smallest doc_id is kept; of
+    several that share it, the one with the smallest key.
     """
     spark = docs.sparkSession
     text = F.coalesce("text", F.lit(""))
-    keyed = docs.select("doc_id", F.xxhash64("doc_id", text).alias("key"), text.alias("text"))
+    keyed = docs.select("doc_id", document_key(F.col("doc_id"), F.col("text")).alias("key"), text.alias("text"))
 
     def stored(df: DataFrame, name: str) -> DataFrame:
         path = scratch_path(spark, name)
@@ -275,7 +286,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     linked = connected_components(links.union(sets.where("key <> same_as").select("key", "same_as")))
 
     members = stored(base.select("doc_id", "key").join(linked.withColumnRenamed("node", "key"), "key"), "members")
-    named = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    labels = members.select("key", "component").distinct().join(named, "component").select("key", "component_id")
+    named = members.groupBy("component").agg(F.min("doc_id").alias("component_id"), F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))["key"].alias("kept_key"))
+    labels = members.select("key", "component").distinct().join(named, "component").select("key", "component_id", "kept_key")
     return (base.select("doc_id", "key").join(sizes.select("key", "n_shingles"), "key", "left").join(labels, "key", "left")
-            .select("doc_id", F.coalesce("n_shingles", F.lit(0)).alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")))
+            .select("doc_id", "key", F.coalesce("n_shingles", F.lit(0)).alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"),
+                    (F.coalesce("kept_key", "key") == F.col("key")).alias("kept")))
