@@ -3,7 +3,8 @@
 Tokens are counted in cells of equal source, language and topic.  Each sweep scales the cells
 to the target share of every source, then of every language, then of every topic, until all
 three fit.  A document's probability is its cell's fitted weight for each of its tokens,
-scaled so that no document is wanted more than once.
+scaled so that ``KEPT_SHARE`` of all tokens stay.  Cells that would have to repeat documents
+stay whole instead, and it is reported how far below their target share that leaves them.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ TOPIC_WORDS = {"licensing": ("License", "license"), "contact": ("@",)}
 # a sum of 1.  1 keeps the natural share, 0 makes all equal.
 SMOOTHING = {"source": 0.8, "lang": 0.95, "topic": 1.0}
 
+KEPT_SHARE = 0.8  # of all tokens, whatever the number and sizes of the sources
+
 SWEEPS_AT_ONCE = 3
 MAX_SWEEPS = 30
 TOLERANCE = 0.01  # largest relative difference from a target share
@@ -79,12 +82,28 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
     return fitted
 
 
-def sampling_rates(described: DataFrame) -> DataFrame:
-    """Probability for the documents of each source, language and topic."""
+def fitting_scale(fitted: DataFrame, wanted: float) -> float:
+    """The factor of all weights that keeps ``wanted`` tokens if no cell gives more than it has."""
+    scale = 0.0
+    while True:
+        whole = F.col("weight") * scale >= F.col("tokens")
+        held, free = fitted.agg(F.sum(F.when(whole, F.col("tokens"))), F.sum(F.when(~whole, F.col("weight")))).first()
+        larger = (wanted - (held or 0)) / free if free else scale
+        if larger <= scale * (1 + 1e-9):
+            return scale
+        scale = larger
+
+
+def sampling_rates(described: DataFrame, kept_share: float = KEPT_SHARE) -> DataFrame:
+    """Probability for the documents of each source, language and topic, and the part of its target share that the cell stays ``below_target``."""
     cells = reliable_checkpoint(described.groupBy("source", "lang", "topic").agg(F.sum("n_tokens").alias("tokens")))
-    fitted = rake(cells, smoothed_targets(cells)).withColumn("rate", F.col("weight") / F.col("tokens"))
-    highest = fitted.agg(F.max("rate")).first()[0] or 1.0
-    return reliable_checkpoint(fitted.select("source", "lang", "topic", (F.col("rate") / highest).alias("probability")))
+    fitted = rake(cells, smoothed_targets(cells))
+    tokens, weights = fitted.agg(F.sum("tokens"), F.sum("weight")).first()
+    wanted = kept_share * (tokens or 0)
+    probability = F.least(F.lit(1.0), F.col("weight") * fitting_scale(fitted, wanted) / F.col("tokens"))
+    reached = probability * F.col("tokens") / (F.col("weight") * (wanted / (weights or 1.0)))
+    return reliable_checkpoint(fitted.select("source", "lang", "topic", probability.alias("probability"),
+                                             F.greatest(F.lit(0.0), 1 - reached).alias("below_target")))
 
 
 def draw(doc_id: Column) -> Column:
@@ -93,14 +112,15 @@ def draw(doc_id: Column) -> Column:
 
 
 def sample(described: DataFrame, rates: DataFrame) -> DataFrame:
-    """``described`` with each document's ``probability`` and whether it is ``chosen``.
+    """``described`` with each document's ``probability``, whether it is ``chosen``, and how far its cell stays ``below_target``.
 
     The draw depends on the doc_id alone, so a rerun chooses the same documents.  Documents
     without words have no tokens to weigh and are not chosen.
     """
     probability = F.coalesce("probability", F.lit(0.0))
     return (described.join(broadcast_if_small(rates, materialized=True), ["source", "lang", "topic"], "left")
-            .select(*described.columns, probability.alias("probability"), (draw(F.col("doc_id")) < probability).alias("chosen")))
+            .select(*described.columns, probability.alias("probability"), (draw(F.col("doc_id")) < probability).alias("chosen"),
+                    F.coalesce("below_target", F.lit(0.0)).alias("below_target")))
 
 
 def keep_sample(docs: DataFrame) -> DataFrame:
