@@ -1,14 +1,15 @@
 """Hierarchical Pitman-Yor language model: fit to a corpus, and every document scored.
 
 Each token is a customer who orders its word in the restaurant of its context, the word before
-it.  Contexts share ``CONTEXTS`` restaurants by hash.  Whoever opens a table there is a customer
+it.  Every context has a restaurant of its own.  Whoever opens a table there is a customer
 of the common parent restaurant, whose own tables draw from all words alike.  Gibbs sweeps reseat
 the customers, given everyone else's tables; probabilities are averaged over several seatings.
 
 Texts are read in runs of about ``RUN_TOKENS`` tokens.  A run keeps its tokens to itself and asks
 the owners of words only for its distinct pairs of word and context, each with its count.  Owners
 seat all customers of their words, sharing only the totals of each restaurant from one sweep to
-the next, and then answer each run with the probabilities of the pairs it asked for.
+the next, and then answer each run with the probabilities of the pairs it asked for.  The totals
+are added up by the keepers of ranges of contexts, who tell each owner those it needs.
 """
 
 from __future__ import annotations
@@ -24,7 +25,6 @@ from pyspark.sql import functions as F
 from dimstore.llm import words
 from dimstore.session import scratch_path
 
-CONTEXTS = 256
 DISCOUNT, STRENGTH = 0.8, 20.0          # of context restaurants
 PARENT_DISCOUNT, PARENT_STRENGTH = 0.7, 20.0
 SWEEPS = 2        # over all restaurants before scoring
@@ -32,23 +32,23 @@ SEATINGS = 3      # averaged in each score
 
 RUN_TOKENS = 1_000_000       # tokens of whole texts that are looked up together
 PAIRS_PER_OWNER = 1_000_000  # pairs that one owner of words is asked for, over all runs
+OWNERS_PER_KEEPER = 8        # keepers of contexts are fewer, as owners send them sums
 RUNS_TOGETHER = 64           # runs whose questions to one owner are merged in a task
 
 START, END = (np.uint64(x) for x in (0x5851F42D4C957F2D, 0x14057B7EF767814F))
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
-_CONTEXT = np.uint64(CONTEXTS - 1)
 
 QUESTIONS = "owner long, run long, pairs binary, trained binary"
 MERGED = "owner long, runs binary, sizes binary, asked binary, pairs binary, trained binary"
 OWNED = "owner long, pairs binary, trained binary"
+REPORTS = "keeper long, owner long, contexts binary, customers binary, tables binary, whole binary"
+SUMS = "keeper long, owner long, customers binary, tables binary, whole binary"
+TOTALS = "owner long, total_customers binary, total_tables binary, whole binary"
 ANSWERS = "run long, owner long, score binary, counts binary"
 
 
-def _tokens(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Slices of texts: first, end, each token's pair, and the number of tokens in each text.
-
-    A pair is one number: the word's hash, with its context's restaurant in the last 8 bits.
-    """
+def _tokens(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Slices of texts: first, end, hashes of each token's word and context, and the number of tokens in each text."""
     for first, end, data, offsets in words.slices(column):
         hashes, at = words.word_hashes(data, offsets, lower=True)
         lengths = np.diff(at) + 1
@@ -59,19 +59,39 @@ def _tokens(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray
         token[inner], token[ends] = hashes, END
         before = np.roll(token, 1)
         before[ends - lengths + 1] = START
-        yield first, end, (token * _SPREAD) & ~_CONTEXT | ((before * _SPREAD) >> np.uint64(32)) & _CONTEXT, lengths
+        yield first, end, token * _SPREAD, before * _SPREAD, lengths
+
+
+def _distinct(word: np.ndarray, context: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words and contexts of the distinct pairs, ordered by both, and where each given pair is among them."""
+    order = np.lexsort((context, word))
+    word, context = word[order], context[order]
+    new = np.ones(len(order), bool)
+    new[1:] = (word[1:] != word[:-1]) | (context[1:] != context[:-1])
+    at = np.empty(len(order), np.int64)
+    at[order] = np.cumsum(new) - 1
+    return word[new], context[new], at
+
+
+def _find(known: tuple[np.ndarray, np.ndarray], asked: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Where the asked pairs are among the known ones, which hold them all in order."""
+    contexts, context = np.unique(known[1], return_inverse=True)
+    heads = np.flatnonzero(np.diff(known[0], prepend=~known[0][:1]))
+    word = np.repeat(np.arange(len(heads)), np.diff(heads, append=len(known[0])))
+    return np.searchsorted(word * len(contexts) + context,
+                           np.searchsorted(known[0][heads], asked[0]) * len(contexts) + np.searchsorted(contexts, asked[1]))
 
 
 def _run(number: int, parts: list) -> pa.RecordBatch:
     """One row for a run of texts: its distinct pairs in order, how often each is trained on, and each token's place among them."""
-    docs, pairs, lengths = zip(*parts)
+    docs, word, context, lengths = zip(*parts)
     docs, lengths = pa.Table.from_batches(docs).combine_chunks(), np.concatenate(lengths)
-    pairs, tokens = np.unique(np.concatenate(pairs), return_inverse=True)
+    word, context, tokens = _distinct(np.concatenate(word), np.concatenate(context))
     training = ~docs["held_out"].to_numpy()
-    trained = np.bincount(tokens, np.repeat(training, lengths), len(pairs))
+    trained = np.bincount(tokens, np.repeat(training, lengths), len(word))
     whole = lambda name: pa.ListArray.from_arrays(pa.array([0, len(docs)], pa.int32()), docs[name].combine_chunks())
     return pa.RecordBatch.from_arrays(
-        [pa.array([number], pa.int64()), whole("doc_id"), whole("held_out"), _cell(lengths, np.int32), _cell(tokens, np.int32), pa.array([_pack_pairs(pairs)], pa.binary()), _cell(trained, np.int32)],
+        [pa.array([number], pa.int64()), whole("doc_id"), whole("held_out"), _cell(lengths, np.int32), _cell(tokens, np.int32), pa.array([_pack_pairs(word, context)], pa.binary()), _cell(trained, np.int32)],
         ["run", "doc_ids", "held_out", "lengths", "tokens", "pairs", "trained"])
 
 
@@ -79,9 +99,9 @@ def _read_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     parts, size, number = [], 0, TaskContext.get().partitionId() << 32
     for batch in batches:
         docs = batch.select(["doc_id", "held_out"])
-        for first, end, pairs, lengths in _tokens(batch.column("text")):
-            parts.append((docs.slice(first, end - first), pairs, lengths))
-            size += len(pairs)
+        for first, end, word, context, lengths in _tokens(batch.column("text")):
+            parts.append((docs.slice(first, end - first), word, context, lengths))
+            size += len(word)
             if size >= RUN_TOKENS:
                 yield _run(number, parts)
                 parts, size, number = [], 0, number + 1
@@ -102,18 +122,20 @@ def _cell(values: np.ndarray, kind: type) -> pa.Array:
     return pa.array([_pack(values, kind)], pa.binary())
 
 
-def _pack_pairs(pairs: np.ndarray) -> bytes:
-    """Ordered pairs with each word once: the number of words, the words, one less than the number of pairs of each, and all contexts."""
-    word = pairs & ~_CONTEXT
+def _pack_pairs(word: np.ndarray, context: np.ndarray) -> bytes:
+    """Ordered pairs with each word and context once: how many there are, steps between the words, pairs of each word, steps between the contexts, and each pair's context by number."""
     heads = np.flatnonzero(np.diff(word, prepend=~word[:1]))
-    sizes = np.diff(heads, append=len(pairs))
-    return b"".join([len(heads).to_bytes(8, "little"), word[heads].tobytes(), (sizes - 1).astype(np.uint8).tobytes(), (pairs & _CONTEXT).astype(np.uint8).tobytes()])
+    contexts, number = np.unique(context, return_inverse=True)
+    steps = lambda ordered: _pack(np.diff(ordered, prepend=np.uint64(0)), np.uint64)
+    return b"".join([np.array([len(heads), len(contexts)], np.int64).tobytes(), steps(word[heads]), _pack(np.diff(heads, append=len(word)), np.int32),
+                     steps(contexts), _pack(number, np.int32)])
 
 
-def _unpack_pairs(packed: bytes) -> np.ndarray:
-    n = int.from_bytes(packed[:8], "little")
-    sizes = np.frombuffer(packed, np.uint8, n, 8 + 8 * n).astype(np.int64) + 1
-    return np.repeat(np.frombuffer(packed, np.uint64, n, 8), sizes) | np.frombuffer(packed, np.uint8, offset=8 + 9 * n)
+def _unpack_pairs(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    n_words, n_contexts = np.frombuffer(packed, np.int64, 2).tolist()
+    a, b, c = 16 + 8 * n_words, 16 + 12 * n_words, 16 + 12 * n_words + 8 * n_contexts
+    ordered = lambda steps: np.cumsum(_unpack(steps, np.uint64), dtype=np.uint64)
+    return np.repeat(ordered(packed[16:a]), _unpack(packed[a:b], np.int32)), ordered(packed[b:c])[_unpack(packed[c:], np.int32)]
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -123,42 +145,47 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield from batch.slice(i, 1).to_pylist()
 
 
+def _cuts(ordered: np.ndarray, bits: int) -> list[tuple[int, int]]:
+    """Begin and end of each of ``2**bits`` equal ranges of hashes."""
+    firsts = np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits) if bits else np.zeros(1, np.uint64)
+    bounds = [*np.searchsorted(ordered, firsts).tolist(), len(ordered)]
+    return list(zip(bounds, bounds[1:]))
+
+
 def _ask(owner_bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Cut each run's pairs by the owners of their words."""
-    firsts = np.arange(1 << owner_bits, dtype=np.uint64) << np.uint64(64 - owner_bits) if owner_bits else np.zeros(1, np.uint64)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            pairs, trained = _unpack_pairs(row["pairs"]), _unpack(row["trained"], np.int32)
-            bounds = [*np.searchsorted(pairs, firsts).tolist(), len(pairs)]
-            cuts = [(owner, a, b) for owner, (a, b) in enumerate(zip(bounds, bounds[1:])) if b > a]
+            (word, context), trained = _unpack_pairs(row["pairs"]), _unpack(row["trained"], np.int32)
+            cuts = [(owner, a, b) for owner, (a, b) in enumerate(_cuts(word, owner_bits)) if b > a]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([owner for owner, _, _ in cuts], pa.int64()), pa.array([row["run"]] * len(cuts), pa.int64()),
-                 pa.array([_pack_pairs(pairs[a:b]) for _, a, b in cuts], pa.binary()), pa.array([_pack(trained[a:b], np.int32) for _, a, b in cuts], pa.binary())],
+                 pa.array([_pack_pairs(word[a:b], context[a:b]) for _, a, b in cuts], pa.binary()), pa.array([_pack(trained[a:b], np.int32) for _, a, b in cuts], pa.binary())],
                 ["owner", "run", "pairs", "trained"])
 
     return ask
 
 
-def _add_up(rows: pa.Table, kind: type) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[int]]:
-    """Distinct pairs of all rows, where each given pair is among them, their summed counts, and how many pairs each row has."""
-    given = list(map(_unpack_pairs, rows["pairs"].to_pylist()))
-    pairs, at = np.unique(np.concatenate(given), return_inverse=True)
+def _add_up(rows: pa.Table, kind: type) -> tuple[bytes, np.ndarray, np.ndarray, list[int]]:
+    """Distinct pairs of all rows, packed, where each given pair is among them, their summed counts, and how many pairs each row has."""
+    words_given, contexts_given = zip(*map(_unpack_pairs, rows["pairs"].to_pylist()))
+    word, context, at = _distinct(np.concatenate(words_given), np.concatenate(contexts_given))
     trained = np.concatenate([_unpack(t, kind) for t in rows["trained"].to_pylist()])
-    return pairs, at, np.bincount(at, trained, len(pairs)), list(map(len, given))
+    return _pack_pairs(word, context), at, np.bincount(at, trained, len(word)), list(map(len, words_given))
 
 
 def _merge(questions: pa.Table) -> pa.Table:
     """The questions of several runs to one owner, as one row; ``asked`` holds steps from one place to the next."""
     pairs, asked, trained, sizes = _add_up(questions, np.int32)
     return pa.table({"owner": questions["owner"][:1], "runs": _cell(questions["run"].to_numpy(), np.int64), "sizes": _cell(np.array(sizes), np.int32),
-                     "asked": _cell(np.diff(asked, prepend=0), np.int32), "pairs": pa.array([_pack_pairs(pairs)], pa.binary()), "trained": _cell(trained, np.int64)})
+                     "asked": _cell(np.diff(asked, prepend=0), np.int32), "pairs": pa.array([pairs], pa.binary()), "trained": _cell(trained, np.int64)})
 
 
 def _own(merged: pa.Table) -> pa.Table:
     """All pairs of an owner's words and how often each is trained on."""
     pairs, _, trained, _ = _add_up(merged, np.int64)
-    return pa.table({"owner": merged["owner"][:1], "pairs": pa.array([_pack_pairs(pairs)], pa.binary()), "trained": _cell(trained, np.int64)})
+    return pa.table({"owner": merged["owner"][:1], "pairs": pa.array([pairs], pa.binary()), "trained": _cell(trained, np.int64)})
 
 
 def _seat(customers: np.ndarray, opening: np.ndarray, discount: float, draw: np.random.Generator) -> np.ndarray:
@@ -178,15 +205,41 @@ def _seat(customers: np.ndarray, opening: np.ndarray, discount: float, draw: np.
     return tables
 
 
+def _sum_up(reports: pa.Table) -> pa.Table:
+    """A keeper's totals of its contexts, for each owner those that it reported, in the same order."""
+    given = [_unpack(c, np.uint64) for c in reports["contexts"].to_pylist()]
+    contexts, at = np.unique(np.concatenate(given), return_inverse=True)
+    ends = np.cumsum(list(map(len, given)))[:-1]
+
+    def totals(name: str) -> pa.Array:
+        counts = np.concatenate([_unpack(c, np.int64) for c in reports[name].to_pylist()])
+        return pa.array([_pack(part, np.int64) for part in np.split(np.bincount(at, counts, len(contexts))[at], ends)], pa.binary())
+
+    whole = _pack(sum(_unpack(w, np.int64) for w in reports["whole"].to_pylist()), np.int64)
+    return pa.table({"keeper": reports["keeper"], "owner": reports["owner"], "customers": totals("customers"), "tables": totals("tables"),
+                     "whole": pa.array([whole] * len(reports), pa.binary())})
+
+
+def _hand_back(sums: pa.Table) -> pa.Table:
+    """All totals that one owner needs, in the order of its contexts."""
+    sums = sums.sort_by("keeper")
+    joined = lambda name: _cell(np.concatenate([_unpack(c, np.int64) for c in sums[name].to_pylist()]), np.int64)
+    return pa.table({"owner": sums["owner"][:1], "total_customers": joined("customers"), "total_tables": joined("tables"), "whole": sums["whole"][:1]})
+
+
 class Seating:
-    """Tables of one owner's words in all restaurants, given the restaurants' totals over all owners."""
+    """Tables of one owner's words in all restaurants, given the restaurants' totals over all owners; without totals, everyone of a word shares a table."""
 
-    def __init__(self, row: dict, totals: dict):
-        pairs = _unpack_pairs(row["pairs"])
-        self.word = np.cumsum(np.diff(pairs & ~_CONTEXT, prepend=pairs[:1] & ~_CONTEXT) != 0)
-        self.context = (pairs & _CONTEXT).astype(np.int64)
+    def __init__(self, row: dict):
+        word, context = _unpack_pairs(row["pairs"])
+        self.owner, self.word = row["owner"], np.cumsum(np.diff(word, prepend=word[:1]) != 0)
+        self.contexts, self.context = np.unique(context, return_inverse=True)
         self.customers = _unpack(row["trained"], np.int64)
-        self.n_words, self.totals = int(self.word[-1]) + 1, totals
+        self.n_words = int(self.word[-1]) + 1
+        whole = _unpack(row["whole"], np.int64).tolist() if "whole" in row else [0] * 4
+        self.totals = dict(zip(("parent_customers", "parent_tables", "vocabulary", "tokens"), whole))
+        if "whole" in row:  # else nobody asks for these yet
+            self.totals |= {"customers": _unpack(row["total_customers"], np.int64), "tables": _unpack(row["total_tables"], np.int64)}
         self.draw = np.random.default_rng(row["owner"])
         self.tables = (self.customers > 0).astype(np.int64)
         self.up()
@@ -210,13 +263,22 @@ class Seating:
         opening = (STRENGTH + DISCOUNT * t["tables"])[self.context] * self.parent[self.word]
         return (self.customers - DISCOUNT * self.tables + opening) / (STRENGTH + t["customers"])[self.context]
 
-    def counts(self) -> pa.RecordBatch:
-        """This owner's part of every restaurant's totals; the parent comes after the contexts, the vocabulary last."""
+    def reports(self, keeper_bits: int) -> pa.RecordBatch:
+        """This owner's part of every restaurant's totals, and of those of the parent, the vocabulary and all tokens, for each keeper."""
         trained = np.bincount(self.word, self.customers, self.n_words)
-        customers = [*np.bincount(self.context, self.customers, CONTEXTS), self.sent.sum(), (trained > 0).sum()]
-        tables = [*np.bincount(self.context, self.tables, CONTEXTS), self.parent_tables.sum(), 0]
-        return pa.RecordBatch.from_arrays([pa.array(range(CONTEXTS + 2), pa.int64()), pa.array(np.array(customers, np.int64)), pa.array(np.array(tables, np.int64))],
-                                          ["restaurant", "customers", "tables"])
+        whole = _pack(np.array([self.sent.sum(), self.parent_tables.sum(), (trained > 0).sum(), trained.sum()]), np.int64)
+        cuts = _cuts(self.contexts, keeper_bits)
+        each = lambda values, kind: pa.array([_pack(values[a:b], kind) for a, b in cuts], pa.binary())
+        count = lambda values: each(np.bincount(self.context, values, len(self.contexts)), np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(range(len(cuts)), pa.int64()), pa.array([self.owner] * len(cuts), pa.int64()), each(self.contexts, np.uint64),
+                                           count(self.customers), count(self.tables), pa.array([whole] * len(cuts), pa.binary())],
+                                          ["keeper", "owner", "contexts", "customers", "tables", "whole"])
+
+
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path, compression="zstd")
+    return df.sparkSession.read.parquet(path)
 
 
 class LanguageModel:
@@ -224,57 +286,45 @@ class LanguageModel:
 
     def __init__(self, docs: DataFrame, held_out: Column):
         """``docs`` has doc_id and text; the rows where ``held_out`` is not true are learnt from."""
-        spark = docs.sparkSession
         self.id_type = docs.schema["doc_id"].dataType.simpleString()
 
-        def stored(df: DataFrame, name: str) -> DataFrame:
-            path = scratch_path(spark, name)
-            df.write.parquet(path, compression="zstd")
-            return spark.read.parquet(path)
-
-        self.runs = stored(docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text").mapInArrow(
+        self.runs = _stored(docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text").mapInArrow(
             _read_runs, f"run long, doc_ids array<{self.id_type}>, held_out array<boolean>, lengths binary, tokens binary, pairs binary, trained binary"), "runs")
         n_runs, n_pairs = self.runs.agg(F.count("*"), F.coalesce(F.sum(F.length("trained") / 4), F.lit(0))).first()
         owner_bits = int(n_pairs // PAIRS_PER_OWNER).bit_length()
         part = F.pmod(F.xxhash64("run"), F.lit(-(-n_runs // RUNS_TOGETHER) or 1))
-        self.questions = stored(self.runs.select("run", "pairs", "trained").mapInArrow(_ask(owner_bits), QUESTIONS)
+        self.questions = _stored(self.runs.select("run", "pairs", "trained").mapInArrow(_ask(owner_bits), QUESTIONS)
                                 .groupBy("owner", part.alias("part")).applyInArrow(lambda rows: _merge(rows), MERGED), "questions")
-        self.owned = stored(self.questions.select("owner", "pairs", "trained").groupBy("owner").applyInArrow(lambda rows: _own(rows), OWNED), "words")
-        self.totals = {"customers": np.zeros(CONTEXTS), "tables": np.zeros(CONTEXTS), "parent_customers": 0, "parent_tables": 0, "vocabulary": 0}
+        self.owned = _stored(self.questions.select("owner", "pairs", "trained").groupBy("owner").applyInArrow(lambda rows: _own(rows), OWNED), "words")
+        self.keeper_bits = max(0, owner_bits + 1 - OWNERS_PER_KEEPER.bit_length())
+        self.seated = self.owned
         for sweep in range(SWEEPS + 1):
             self._sweep(reseat=sweep > 0)
+        whole = self.seated.select("whole").first()
+        self.vocabulary, self.training_tokens = _unpack(whole[0], np.int64)[2:].tolist() if whole else (0, 0)
 
     def _sweep(self, reseat: bool) -> None:
-        """Reseat every restaurant given the present totals, and renew the totals; at first everyone of a word shares a table."""
-        totals = self.totals
+        """Reseat every restaurant given the present totals, and renew the totals."""
+        keeper_bits = self.keeper_bits
 
         def seat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in _rows(batches):
-                seating = Seating(row, totals)
+                seating = Seating(row)
                 if reseat:
                     seating.sweep()
-                yield seating.counts()
-
-        rows = (self.owned.mapInArrow(seat, "restaurant long, customers long, tables long")
-                .groupBy("restaurant").agg(F.sum("customers").alias("customers"), F.sum("tables").alias("tables")).toArrow())
-        customers, tables = np.zeros(CONTEXTS + 2), np.zeros(CONTEXTS + 2)
-        at = rows["restaurant"].to_numpy()
-        customers[at], tables[at] = rows["customers"].to_numpy(), rows["tables"].to_numpy()
-        self.totals = {"customers": customers[:CONTEXTS], "tables": tables[:CONTEXTS], "parent_customers": customers[CONTEXTS],
-                       "parent_tables": tables[CONTEXTS], "vocabulary": int(customers[-1])}
+                yield seating.reports(keeper_bits)
 
-    @property
-    def training_tokens(self) -> int:
-        return int(self.totals["customers"].sum())
+        totals = (self.seated.mapInArrow(seat, REPORTS).groupBy("keeper").applyInArrow(lambda reports: _sum_up(reports), SUMS)
+                  .groupBy("owner").applyInArrow(lambda sums: _hand_back(sums), TOTALS))
+        self.seated = self.owned.join(_stored(totals, "totals"), "owner")
 
     def scores(self) -> DataFrame:
         """For each document: doc_id, held_out, n_tokens, n_known (tokens seen in training), the log10 probability of the text, and the same under add-one smoothed word counts."""
-        totals = self.totals
-        smallest = np.log10(self.training_tokens + totals["vocabulary"] + 1)
+        smallest = np.log10(self.training_tokens + self.vocabulary + 1)
 
         def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in _rows(batches):
-                seating = Seating(row, totals)
+                seating = Seating(row)
                 probability = np.zeros(len(seating.word))
                 for _ in range(SEATINGS):
                     seating.sweep()
@@ -285,7 +335,7 @@ class LanguageModel:
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in _rows(batches):
-                at = np.searchsorted(_unpack_pairs(row["known"]), _unpack_pairs(row["pairs"]))[np.cumsum(_unpack(row["asked"], np.int32))]
+                at = _find(_unpack_pairs(row["known"]), _unpack_pairs(row["pairs"]))[np.cumsum(_unpack(row["asked"], np.int32))]
                 runs, ends = _unpack(row["runs"], np.int64), np.cumsum(_unpack(row["sizes"], np.int32))[:-1]
                 each = lambda name, kind: pa.array([_pack(part, kind) for part in np.split(_unpack(row[name], kind)[at], ends)], pa.binary())
                 yield pa.RecordBatch.from_arrays([pa.array(runs), pa.array([row["owner"]] * len(runs), pa.int64()), each("score", np.float32), each("counts", np.int64)],
@@ -299,7 +349,7 @@ class LanguageModel:
             return pa.table({"doc_id": runs["doc_ids"].combine_chunks().flatten(), "held_out": pa.array(row["held_out"], pa.bool_()), "n_tokens": lengths.astype(np.int64),
                              "n_known": add((counts > 0).astype(np.int64)), "base_score": add(np.log10(counts + 1) - smallest), "score": add(rated.astype(np.float64))})
 
-        rated = self.owned.mapInArrow(rate, "owner long, known binary, score binary, counts binary")
+        rated = self.seated.mapInArrow(rate, "owner long, known binary, score binary, counts binary")
         answers = self.questions.drop("trained").join(rated, "owner").mapInArrow(answer, ANSWERS)
         return (self.runs.select("run", "doc_ids", "held_out", "lengths", "tokens").groupBy("run").cogroup(answers.groupBy("run"))
                 .applyInArrow(score, f"doc_id {self.id_type}, held_out boolean, n_tokens long, n_known long, base_score double, score double"))
