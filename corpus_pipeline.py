@@ -7,6 +7,7 @@ before the next one reads them, so a lost executor never costs more than one sta
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dimstore.llm import bpe, exact_dedup, mixing, ngram_join, quality_rules
 from dimstore.llm.queries import word_vocabulary
@@ -34,8 +35,9 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document, with its id, language and source."""
-    return bpe.encode_and_decode(docs, word_vocabulary(), keep=["doc_id", "lang", "source"], decode=False).drop("decoded_text")
+    """Token ids of every document and a digest of the text decoded from them, with its id, language and source."""
+    tokens = bpe.encode_and_decode(docs, word_vocabulary(), keep=["doc_id", "lang", "source"])
+    return tokens.withColumn("decoded_sha256", F.sha2(F.encode("decoded_text", "UTF-8"), 256)).drop("decoded_text")
 
 
 STAGES = [
