@@ -2,8 +2,8 @@
 
 Each token is a customer who orders its word in the restaurant of its context, the word before
 it.  Every context has a restaurant of its own.  Whoever opens a table there is a customer
-of the common parent restaurant, whose own tables draw from all words alike.  Gibbs sweeps reseat
-the customers, given everyone else's tables; probabilities are averaged over several seatings.
+of the common parent restaurant, whose own tables draw from all words alike.  Each sweep seats
+all customers anew, given the totals of the sweep before; probabilities are averaged over several seatings.
 
 Texts are read in runs of about ``RUN_TOKENS`` tokens.  A run keeps its tokens to itself and asks
 the owners of words only for its distinct pairs of word and context, each with its count.  Owners
