@@ -7,10 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimstore.llm import bpe, exact_dedup, mixing, ngram_join, pitman_yor, quality_rules, secrets, url_filter, weak_labels
+from dimstore.llm import (bpe, codebooks, exact_dedup, heap_clusters, mixing, ngram_join, packing, pitman_yor, quality_rules, secrets,
+                          url_filter, weak_labels)
+from dimstore.llm.vectors import digest
 from dimstore.session import scratch_path
 
 WORD_VOCABULARY = "word_bpe_49k.json"
+BYTE_VOCABULARY = "byte_bpe_50k.json"
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -38,9 +41,9 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
                           F.sha2(F.encode("decoded_text", "UTF-8"), 256).alias("decoded_sha256"))
 
 
-def word_vocabulary(tokenizer_dir: str | None = None) -> str:
-    """JSON text of the word tokenizer in ``tokenizer_dir`` (default: the folder in TOKENIZER_DIR)."""
-    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], WORD_VOCABULARY), encoding="utf-8") as file:
+def word_vocabulary(tokenizer_dir: str | None = None, name: str = WORD_VOCABULARY) -> str:
+    """JSON text of a tokenizer, by default the word tokenizer, in ``tokenizer_dir`` (default: the folder in TOKENIZER_DIR)."""
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
         return file.read()
 
 
@@ -89,3 +92,27 @@ def learned_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     good = weak_labels.fit_labels(docs)
     judged = weak_labels.quality_score(docs["text"], good, weak_labels.fit_weights(docs, good))
     return docs.select("doc_id", judged.alias("judged")).select("doc_id", "judged.*")
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code and error of every complete vector, the error summed by label, and a digest of the codebooks."""
+    coded, books = codebooks.compress(_table(spark, data_dir, "embeddings"), keep=["label"])
+    by_label = coded.groupBy(F.col("label").alias("__label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(by_label, coded["label"].eqNullSafe(by_label["__label"])).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest(books)).alias("codebooks_sha256"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster and squared distance of every complete vector, the distances summed by cluster and over all, and a digest of the centroid."""
+    placed, centroids = heap_clusters.cluster(_table(spark, data_dir, "embeddings"))
+    inertia = {r["cluster"]: r["inertia"] for r in placed.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    found = [(i, inertia[i], sum(inertia.values()), digest(centroid)) for i, centroid in enumerate(centroids) if i in inertia]
+    clusters = spark.createDataFrame(found, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return placed.join(F.broadcast(clusters), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of every document lies in sequences of 2048 tokens, with a checksum of its token ids."""
+    vocabulary = word_vocabulary(tokenizer_dir, BYTE_VOCABULARY)
+    pieces = packing.token_pieces(_table(spark, data_dir, "documents"), vocabulary, keep=["doc_id"])
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
