@@ -1,54 +1,28 @@
-"""Token ids of whole texts under a byte-level vocabulary, each different word encoded once.
-
-The vocabulary cuts a text into words before it merges anything, and never between a space and
-the word after it.  So a text is cut where white space begins, and the ids of its pieces follow
-one another just as those of the whole text do.
-"""
+"""Token ids of whole texts under a byte-level vocabulary."""
 
 from __future__ import annotations
 
-import os
-import re
-
-import numpy as np
-from tokenizers import Tokenizer
-
-# White space as Unicode defines it.  Python's \s also takes four control characters, which the vocabulary's own pattern does not.
-SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-# Pieces that one Python worker keeps, and the longest one it keeps; the store is emptied when it is full.
-KEPT_PIECES, KEPT_LENGTH = 500_000, 64
-
-
-class ByteTokenizer:
-    """Encodes with a tokenizer's JSON text."""
-
-    def __init__(self, tokenizer_json: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {}
-
-    def _ids(self, piece: str) -> bytes:
-        return np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def encode(self, text: str) -> bytes:
-        """Token ids as little-endian unsigned 32-bit integers."""
-        pieces = PIECE.findall(text)
-        known = self.known
-        try:
-            return b"".join(map(known.__getitem__, pieces))
-        except KeyError:
-            pass
-        if len(known) + len(pieces) > KEPT_PIECES:
-            known.clear()
-        found = []
-        for piece in pieces:
-            ids = known.get(piece)
-            if ids is None:
-                ids = self._ids(piece)
-                if len(piece) <= KEPT_LENGTH:
-                    known[piece] = ids
-            found.append(ids)
-        return b"".join(found)
+import json
+
+import tiktoken
+
+from dimstore.llm.bpe import byte_symbols
+
+# How byte-level vocabularies cut a text before they merge anything.
+PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+
+def byte_encoding(tokenizer_json: str) -> tiktoken.Encoding:
+    """An encoding with the vocabulary in a tokenizer's JSON text, several times as fast as that tokenizer.
+
+    The ids must follow the order of the merges, as merging goes by them here.
+    """
+    spec = json.loads(tokenizer_json)
+    vocabulary = spec["model"]["vocab"]
+    made = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in spec["model"]["merges"]]
+    if made != sorted(made) or spec["pre_tokenizer"]["type"] != "ByteLevel" or spec["pre_tokenizer"]["add_prefix_space"]:
+        raise ValueError("the vocabulary must be byte-level, add no space, and have its ids in the order of its merges")
+    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+    byte = {symbol: b for b, symbol in enumerate(byte_symbols())}
+    ranks = {bytes(map(byte.__getitem__, name)): i for name, i in vocabulary.items() if name not in special}
+    return tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)

@@ -15,19 +15,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimstore.llm import words
-from dimstore.llm.byte_tokens import ByteTokenizer
+from dimstore.llm.byte_tokens import byte_encoding
 from dimstore.session import saved_table
 
 LENGTH = 2048
 # Pieces of one group: few enough for a task's memory, many enough to fill all but one or two sequences.
 GROUP = 8192
 
-_ready: dict[int, ByteTokenizer] = {}
+_ready: dict[int, tiktoken.Encoding] = {}
 
 
 def token_pieces(df: DataFrame, tokenizer_json: str, length: int = LENGTH, end: int = 0, text: str = "text",
@@ -50,13 +51,13 @@ def token_pieces(df: DataFrame, tokenizer_json: str, length: int = LENGTH, end:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key = hash(shared.value)
         if key not in _ready:
-            _ready[key] = ByteTokenizer(shared.value)
+            _ready[key] = byte_encoding(shared.value)
         for batch in batches:
             column = batch.column(len(kept)).fill_null("")
             for first, stop, _, _ in words.slices(column):
                 row, piece, start, ids = [], [], [], []
                 for i, document in enumerate(column[first:stop].to_pylist(), first):
-                    tokens = _ready[key].encode(document) + last
+                    tokens = _ready[key].encode_to_numpy(document, allowed_special="all").astype("<u4").tobytes() + last
                     cuts = [0, *range(len(tokens) % (4 * length) or 4 * length, len(tokens), 4 * length)]
                     row += [i] * len(cuts)
                     piece += range(len(cuts))

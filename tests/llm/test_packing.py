@@ -10,21 +10,21 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from dimstore.llm import packing, queries
-from dimstore.llm.byte_tokens import ByteTokenizer
+from dimstore.llm.byte_tokens import byte_encoding
 
 VOCABULARY = queries.word_vocabulary(name=queries.BYTE_VOCABULARY)
 LIBRARY = Tokenizer.from_str(VOCABULARY)
-OWN = ByteTokenizer(VOCABULARY)
+OWN = byte_encoding(VOCABULARY)
 
 # Made up: white space of every kind, control characters, a special token and letters that change with their neighbours.
 ODD = [" ", "  ", "\n", "\t", "\x1c", "\x1f", "\x85", "\xa0", " ", "　", "​", "'s", "'", "a", "Word", "é", "é", "日本", "7", "½", "!!",
        "<|endoftext|>", "😀", "\x00"]
 
 
-@settings(max_examples=400, deadline=None)
+@settings(max_examples=1500, deadline=None)
 @given(st.one_of(st.lists(st.sampled_from(ODD), max_size=14).map("".join), st.text(max_size=30)))
 def test_ids_are_those_of_the_library(text):
-    assert np.frombuffer(OWN.encode(text), "<u4").tolist() == LIBRARY.encode(text, add_special_tokens=False).ids
+    assert OWN.encode(text, allowed_special="all") == LIBRARY.encode(text, add_special_tokens=False).ids
 
 
 def test_place_fills_sequences():
