@@ -1,127 +1,121 @@
 """Incoming CSV files: parsing records from their lines and rejecting malformed files whole.
 
-A file arrives as its physical lines.  Records may span lines (a quoted
-field may hold a line break), so a record boundary depends on the quote
-state of everything before it in the same file.  The lines of each file are
-therefore grouped by file name and parsed in order by a small state machine
-inside ``applyInPandas``; files are independent, so the work spreads over as
-many tasks as there are files (a busy night is split into several files).
-
-Rules: line 1 is a header and is skipped; a leading byte-order mark and a
-carriage return before a line feed are dropped; empty lines between records
-are skipped; fields are comma separated; a quote opens a quoted field only at
-a field's start, and inside it commas and line breaks are literal and a
-doubled quote is one quote.  An unquoted empty field is NULL and a quoted
-empty field is the empty string; values are not trimmed.  A record is
-malformed when it has other than 21 fields (``field_count``), has text
-between a closing quote and the next comma or record end (``bad_quote``), or
-leaves a quote open at the end of the file (``open_quote``).
+A file arrives as its physical lines, and a quoted field may hold a line break.  So whether a
+line starts a record depends on all quotes before it in the file.  To split a file among tasks,
+each line is first described by what it does to either state: where it leaves a reader who comes
+to it outside a quoted field, and one who comes to it inside.  These descriptions are combined
+within blocks of lines, then over the few blocks of a file, which tells every line's true state.
+Records on one line, nearly all, are then parsed where they are; only the lines of longer ones are
+brought together.
+
+Rules: every line ends in a line feed, and a carriage return before it is dropped; line 1 is a
+header and is skipped; empty lines between records are skipped; fields are comma separated; a
+quote opens a quoted field only at a field's start, and inside it commas and line breaks are
+literal and a doubled quote is one quote.  An unquoted empty field is NULL and a quoted empty
+field is the empty string; values are not trimmed.  A record is malformed when it has other than
+21 fields (``field_count``), has text between a closing quote and the next comma or record end
+(``bad_quote``), or leaves a quote open at the end of the file (``open_quote``).
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from dimstore.functions.shipping import ship_by_value
 from dimstore.schema import LANDED_TEXT_COLUMNS, LANDING_SCHEMA
+from dimstore.session import saved_table, scratch_path
 from dimstore.sources.tables import read_table
 
-ship_by_value(__name__)
-
 N_FIELDS = len(LANDED_TEXT_COLUMNS)
 
-PARSED_SCHEMA = T.StructType(
-    [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
-     T.StructField("problem", T.StringType()), T.StructField("fields", T.LongType())]
-    + list(LANDING_SCHEMA.fields)
-)
-
-
-def parse_records(lines: list[tuple[int, str]]):
-    """Yield (line_no, problem, fields, values) for each record of one file's (line_no, text) lines."""
-    lines = sorted(lines)
-    if not lines:
-        return
-    texts = [t for _, t in lines]
-    nos = [n for n, _ in lines]
-    if texts[0].startswith("﻿"):
-        texts[0] = texts[0][1:]
-    # A carriage return is dropped only where a line feed follows it, i.e. on every line but the last.
-    for i in range(len(texts) - 1):
-        if texts[i].endswith("\r"):
-            texts[i] = texts[i][:-1]
-    i = 1  # line 1 is the header
-    while i < len(texts):
-        if texts[i] == "":
-            i += 1
-            continue
-        start_no = nos[i]
-        fields: list[str | None] = []
-        buf: list[str] = []
-        quoted = False       # inside a quoted field
-        was_quoted = False   # current field was quoted
-        after_close = False  # just closed a quoted field
-        problem = None
-        line = texts[i]
-        pos = 0
-        while True:
-            if pos >= len(line):
-                if quoted:
-                    if i + 1 < len(texts):
-                        buf.append("\n")
-                        i += 1
-                        line, pos = texts[i], 0
-                        continue
-                    problem = problem or "open_quote"
-                    break
-                fields.append("".join(buf) if (buf or was_quoted) else None)
-                break
-            ch = line[pos]
-            if quoted:
-                if ch == '"':
-                    if pos + 1 < len(line) and line[pos + 1] == '"':
-                        buf.append('"')
-                        pos += 2
-                        continue
-                    quoted, after_close = False, True
-                else:
-                    buf.append(ch)
-                pos += 1
-                continue
-            if after_close and ch != ",":
-                # read on as plain text: later fields may still be quoted and hold line breaks
-                problem, after_close = "bad_quote", False
-            if ch == ",":
-                fields.append("".join(buf) if (buf or was_quoted) else None)
-                buf, was_quoted, after_close = [], False, False
-            elif ch == '"' and not buf and not was_quoted:
-                quoted = was_quoted = True
-            else:
-                buf.append(ch)
-            pos += 1
-        i += 1
-        if problem:
-            yield start_no, problem, None, None
-        elif len(fields) != N_FIELDS:
-            yield start_no, "field_count", len(fields), None
-        else:
-            yield start_no, None, None, fields
-
-
-def _parse_file(pdf: pd.DataFrame) -> pd.DataFrame:
-    name = pdf["file_name"].iloc[0]
-    rows = []
-    for line_no, problem, nfields, values in parse_records(list(zip(pdf["line_no"].tolist(), pdf["line"].tolist()))):
-        rows.append([name, line_no, problem, nfields] + (values if values is not None else [None] * N_FIELDS))
-    return pd.DataFrame(rows, columns=PARSED_SCHEMA.fieldNames())
-
-
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Every record of every file in ``lines`` (file_name, line_no, line), with its problem if malformed."""
-    return lines.select("file_name", "line_no", "line").groupBy("file_name").applyInPandas(_parse_file, PARSED_SCHEMA)
+# Lines that one task reads in order; a longer file is spread over several.
+BLOCK_LINES = 100_000
+
+# A quoted field up to its closing quote.  Possessive throughout, so that long texts take neither stack nor repeated attempts.
+_QUOTED = '"(?:[^"]++|"")*+'
+_PLAIN = '[^",][^,]*+|'
+_ENDS_QUOTED = rf'^(?:(?:{_QUOTED}"[^,]*+|{_PLAIN}),)*+{_QUOTED}\z'
+_WELL_QUOTED = rf'^(?:(?:{_QUOTED}"|{_PLAIN}),)*+(?:{_QUOTED}"?|{_PLAIN})\z'
+_FIELD = rf',({_QUOTED}"|[^,]*+)'
+
+
+def _state_before(df: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """Add whether each row starts inside a quoted field: ``if_out`` if the first row of its ``keys`` starts outside, ``if_in`` if inside.
+
+    ``after_out`` and ``after_in`` tell the state a row leads to from either one.  A row leads to one
+    state whatever came before, keeps the state, or turns it over; so the state before a row is the last
+    one set, turned over as often as rows have done so since.
+    """
+    upto = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    turns = (F.col("after_out") & ~F.col("after_in")).cast("long")
+    df = df.withColumn("_turns", F.sum(turns).over(upto))
+    state = F.struct(F.col("after_out").alias("inside"), "_turns")
+    df = df.withColumn("_set", F.last(F.when(F.col("after_out") == F.col("after_in"), state), ignorenulls=True).over(before))
+    odd = (F.col("_turns") - turns - F.coalesce("_set._turns", F.lit(0))) % 2 == 1
+    return df.withColumns({"if_out": F.coalesce("_set.inside", F.lit(False)) != odd,
+                           "if_in": F.coalesce("_set.inside", F.lit(True)) != odd}).drop("_turns", "_set")
+
+
+def _either(inside: Column, if_in: str, if_out: str) -> Column:
+    return F.when(inside, F.col(if_in)).otherwise(F.col(if_out))
+
+
+def quote_states(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """Every line with ``inside`` and ``ends_inside`` (a quoted field, at its start and end) and ``record``, the line its record starts on."""
+    text = F.regexp_replace("line", "\r\\z", "")
+    quotes, header = F.col("text").contains('"'), F.col("line_no") == 1
+    lines = (lines.select("file_name", "line_no", text.alias("text")).withColumns({
+        "block": F.floor(F.col("line_no") / block_lines),
+        "starts": F.when((F.col("text") != "") & ~header, F.col("line_no")),
+        "after_out": ~header & quotes & F.col("text").rlike(_ENDS_QUOTED),
+        "after_in": ~header & (~quotes | F.concat(F.lit('"'), "text").rlike(_ENDS_QUOTED)),
+    }).repartition("file_name", "block"))
+    lines = _state_before(lines, ["file_name", "block"], "line_no")
+    after = lambda inside: F.max_by(_either(F.col(inside), "after_in", "after_out"), "line_no")
+    blocks = lines.groupBy("file_name", "block").agg(
+        after("if_out").alias("after_out"), after("if_in").alias("after_in"),
+        F.max(F.when(~F.col("if_out"), F.col("starts"))).alias("last_out"), F.max(F.when(~F.col("if_in"), F.col("starts"))).alias("last_in"))
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = _state_before(blocks, ["file_name"], "block").select(
+        "file_name", "block", F.col("if_out").alias("block_inside"),
+        F.last(_either(F.col("if_out"), "last_in", "last_out"), ignorenulls=True).over(earlier).alias("open_record"))
+    lines = lines.join(blocks, ["file_name", "block"]).withColumn("inside", _either(F.col("block_inside"), "if_in", "if_out"))
+    upto = Window.partitionBy("file_name", "block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    started = F.last(F.when(~F.col("inside"), F.col("starts")), ignorenulls=True).over(upto)
+    return lines.select("file_name", "line_no", "text", "inside", _either(F.col("inside"), "after_in", "after_out").alias("ends_inside"),
+                        F.coalesce(started, "open_record").alias("record"), (F.col("starts").isNotNull() | F.col("inside")).alias("used")
+                        ).where("used").drop("used")
+
+
+def parse_lines(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """Every record of every file in ``lines`` (file_name, line_no from 1, line), with its problem if malformed.
+
+    Columns: file_name, line_no of the record's first line, problem, fields (their number, when that is the
+    problem) and the 21 values, NULL in a malformed record.  The text of a record with a quote problem is
+    never brought together, so a quote left open early in a long file costs nothing.
+    """
+    lines = saved_table(quote_states(lines, block_lines), "csv-lines")
+    seen = F.when(F.col("inside"), F.concat(F.lit('"'), "text")).otherwise(F.col("text"))
+    bad = F.col("text").contains('"') & ~seen.rlike(_WELL_QUOTED)
+    on_one_line = ~F.col("inside") & ~F.col("ends_inside")
+    longer = lines.where(~on_one_line)
+    spans = longer.groupBy("file_name", "record").agg(
+        F.when(F.max(bad), "bad_quote").when(F.max_by("ends_inside", "line_no"), "open_quote").alias("problem"))
+    joined = (longer.join(spans.where("problem IS NULL"), ["file_name", "record"], "left_semi").groupBy("file_name", "record")
+              .agg(F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("parts"))
+              .select("file_name", F.col("record").alias("line_no"), F.lit(None).cast("string").alias("problem"),
+                      F.array_join("parts.text", "\n").alias("text")))
+    records = (lines.where(on_one_line).select("file_name", "line_no", F.when(bad, "bad_quote").alias("problem"), "text").unionByName(joined)
+               .withColumn("values", F.when(F.col("problem").isNull(), F.regexp_extract_all(F.concat(F.lit(","), "text"), F.lit(_FIELD), 1)))
+               .unionByName(spans.where("problem IS NOT NULL").withColumnRenamed("record", "line_no"), allowMissingColumns=True))
+    count = F.size("values")
+    wrong = F.col("problem").isNull() & (count != N_FIELDS)
+    value = lambda i: F.when(F.col("problem").isNull() & ~wrong, F.get("values", F.lit(i)))
+    plain = lambda v: F.when(v.startswith('"'), F.replace(F.substring(v, F.lit(2), F.length(v) - 2), F.lit('""'), F.lit('"'))).when(v != "", v)
+    return records.select("file_name", "line_no", F.when(wrong, "field_count").otherwise(F.col("problem")).alias("problem"),
+                          F.when(wrong, count).cast("long").alias("fields"),
+                          *(plain(value(i)).alias(c) for i, c in enumerate(LANDED_TEXT_COLUMNS)))
 
 
 def accepted_records(parsed: DataFrame) -> DataFrame:
@@ -138,9 +132,17 @@ def rejected_files(parsed: DataFrame) -> DataFrame:
              "bad_records")
 
 
-def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landing records of the incoming files whose every record is well formed."""
-    return accepted_records(parse_lines(read_table(spark, data_dir, "extract_lines")))
+def csv_ingest(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Land the incoming files whose every record is well formed, and return their records.
+
+    Two tables are written below ``path`` (by default a new folder in the shared one): ``records``,
+    and ``rejected_files`` with each rejected file's first bad line.
+    """
+    path = path or scratch_path(spark, "incoming")
+    parsed = saved_table(parse_lines(read_table(spark, data_dir, "extract_lines")), "csv-records")
+    rejected_files(parsed).write.parquet(f"{path}/rejected_files")
+    accepted_records(parsed).write.parquet(f"{path}/records")
+    return spark.read.parquet(f"{path}/records")
 
 
 def csv_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from csv_reference import parse_records
 from dimstore.plans.replay import replay
 from dimstore.schema import LANDED_TEXT_COLUMNS
-from dimstore.sources.csv_text import parse_records
 
 HEADER = ",".join(LANDED_TEXT_COLUMNS)
 DAY1 = [
