@@ -36,13 +36,16 @@ from dimstore.session import broadcast_if_small, reliable_checkpoint, saved_tabl
 NIGHT = "extract_date"
 
 FACT_LOG_COLUMNS = FACT_COLUMNS + ["source_file", "line_no"]
-RESOLVED_COLUMNS = FACT_LOG_COLUMNS + [NIGHT, TEXT_HASH, "valid", "reason"]
+# What a line's keys are looked up by.
+LOOKUP_COLUMNS = ["customer_id", "product_id", "postal_code", "city", "ship_mode", "order_date", "ship_date"]
+RESOLVED_COLUMNS = FACT_LOG_COLUMNS + [NIGHT, TEXT_HASH, "valid", "reason"] + LOOKUP_COLUMNS
 
 
 @dataclass
 class Replay:
     """Everything a replay derives; the large tables are stored as Parquet and read lazily."""
 
+    counts: DataFrame | None = None  # rows of every member variant in every night
     dims: dict[str, DataFrame] = field(default_factory=dict)
     members: dict[str, DataFrame] = field(default_factory=dict)
     keys_by_night: dict[str, DataFrame] = field(default_factory=dict)
@@ -60,14 +63,14 @@ class Replay:
         return self.dims[name]
 
 
-def load_dimension(counts: DataFrame, spec: DimensionSpec,
-                   parent_keys: DataFrame | None) -> tuple[DataFrame, DataFrame, DataFrame]:
+def load_dimension(counts: DataFrame, spec: DimensionSpec, parent_keys: DataFrame | None,
+                   existing: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """History of one dimension over all nights of its variant ``counts``.
 
     Returns (versions with keys, member timeline, keys by night).  The member
     timeline is stored in the shared folder; the other two are projections of
     it, so each dimension costs one write and children never re-plan their
-    parents.
+    parents.  New keys differ from those of ``existing`` versions.
     """
     members = choose_variants(counts, spec)
     if spec.parent:
@@ -79,7 +82,7 @@ def load_dimension(counts: DataFrame, spec: DimensionSpec,
     else:
         members = members.withColumn("skipped", F.lit(False))
     carry = spec.attribute_names
-    timeline = saved_table(member_timeline(members, spec.business_key, spec.key, spec.tracked, carry), spec.table)
+    timeline = saved_table(member_timeline(members, spec.business_key, spec.key, spec.tracked, carry, existing), spec.table)
     versions = versions_from_timeline(timeline, spec.business_key, spec.key, spec.columns)
     kbn = keys_by_night(timeline, spec.business_key, spec.key, carry)
     return versions, timeline, kbn
@@ -114,7 +117,8 @@ def replay(landing: DataFrame, calendar_start: str = CALENDAR_START,
     out = Replay(calendar=date_dimension(spark, calendar_start, calendar_end),
                  nights=landing.select(NIGHT).distinct())
     specs = needed_dimensions(None if with_fact else dimensions)
-    add_dimensions(out, reliable_checkpoint(all_variant_counts(trimmed, specs)), specs)
+    out.counts = reliable_checkpoint(all_variant_counts(trimmed, specs))
+    add_dimensions(out, out.counts, specs)
     if with_fact:
         k = out.keys_by_night
         resolved = resolve_by_night(stage_sales(with_text_hash(landing)), k["customer"], k["product"], k["city"],
