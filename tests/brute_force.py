@@ -86,18 +86,17 @@ def typed(r):
 class Warehouse:
     def __init__(self):
         self.dims = {d[0]: [] for d in DIMS}
+        self.open = {}  # the current row of each (table, business key)
         self.next_key = {d[0]: 1 for d in DIMS}
         self.fact = {}
         self.log = []  # (night, table, inserted, expired, updated)
         self.rejected = []
+        self.rejected_lines = []  # (landed line, reason)
         self.fact_history = []  # (night, row_id, fact row)
         self.skipped = Counter()  # (night, table) -> members skipped for a missing parent
 
     def current(self, table, bk_col, bk):
-        for row in self.dims[table]:
-            if row["is_current"] and row[bk_col] == bk:
-                return row
-        return None
+        return self.open.get((table, bk))
 
     def load_night(self, night, rows):
         for table, bk_col, src, attrs, parent, psrc in DIMS:
@@ -141,6 +140,7 @@ class Warehouse:
                     row[f"{parent}_key"] = pkey
                 row.update(eff_start_date=night, eff_end_date=OPEN_END, is_current=True)
                 self.dims[table].append(row)
+                self.open[table, bk] = row
                 inserted += 1
             self.log.append((night, table, inserted, expired, 0))
         survivors = {}
@@ -173,6 +173,7 @@ class Warehouse:
                 elif not (CAL_START <= t["order_date"] <= CAL_END and CAL_START <= t["ship_date"] <= CAL_END):
                     reason = "date_out_of_range"
             if reason is not None:
+                self.rejected_lines.append((r, reason))
                 self.rejected.append((night, r["source_file"], r["line_no"], t["row_id"], reason))
                 continue
             key = lambda d: int(d.strftime("%Y%m%d"))

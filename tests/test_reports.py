@@ -241,7 +241,7 @@ def test_customer_cohorts(case):
 def test_quarantine_keeps_the_landed_text(case, tmp_path):
     spark, data_dir, wh = case
     landed = Counter(tuple(r) for r in read_sales_rows(spark, data_dir).collect())
-    kept = quality.quarantine(spark, data_dir, str(tmp_path / "quarantine"))
+    kept = quality.fact_rejection_quarantine(spark, data_dir, str(tmp_path / "quarantine"))
     got = Counter(tuple(r) for r in kept.select(*read_sales_rows(spark, data_dir).columns).collect())
     assert sum(got.values()) == len(wh.rejected) and all(landed[line] == n for line, n in got.items())
     expected = Counter((n, f, line, rid, reason) for n, f, line, rid, reason in wh.rejected)
