@@ -18,7 +18,7 @@ from dimstore.functions.cleaning import date_from_key
 from dimstore.operators.keys import dense_number
 from dimstore.plans.replay import Replay
 from dimstore.plans.warehouse_jobs import build
-from dimstore.session import broadcast_if_small, scratch_path
+from dimstore.session import broadcast_if_small, saved_table, scratch_path
 
 
 def _ratio(num: str, den: str) -> F.Column:
@@ -122,18 +122,27 @@ def discount_profit_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.withColumn("margin", _ratio("profit", "sales"))
 
 
-def facts_by_customer(rp: Replay) -> DataFrame:
-    """Facts with the customer_id of the customer version they point to."""
-    return rp.fact.join(rp.dims["customer"].select("customer_key", "customer_id"), "customer_key", "left")
+def customer_revenue(rp: Replay) -> DataFrame:
+    """Revenue per customer_id; facts are summed by customer version before they meet the customers."""
+    return (rp.fact.groupBy("customer_key").agg(F.sum("revenue").alias("revenue"))
+            .join(rp.dims["customer"].select("customer_key", "customer_id"), "customer_key", "left")
+            .groupBy("customer_id").agg(F.sum("revenue").alias("revenue")))
 
 
 def customer_totals(rp: Replay) -> DataFrame:
-    """Per customer_id: first and last order date, distinct orders, lines and revenue."""
-    f = facts_by_customer(rp).withColumn("_od", date_from_key("order_date_key"))
-    return f.groupBy("customer_id").agg(
-        F.min("_od").alias("first_order"), F.max("_od").alias("last_order"),
-        F.countDistinct("order_id").alias("orders"), F.count(F.lit(1)).alias("lines"),
-        F.sum("revenue").alias("revenue"))
+    """Per customer_id: first and last order date, distinct orders, lines and revenue.
+
+    Lines are summed by order first, so that a customer with a large share of them is spread over many tasks.
+    """
+    sums = lambda lines: [F.min("first_order").alias("first_order"), F.max("last_order").alias("last_order"), lines.alias("lines"),
+                          F.sum("revenue").alias("revenue")]
+    ordered = date_from_key("order_date_key")
+    orders = (rp.fact.withColumns({"first_order": ordered, "last_order": ordered})
+              .groupBy("customer_key", "order_id").agg(*sums(F.count(F.lit(1))))
+              .join(rp.dims["customer"].select("customer_key", "customer_id"), "customer_key", "left")
+              .groupBy("customer_id", "order_id").agg(*sums(F.sum("lines"))))
+    return orders.groupBy("customer_id").agg(F.count("order_id").alias("orders"), *sums(F.sum("lines"))).select(
+        "customer_id", "first_order", "last_order", "orders", "lines", "revenue")
 
 
 def customer_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,25 +157,24 @@ def sales_by_segment_at_load(spark: SparkSession, data_dir: str) -> DataFrame:
     cust = rp.dims["customer"]
     at_load = cust.select("customer_key", "customer_id", F.col("segment_key").alias("_sk_load"))
     now = cust.where("is_current").select("customer_id", F.col("segment_key").alias("_sk_now"))
-    f = (rp.fact.join(at_load, "customer_key", "left").join(now, "customer_id", "left")
+    year = F.floor(F.col("order_date_key") / 10000).cast("bigint").alias("year")
+    sums = [F.sum("facts").alias("facts"), F.sum("revenue").alias("revenue"), F.sum("profit").alias("profit")]
+    yearly = rp.fact.withColumn("facts", F.lit(1)).groupBy(year, "customer_key").agg(*sums)
+    f = (yearly.join(at_load, "customer_key", "left").join(now, "customer_id", "left")
          .join(seg.select(F.col("segment_key").alias("_sk_load"), F.col("segment_name").alias("segment_at_load")), "_sk_load", "left")
          .join(seg.select(F.col("segment_key").alias("_sk_now"), F.col("segment_name").alias("segment_now")), "_sk_now", "left"))
-    return f.groupBy(F.floor(F.col("order_date_key") / 10000).cast("bigint").alias("year"),
-                     "segment_at_load", "segment_now").agg(
-        F.count(F.lit(1)).alias("facts"), F.sum("revenue").alias("revenue"), F.sum("profit").alias("profit"))
+    return f.groupBy("year", "segment_at_load", "segment_now").agg(*sums)
 
 
 def _revenue_ranked(rp: Replay) -> DataFrame:
     """Per customer_id revenue with its rank 1..n (revenue descending, then customer_id)."""
-    rev = facts_by_customer(rp).groupBy("customer_id").agg(F.sum("revenue").alias("revenue"))
-    return dense_number(rev, [F.col("revenue").desc(), F.col("customer_id").asc()], "rank")
+    return dense_number(customer_revenue(rp), [F.col("revenue").desc(), F.col("customer_id").asc()], "rank")
 
 
 def top_customers_by_revenue(spark: SparkSession, data_dir: str, top: int = 100) -> DataFrame:
     """The ``top`` customers by lifetime revenue with their current name and segment."""
     rp = build(spark, data_dir)
-    rev = facts_by_customer(rp).groupBy("customer_id").agg(F.sum("revenue").alias("revenue"))
-    best = rev.orderBy(F.col("revenue").desc(), F.col("customer_id").asc()).limit(top)
+    best = customer_revenue(rp).orderBy(F.col("revenue").desc(), F.col("customer_id").asc()).limit(top)
     ranked = best.withColumn("rank", F.row_number().over(
         Window.orderBy(F.col("revenue").desc(), F.col("customer_id").asc())).cast("bigint"))
     seg = rp.dims["segment"].select("segment_key", "segment_name")
@@ -183,8 +191,9 @@ def top_products_by_category(spark: SparkSession, data_dir: str, top: int = 10)
     """
     rp = build(spark, data_dir)
     prod = rp.dims["product"]
-    per = (rp.fact.join(prod.select("product_key", "product_id"), "product_key", "left")
-           .groupBy("product_id").agg(F.sum("quantity").alias("units"), F.sum("sales").alias("sales")))
+    sums = [F.sum("quantity").alias("quantity"), F.sum("sales").alias("sales")]
+    per = (rp.fact.groupBy("product_key").agg(*sums).join(prod.select("product_key", "product_id"), "product_key", "left")
+           .groupBy("product_id").agg(*sums).withColumnRenamed("quantity", "units"))
     sub = rp.dims["subcategory"].select("subcategory_key", "category_key")
     cat = rp.dims["category"].select("category_key", "category_name")
     placement = (prod.where("is_current").select("product_id", "subcategory_key")
@@ -212,7 +221,7 @@ def _quintile(rank: str, n: int) -> F.Column:
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency, frequency and monetary quintile scores per customer as of the last order date."""
     rp = build(spark, data_dir)
-    t = customer_totals(rp)
+    t = saved_table(customer_totals(rp), "customer-totals")
     last = t.agg(F.max("last_order")).collect()[0][0]
     base = t.select("customer_id",
                     F.datediff(F.lit(last), F.col("last_order")).cast("bigint").alias("recency_days"),
@@ -291,3 +300,26 @@ def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     size = F.max(F.when(F.col("months_after") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
     return cohorts.withColumn("cohort_size", size).select(
         "cohort_month", "months_after", "cohort_size", "active_customers", _ratio("active_customers", "cohort_size").alias("retention"), "revenue")
+
+
+def sales_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's revenue by month beside the same month a year before, and the year to date.
+
+    Every category has every month from the first to the last with a sale, so a month a year before is twelve rows back.
+    """
+    rp = build(spark, data_dir)
+    placed = (rp.dims["product"].select("product_key", "subcategory_key")
+              .join(rp.dims["subcategory"].select("subcategory_key", "category_key"), "subcategory_key", "left")
+              .join(rp.dims["category"].select("category_key", "category_name"), "category_key", "left"))
+    month = F.trunc(date_from_key("order_date_key"), "month").alias("month")
+    sold = saved_table(rp.fact.groupBy("product_key", month).agg(F.sum("revenue").alias("revenue"))
+                       .join(placed, "product_key", "left").groupBy("category_name", "month").agg(F.sum("revenue").alias("revenue")), "category-months")
+    span = sold.agg(F.min("month").alias("first"), F.max("month").alias("last"))
+    months = F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("month")
+    grid = sold.select("category_name").distinct().join(F.broadcast(span)).select("category_name", months).alias("g")
+    same = F.col("g.category_name").eqNullSafe(F.col("s.category_name")) & (F.col("g.month") == F.col("s.month"))
+    full = grid.join(sold.alias("s"), same, "left").select("g.*", F.coalesce("s.revenue", F.lit(0.0)).alias("revenue"))
+    by_month = Window.partitionBy("category_name").orderBy("month")
+    this_year = Window.partitionBy("category_name", F.year("month")).orderBy("month")
+    return full.withColumns({"year_to_date": F.sum("revenue").over(this_year), "revenue_year_before": F.lag("revenue", 12).over(by_month)}).select(
+        "category_name", "month", "revenue", "year_to_date", "revenue_year_before", _ratio("revenue", "revenue_year_before").alias("ratio"))

@@ -6,11 +6,13 @@ import os
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 import brute_force
 from helpers import rows_of
 from dimstore.plans import warehouse_jobs
-from dimstore.reports import history, quality, sales
+from dimstore.reports import baskets, history, quality, sales
+from dimstore.reports import closings as closings_report
 from dimstore.sources.tables import read_sales_rows
 
 OPEN_END = dt.date(9999, 12, 31)
@@ -246,3 +248,144 @@ def test_quarantine_keeps_the_landed_text(case, tmp_path):
     assert sum(got.values()) == len(wh.rejected) and all(landed[line] == n for line, n in got.items())
     expected = Counter((n, f, line, rid, reason) for n, f, line, rid, reason in wh.rejected)
     assert Counter(tuple(r) for r in quality.rejected_sales(spark, data_dir).collect()) == expected
+
+
+def _months(f):
+    return dt.date(f["order_date_key"] // 10000, f["order_date_key"] // 100 % 100, 1)
+
+
+def test_revenue_restatement(case):
+    spark, data_dir, wh = case
+    nights = sorted({night for night, *_ in wh.log})
+    closings = sorted({max(n for n in nights if (n.year, n.month) == (m.year, m.month)) for m in nights})
+    expected, before = {}, {}
+    for closing in closings:
+        state = {row_id: f for night, row_id, f in wh.fact_history if night <= closing}
+        for month in {_months(f) for f in state.values()}:
+            own = {i: f for i, f in state.items() if _months(f) == month}
+            changed = [i for i, f in own.items() if i in before and (f["revenue"], month) != (before[i]["revenue"], _months(before[i]))]
+            expected[closing, month] = (len(own), round(sum(f["revenue"] for f in own.values()), 4), len(own.keys() - before.keys()), len(changed))
+        before = state
+    got = {(r.closing_date, r.order_month): (r.line_count, round(r.revenue, 4), r.added_lines, r.changed_lines)
+           for r in closings_report.revenue_restatement(spark, data_dir).collect()}
+    assert got == expected
+
+
+def test_every_landed_line_has_one_fate(case):
+    spark, data_dir, wh = case
+    expected, left = defaultdict(lambda: [0, 0.0]), defaultdict(lambda: [0, 0.0])
+
+    def add(to, key, sales, n=1):
+        to[key][0] += n
+        to[key][1] += n * (sales or 0)
+
+    for r in rows_of(read_sales_rows(spark, data_dir)):
+        add(left, r["extract_date"], brute_force.parse_num(r["sales"]))
+    last = {row_id: night for night, row_id, _ in wh.fact_history}
+    for line, _ in wh.rejected_lines:
+        add(expected, (line["extract_date"], "rejected"), brute_force.parse_num(line["sales"]))
+    for night, row_id, f in wh.fact_history:
+        add(expected, (night, "current" if last[row_id] == night else "replaced"), f["sales"])
+    for (night, _), (n, amount) in list(expected.items()):
+        left[night][0] -= n
+        left[night][1] -= amount
+    expected |= {(night, "outranked"): v for night, v in left.items() if v[0]}
+    got = {(r.extract_date, r.fate): (r.row_count, r.sales) for r in closings_report.landed_line_audit(spark, data_dir).collect()}
+    assert got.keys() == expected.keys()
+    assert all(got[k][0] == n and math.isclose(got[k][1], amount, abs_tol=1e-4) for k, (n, amount) in expected.items())
+
+
+def test_products_bought_together(case):
+    spark, data_dir, wh = case
+    ids = {r["product_key"]: r["product_id"] for r in wh.dims["product"]}
+    orders = defaultdict(set)
+    for f in wh.fact.values():
+        if f["order_id"] is not None:
+            orders[f["order_id"]].add(ids[f["product_key"]])
+    single = Counter(p for own in orders.values() for p in own)
+    pairs = Counter((a, b) for own in orders.values() for a in own for b in own if a.encode() < b.encode())
+    got = {(r.product_a, r.product_b): r for r in baskets.products_bought_together(spark, data_dir).collect()}
+    assert {k: (r.orders_together, r.orders_a, r.orders_b) for k, r in got.items()} == {(a, b): (n, single[a], single[b]) for (a, b), n in pairs.items()}
+    assert all(math.isclose(r.lift, pairs[k] * len(orders) / (single[k[0]] * single[k[1]])) for k, r in got.items())
+
+
+def test_pairs_of_a_very_large_order(spark):
+    # made up: one order with 700 products beside small ones that share some of them
+    orders = {"huge": range(700), "a": [1, 2, 3], "b": [2, 3], "c": [5]}
+    items = spark.createDataFrame([(o, f"p{i:03d}") for o, own in orders.items() for i in own], "o string, p string")
+    got = {(r.a, r.b): r.together for r in baskets.pairs_within(items, "o", "p", block=64).collect()}
+    expected = Counter((f"p{a:03d}", f"p{b:03d}") for own in orders.values() for a in own for b in own if a < b)
+    assert got == expected
+
+
+def test_sales_year_over_year(case):
+    spark, data_dir, wh = case
+    name = {r["category_key"]: r["category_name"] for r in wh.dims["category"]}
+    name = {r["subcategory_key"]: name[r["category_key"]] for r in wh.dims["subcategory"]}
+    name = {r["product_key"]: name[r["subcategory_key"]] for r in wh.dims["product"]}
+    sold = defaultdict(float)
+    for f in wh.fact.values():
+        sold[name[f["product_key"]], _months(f)] += f["revenue"]
+    first, last = min(m for _, m in sold), max(m for _, m in sold)
+    months = [dt.date(y, m, 1) for y in range(first.year, last.year + 1) for m in range(1, 13) if first <= dt.date(y, m, 1) <= last]
+    got = {(r.category_name, r.month): r for r in sales.sales_year_over_year(spark, data_dir).collect()}
+    assert got.keys() == {(c, m) for c, _ in sold for m in months}
+    for (category, month), r in got.items():
+        to_date = sum(sold.get((category, m), 0) for m in months if m.year == month.year and m <= month)
+        before = month.replace(year=month.year - 1)
+        earlier = sold.get((category, before), 0) if before >= first else None
+        assert math.isclose(r.revenue, sold.get((category, month), 0), abs_tol=1e-6) and math.isclose(r.year_to_date, to_date, abs_tol=1e-6)
+        assert (r.revenue_year_before is None) == (earlier is None) and math.isclose(r.revenue_year_before or 0, earlier or 0, abs_tol=1e-6)
+        assert (r.ratio is None) == (not earlier)
+
+
+def test_customer_reports_sum_by_version_first(case):
+    spark, data_dir, wh = case
+    ids = {r["customer_key"]: r["customer_id"] for r in wh.dims["customer"]}
+    own = defaultdict(list)
+    for f in wh.fact.values():
+        own[ids[f["customer_key"]]].append(f)
+    got = {r.customer_id: r for r in sales.customer_tenure(spark, data_dir).collect()}
+    assert got.keys() == own.keys()
+    day = lambda key: dt.date(key // 10000, key // 100 % 100, key % 100)
+    for customer, facts in own.items():
+        r, keys = got[customer], [f["order_date_key"] for f in facts]
+        assert (r.first_order, r.last_order, r.orders, r.lines) == (
+            day(min(keys)), day(max(keys)), len({f["order_id"] for f in facts} - {None}), len(facts))
+        assert math.isclose(r.revenue, sum(f["revenue"] for f in facts), abs_tol=1e-6)
+    names, now = _seg_name(wh), {r["customer_id"]: r["segment_key"] for r in wh.dims["customer"] if r["is_current"]}
+    at_load = {r["customer_key"]: r["segment_key"] for r in wh.dims["customer"]}
+    expected = Counter((f["order_date_key"] // 10000, names[at_load[f["customer_key"]]], names[now[ids[f["customer_key"]]]]) for f in wh.fact.values())
+    assert {(r.year, r.segment_at_load, r.segment_now): r.facts for r in sales.sales_by_segment_at_load(spark, data_dir).collect()} == expected
+
+
+def test_night_resolved_to_keys_and_cascades(case):
+    spark, data_dir, wh = case
+    night = dt.date(2025, 3, 2)
+    got = {r.row_id for r in warehouse_jobs.fact_resolve_keys(spark, data_dir, str(night)).collect()}
+    assert got == {row_id for n, row_id, _ in wh.fact_history if n == night}
+    expected = set()
+    for table, key, _, attributes, parent, _ in brute_force.DIMS:
+        names = {r[f"{parent}_key"]: r[next(d[1] for d in brute_force.DIMS if d[0] == parent)] for r in wh.dims[parent]} if parent else {}
+        for new in (r for r in wh.dims[table] if parent and r["eff_start_date"] == night):
+            for old in (r for r in wh.dims[table] if r[key] == new[key] and r["eff_end_date"] == night):
+                if all(old[a] == new[a] for a, _ in attributes) and names[old[f"{parent}_key"]] == names[new[f"{parent}_key"]]:
+                    expected.add((table, new[key], names[new[f"{parent}_key"]]))
+    assert set(map(tuple, warehouse_jobs.scd2_cascade(spark, data_dir, str(night)).collect())) == expected
+
+
+def test_key_checks_find_broken_tables(spark, small_dir):
+    rp = warehouse_jobs.build(spark, small_dir)
+    dims, fact = dict(rp.dims), rp.fact
+    # deliberately broken: a segment lost, a state and a sale doubled, two current versions of a customer
+    lost = dims["customer"].agg(F.min("segment_key")).first()[0]
+    dims["segment"] = dims["segment"].where(F.col("segment_key") != lost)
+    dims["state"] = dims["state"].unionByName(dims["state"].orderBy("state_key").limit(1))
+    twice = dims["customer"].where("is_current").orderBy("customer_key").limit(1).withColumn("customer_key", F.lit(-1).cast("long"))
+    dims["customer"] = dims["customer"].unionByName(twice)
+    fact = fact.unionByName(fact.orderBy("row_id").limit(1).withColumn("ship_mode_key", F.lit(-1).cast("long")))
+    found = {(r.table_name, r.check_name): r.violations for r in history.key_checks(dims, rp.calendar, fact).collect() if r.violations}
+    orphans = dims["customer"].where(F.col("segment_key") == lost).count()
+    assert found.pop(("state", "one_current"), 1) == 1
+    assert found == {("customer", "foreign_key"): orphans, ("state", "primary_key"): 2, ("fact_sales", "primary_key"): 2,
+                     ("fact_sales", "foreign_key"): 1, ("customer", "one_current"): 1}
