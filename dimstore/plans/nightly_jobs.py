@@ -12,7 +12,7 @@ from dimstore.plans.specs import DIMENSIONS
 from dimstore.plans.warehouse_jobs import build
 from dimstore.session import scratch_path
 from dimstore.sources.csv_text import accepted_records, parse_lines
-from dimstore.sources.landing import night_rows
+from dimstore.sources.landing import night_extract, night_rows, refresh_landing
 from dimstore.sources.tables import read_sales_rows, read_table
 
 NIGHT = "extract_date"
@@ -39,13 +39,15 @@ def warehouse_load(spark: SparkSession, data_dir: str, night: str = "2025-03-31"
                    store_root: str | None = None) -> DataFrame:
     """Load ``night`` onto the warehouse built from all earlier nights; row and current counts per table after it.
 
-    The earlier state is replayed and committed to a store first; the night is
-    then loaded parent first and committed as one new state.
+    The earlier state is replayed and committed to a store first.  The landing table below the
+    store's folder is then replaced with the night's lines, and the night is loaded parent first
+    and committed as one new state.
     """
     store = WarehouseStore(spark, store_root or scratch_path(spark, "warehouse"))
     sales_rows = read_sales_rows(spark, data_dir)
     before = replay(sales_rows.where(F.col(NIGHT) < F.lit(night).cast("date")))
     commit_tables(store, replay_tables(before), night)
+    refresh_landing(night_extract(sales_rows, night), f"{store.root}/landing")
     result = load_and_commit(store, night_rows(sales_rows, night), night)
     return _table_counts(result.tables)
 
@@ -61,17 +63,14 @@ def reload_unchanged_night(spark: SparkSession, data_dir: str, night: str = "202
     for name in TABLES:
         b, a = before[name], after[name]
         changed = b.exceptAll(a).unionByName(a.exceptAll(b))
-        parts.append(
-            b.agg(F.count(F.lit(1)).alias("rows_before"))
-            .unionByName(a.agg(F.count(F.lit(1)).alias("rows_before")))
-            .agg(F.first("rows_before").alias("rows_before"), F.last("rows_before").alias("rows_after"))
-            .select(F.lit(name).alias("table_name"), "rows_before", "rows_after")
-            .join(changed.agg(F.count(F.lit(1)).alias("changed_rows")).withColumn("table_name", F.lit(name)),
-                  "table_name"))
+        sides = [df.select(F.lit(side).alias("side")) for side, df in (("rows_before", b), ("rows_after", a), ("changed_rows", changed))]
+        count = lambda side: F.count(F.when(F.col("side") == side, 1)).alias(side)
+        parts.append(sides[0].union(sides[1]).union(sides[2]).agg(*map(count, ("rows_before", "rows_after", "changed_rows")))
+                     .select(F.lit(name).alias("table_name"), "*"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.select("table_name", *[F.col(c).cast("bigint") for c in ("rows_before", "rows_after", "changed_rows")])
+    return out
 
 
 def incoming_landing(lines: DataFrame) -> DataFrame:
