@@ -3,7 +3,8 @@
 Each token is a customer who orders its word in the restaurant of its context, the word before
 it.  Every context has a restaurant of its own.  Whoever opens a table there is a customer
 of the common parent restaurant, whose own tables draw from all words alike.  Each sweep seats
-all customers anew, given the totals of the sweep before; probabilities are averaged over several seatings.
+all customers anew, given the totals of the sweep before; probabilities are averaged over the seatings of all sweeps,
+each taken with its own totals, so that those of a context add up to 1.
 
 Texts are read in runs of about ``RUN_TOKENS`` tokens.  A run keeps its tokens to itself and asks
 the owners of words only for its distinct pairs of word and context, each with its count.  Owners
@@ -27,8 +28,7 @@ from dimstore.session import scratch_path
 
 DISCOUNT, STRENGTH = 0.8, 20.0          # of context restaurants
 PARENT_DISCOUNT, PARENT_STRENGTH = 0.7, 20.0
-SWEEPS = 2        # over all restaurants before scoring
-SEATINGS = 3      # averaged in each score
+SWEEPS = 2        # over all restaurants; their seatings are averaged in each score
 
 RUN_TOKENS = 1_000_000       # tokens of whole texts that are looked up together
 PAIRS_PER_OWNER = 1_000_000  # pairs that one owner of words is asked for, over all runs
@@ -236,31 +236,36 @@ class Seating:
         self.contexts, self.context = np.unique(context, return_inverse=True)
         self.customers = _unpack(row["trained"], np.int64)
         self.n_words = int(self.word[-1]) + 1
+        self.read_totals(row)
+        self.draw = np.random.default_rng(row["owner"])
+        self.tables = (self.customers > 0).astype(np.int64)
+        self.up()
+
+    def read_totals(self, row: dict) -> None:
         whole = _unpack(row["whole"], np.int64).tolist() if "whole" in row else [0] * 4
         self.totals = dict(zip(("parent_customers", "parent_tables", "vocabulary", "tokens"), whole))
         if "whole" in row:  # else nobody asks for these yet
             self.totals |= {"customers": _unpack(row["total_customers"], np.int64), "tables": _unpack(row["total_tables"], np.int64)}
-        self.draw = np.random.default_rng(row["owner"])
-        self.tables = (self.customers > 0).astype(np.int64)
-        self.up()
+        self.new = (PARENT_STRENGTH + PARENT_DISCOUNT * self.totals["parent_tables"]) / (self.totals["vocabulary"] + 1)
 
     def up(self) -> None:
         """Seat those who opened a table in the parent restaurant."""
-        t = self.totals
         self.sent = np.bincount(self.word, self.tables, self.n_words).astype(np.int64)
-        new = (PARENT_STRENGTH + PARENT_DISCOUNT * t["parent_tables"]) / (t["vocabulary"] + 1)
-        self.parent_tables = _seat(self.sent, np.full(self.n_words, new), PARENT_DISCOUNT, self.draw)
-        self.parent = (self.sent - PARENT_DISCOUNT * self.parent_tables + new) / (PARENT_STRENGTH + t["parent_customers"])
+        self.parent_tables = _seat(self.sent, np.full(self.n_words, self.new), PARENT_DISCOUNT, self.draw)
+
+    def parent(self) -> np.ndarray:
+        """Of each word, its probability in the parent restaurant."""
+        return (self.sent - PARENT_DISCOUNT * self.parent_tables + self.new) / (PARENT_STRENGTH + self.totals["parent_customers"])
 
     def sweep(self) -> None:
-        self.opening = (STRENGTH + DISCOUNT * self.totals["tables"])[self.context] * self.parent[self.word]
-        self.tables = _seat(self.customers, self.opening, DISCOUNT, self.draw)
+        opening = (STRENGTH + DISCOUNT * self.totals["tables"])[self.context] * self.parent()[self.word]
+        self.tables = _seat(self.customers, opening, DISCOUNT, self.draw)
         self.up()
 
     def probability(self) -> np.ndarray:
-        """Of each pair's word in its context."""
+        """Of each pair's word in its context; the totals must be those of this very seating."""
         t = self.totals
-        opening = (STRENGTH + DISCOUNT * t["tables"])[self.context] * self.parent[self.word]
+        opening = (STRENGTH + DISCOUNT * t["tables"])[self.context] * self.parent()[self.word]
         return (self.customers - DISCOUNT * self.tables + opening) / (STRENGTH + t["customers"])[self.context]
 
     def reports(self, keeper_bits: int) -> pa.RecordBatch:
@@ -297,7 +302,7 @@ class LanguageModel:
                                 .groupBy("owner", part.alias("part")).applyInArrow(lambda rows: _merge(rows), MERGED), "questions")
         self.owned = _stored(self.questions.select("owner", "pairs", "trained").groupBy("owner").applyInArrow(lambda rows: _own(rows), OWNED), "words")
         self.keeper_bits = max(0, owner_bits + 1 - OWNERS_PER_KEEPER.bit_length())
-        self.seated = self.owned
+        self.seated, self.totals = self.owned, []
         for sweep in range(SWEEPS + 1):
             self._sweep(reseat=sweep > 0)
         whole = self.seated.select("whole").first()
@@ -316,23 +321,35 @@ class LanguageModel:
 
         totals = (self.seated.mapInArrow(seat, REPORTS).groupBy("keeper").applyInArrow(lambda reports: _sum_up(reports), SUMS)
                   .groupBy("owner").applyInArrow(lambda sums: _hand_back(sums), TOTALS))
-        self.seated = self.owned.join(_stored(totals, "totals"), "owner")
+        self.totals.append(_stored(totals, "totals"))
+        self.seated = self.owned.join(self.totals[-1], "owner")
 
-    def scores(self) -> DataFrame:
-        """For each document: doc_id, held_out, n_tokens, n_known (tokens seen in training), the log10 probability of the text, and the same under add-one smoothed word counts."""
-        smallest = np.log10(self.training_tokens + self.vocabulary + 1)
+    def probabilities(self) -> DataFrame:
+        """For each owner: its pairs, the log10 probability of each, and how often its word is trained on."""
+        names = ["total_customers", "total_tables", "whole"]
+        turns = self.totals[0].select("owner", F.struct(*names).alias("t0"))
+        for i, totals in enumerate(self.totals[1:], 1):
+            turns = turns.join(totals.select("owner", F.struct(*names).alias(f"t{i}")), "owner")
 
         def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in _rows(batches):
-                seating = Seating(row)
-                probability = np.zeros(len(seating.word))
-                for _ in range(SEATINGS):
+                probability = 0
+                for sweep in range(SWEEPS):
+                    # the same totals and draws give the same tables as in that sweep
+                    seating = Seating(row | row[f"t{sweep}"])
                     seating.sweep()
-                    probability += seating.probability() / SEATINGS
+                    seating.read_totals(row[f"t{sweep + 1}"])
+                    probability += seating.probability() / SWEEPS
                 count = np.bincount(seating.word, seating.customers, seating.n_words)[seating.word]
                 yield pa.RecordBatch.from_arrays([pa.array([row["owner"]], pa.int64()), pa.array([row["pairs"]], pa.binary()),
                                                   _cell(np.log10(probability), np.float32), _cell(count, np.int64)], ["owner", "known", "score", "counts"])
 
+        return self.owned.join(turns, "owner").mapInArrow(rate, "owner long, known binary, score binary, counts binary")
+
+    def scores(self) -> DataFrame:
+        """For each document: doc_id, held_out, n_tokens, n_known (tokens seen in training), the log10 probability of the text, and the same under add-one smoothed word counts."""
+        smallest = np.log10(self.training_tokens + self.vocabulary + 1)
+
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in _rows(batches):
                 at = _find(_unpack_pairs(row["known"]), _unpack_pairs(row["pairs"]))[np.cumsum(_unpack(row["asked"], np.int32))]
@@ -349,8 +366,7 @@ class LanguageModel:
             return pa.table({"doc_id": runs["doc_ids"].combine_chunks().flatten(), "held_out": pa.array(row["held_out"], pa.bool_()), "n_tokens": lengths.astype(np.int64),
                              "n_known": add((counts > 0).astype(np.int64)), "base_score": add(np.log10(counts + 1) - smallest), "score": add(rated.astype(np.float64))})
 
-        rated = self.seated.mapInArrow(rate, "owner long, known binary, score binary, counts binary")
-        answers = self.questions.drop("trained").join(rated, "owner").mapInArrow(answer, ANSWERS)
+        answers = self.questions.drop("trained").join(self.probabilities(), "owner").mapInArrow(answer, ANSWERS)
         return (self.runs.select("run", "doc_ids", "held_out", "lengths", "tokens").groupBy("run").cogroup(answers.groupBy("run"))
                 .applyInArrow(score, f"doc_id {self.id_type}, held_out boolean, n_tokens long, n_known long, base_score double, score double"))
 
