@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimstore.plans.nightly import TABLES, commit_tables, load_and_commit, replay_tables
+from dimstore.plans.nightly import TABLES, commit_tables, empty_warehouse, load_and_commit, replay_tables
 from dimstore.plans.replay import replay
 from dimstore.plans.store import WarehouseStore
 from dimstore.plans.specs import DIMENSIONS
@@ -52,6 +52,17 @@ def warehouse_load(spark: SparkSession, data_dir: str, night: str = "2025-03-31"
     return _table_counts(result.tables)
 
 
+def warehouse_first_load(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Create the warehouse where none exists and load the earliest night into it; rows of each table before and after."""
+    store = WarehouseStore(spark, store_root or scratch_path(spark, "warehouse"))
+    sales_rows = read_sales_rows(spark, data_dir)
+    first = sales_rows.agg(F.min(NIGHT)).first()[0]
+    created = _table_counts(commit_tables(store, empty_warehouse(spark), first)).select("table_name", F.col("row_count").alias("rows_created"))
+    refresh_landing(night_extract(sales_rows, first), f"{store.root}/landing")
+    loaded = load_and_commit(store, night_rows(sales_rows, first), first)
+    return created.join(_table_counts(loaded.tables), "table_name")
+
+
 def reload_unchanged_night(spark: SparkSession, data_dir: str, night: str = "2025-03-31",
                            store_root: str | None = None) -> DataFrame:
     """Load an already loaded night again and show per table that nothing changed."""
