@@ -389,3 +389,81 @@ def test_key_checks_find_broken_tables(spark, small_dir):
     assert found.pop(("state", "one_current"), 1) == 1
     assert found == {("customer", "foreign_key"): orphans, ("state", "primary_key"): 2, ("fact_sales", "primary_key"): 2,
                      ("fact_sales", "foreign_key"): 1, ("customer", "one_current"): 1}
+
+
+def _close(got, expected):
+    return got.keys() == expected.keys() and all(
+        (a is None) == (b is None) and math.isclose(a or 0, b or 0, rel_tol=1e-9, abs_tol=1e-6) for k in got for a, b in zip(got[k], expected[k], strict=True))
+
+
+def _chain(wh, table):
+    """For each version of ``table``, its names upwards: its own, its parent's and so on."""
+    _, name, _, _, parent, _ = next(d for d in brute_force.DIMS if d[0] == table)
+    above = _chain(wh, parent) if parent else {}
+    return {r[f"{table}_key"]: (r[name], *above.get(r.get(f"{parent}_key"), ())) for r in wh.dims[table]}
+
+
+def test_top_products_by_category(case):
+    spark, data_dir, wh = case
+    ids = {r["product_key"]: r["product_id"] for r in wh.dims["product"]}
+    chain = _chain(wh, "product")
+    category = {r["product_id"]: chain[r["product_key"]][2] for r in wh.dims["product"] if r["is_current"]}
+    units, amount = Counter(), defaultdict(float)
+    for f in wh.fact.values():
+        units[ids[f["product_key"]]] += f["quantity"]
+        amount[ids[f["product_key"]]] += f["sales"]
+    expected = {}
+    for c in set(category.values()):
+        best = sorted((-units[p], -round(amount[p], 6), p) for p in units if category[p] == c)[:10]
+        expected |= {(c, i): (-n, -a) for i, (n, a, _) in enumerate(best, start=1)}
+    assert _close({(r.category_name, r.rank): (r.units, r.sales) for r in sales.top_products_by_category(spark, data_dir).collect()}, expected)
+
+
+def test_customer_scores_and_concentration(case):
+    spark, data_dir, wh = case
+    ids = {r["customer_key"]: r["customer_id"] for r in wh.dims["customer"]}
+    own = defaultdict(list)
+    for f in wh.fact.values():
+        own[ids[f["customer_key"]]].append(f)
+    day = lambda key: dt.date(key // 10000, key // 100 % 100, key % 100)
+    last = max(day(f["order_date_key"]) for f in wh.fact.values())
+    recency = {c: (last - max(day(f["order_date_key"]) for f in fs)).days for c, fs in own.items()}
+    orders = {c: len({f["order_id"] for f in fs} - {None}) for c, fs in own.items()}
+    revenue = {c: sum(f["revenue"] for f in fs) for c, fs in own.items()}
+    q, more = divmod(len(own), 5)
+    score = [5 - g for g in range(5) for _ in range(q + (g < more))]
+    ranks = [dict(zip(sorted(own, key=key), score)) for key in
+             (lambda c: (recency[c], c), lambda c: (-orders[c], c), lambda c: (-round(revenue[c], 6), c))]
+    got = {r.customer_id: r[1:] for r in sales.customer_rfm(spark, data_dir).collect()}
+    assert _close(got, {c: (recency[c], orders[c], revenue[c], *(r[c] for r in ranks)) for c in own})
+    top = sorted(revenue.values(), reverse=True)
+    sizes = {"top_1": 1, "top_1pct": math.ceil(len(top) / 100), "top_10pct": math.ceil(len(top) / 10), "all": len(top)}
+    got = {r.tier: r[1:] for r in sales.customer_concentration(spark, data_dir).collect()}
+    assert _close(got, {tier: (n, sum(top[:n]), sum(top[:n]) / sum(top)) for tier, n in sizes.items()})
+
+
+def test_sales_by_place_and_category(case):
+    spark, data_dir, wh = case
+    city, product = _chain(wh, "city"), _chain(wh, "product")
+    months, rollup, quarters = defaultdict(lambda: [0] * 4), defaultdict(lambda: [0] * 2), defaultdict(lambda: [0] * 2)
+    for f in wh.fact.values():
+        _, state, region, country = city[f["city_key"]]
+        _, subcategory, category = product[f["product_key"]]
+        month = _months(f)
+        keys = [(rollup, key) for key in (("state", country, region, state), ("region", country, region, None), ("country", country, None, None), ("total", None, None, None))]
+        for to, key in [*keys, (quarters, (month.year, (month.month + 2) // 3, category, subcategory))]:
+            to[key] = [to[key][0] + f["sales"], to[key][1] + f["profit"]]
+        months[month, country, region] = [a + b for a, b in zip(months[month, country, region], (1, f["quantity"], f["sales"], f["profit"]))]
+    assert _close({r[:3]: r[3:] for r in map(tuple, sales.sales_by_geo_month(spark, data_dir).collect())}, months)
+    assert _close({r[:4]: r[4:] for r in map(tuple, sales.sales_geo_rollup(spark, data_dir).collect())}, rollup)
+    expected = {k: (s, p, p / s if s else None) for k, (s, p) in quarters.items()}
+    assert _close({r[:4]: r[4:] for r in map(tuple, sales.sales_by_category_quarter(spark, data_dir).collect())}, expected)
+
+
+def test_load_report_and_odd_ship_dates(case):
+    spark, data_dir, wh = case
+    got = {(r.extract_date, r.table_name): r.skipped for r in warehouse_jobs.dimension_load_report(spark, data_dir).collect() if r.skipped}
+    assert got == {k: n for k, n in wh.skipped.items() if n}
+    day = lambda key: dt.date(key // 10000, key // 100 % 100, key % 100)
+    lag = {i: (day(f["ship_date_key"]) - day(f["order_date_key"])).days for i, f in wh.fact.items()}
+    assert {r.row_id for r in sales.ship_before_order(spark, data_dir).collect()} == {i for i, n in lag.items() if n < 0 or n > 30}
