@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from dimstore.plans.nightly import TABLES, commit_tables, empty_warehouse, load_and_commit, replay_tables
 from dimstore.plans.replay import replay
 from dimstore.plans.store import WarehouseStore
-from dimstore.plans.specs import DIMENSIONS
 from dimstore.plans.warehouse_jobs import build
 from dimstore.session import scratch_path
 from dimstore.sources.csv_text import accepted_records, parse_lines
