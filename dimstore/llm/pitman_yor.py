@@ -2,9 +2,10 @@
 
 Each token is a customer who orders its word in the restaurant of its context, the word before
 it.  Every context has a restaurant of its own.  Whoever opens a table there is a customer
-of the common parent restaurant, whose own tables draw from all words alike.  Each sweep seats
-all customers anew, given the totals of the sweep before; probabilities are averaged over the seatings of all sweeps,
-each taken with its own totals, so that those of a context add up to 1.
+of the common parent restaurant, whose own tables draw from all words alike.  Each sweep is a
+Gibbs step: the tables of every word in every restaurant are drawn from their distribution given
+everyone else's tables, as these stood after the sweep before.  Probabilities are averaged over the
+seatings of all sweeps, each taken with its own totals, so that those of a context add up to 1.
 
 Texts are read in runs of about ``RUN_TOKENS`` tokens.  A run keeps its tokens to itself and asks
 the owners of words only for its distinct pairs of word and context, each with its count.  Owners
@@ -15,6 +16,7 @@ are added up by the keepers of ranges of contexts, who tell each owner those it
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -29,12 +31,15 @@ from dimstore.session import scratch_path
 DISCOUNT, STRENGTH = 0.8, 20.0          # of context restaurants
 PARENT_DISCOUNT, PARENT_STRENGTH = 0.7, 20.0
 SWEEPS = 2        # over all restaurants; their seatings are averaged in each score
+MANY = 128        # customers of one word in one restaurant, beyond which they are seated one after the other
 
 RUN_TOKENS = 1_000_000       # tokens of whole texts that are looked up together
 PAIRS_PER_OWNER = 1_000_000  # pairs that one owner of words is asked for, over all runs
 OWNERS_PER_KEEPER = 8        # keepers of contexts are fewer, as owners send them sums
 RUNS_TOGETHER = 64           # runs whose questions to one owner are merged in a task
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 START, END = (np.uint64(x) for x in (0x5851F42D4C957F2D, 0x14057B7EF767814F))
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -188,18 +193,40 @@ def _own(merged: pa.Table) -> pa.Table:
     return pa.table({"owner": merged["owner"][:1], "pairs": pa.array([pairs], pa.binary()), "trained": _cell(trained, np.int64)})
 
 
-def _seat(customers: np.ndarray, opening: np.ndarray, discount: float, draw: np.random.Generator) -> np.ndarray:
-    """Tables after seating so many customers of each word, who open a new one with weight ``opening``.
+@functools.cache
+def _arrangements(discount: float) -> np.ndarray:
+    """Logarithm of the total weight of all ways to seat n customers at t tables (generalised Stirling numbers), by n and t."""
+    weight = np.full((MANY + 1, MANY + 1), -np.inf)
+    weight[1, 1] = 0
+    for n in range(1, MANY):
+        t = np.arange(1, n + 1)
+        weight[n + 1, 1:n + 1] = weight[n, 1:n + 1] + np.log(n - discount * t)
+        weight[n + 1, 1:] = np.logaddexp(weight[n + 1, 1:], weight[n, :-1])
+    return weight
+
+
+def _reseat(customers: np.ndarray, opening: Callable[[np.ndarray, np.ndarray], np.ndarray], discount: float, draw: np.random.Generator) -> np.ndarray:
+    """Tables of each word, drawn given all other tables.
 
-    Customers come one by one at first, then in runs of a sixteenth of those seated, within
-    which the chance of a new table hardly changes.
+    ``opening(words, i)`` is the weight with which one of those words opens a table when it has
+    ``i`` already.  Up to ``MANY`` customers, the number of tables is drawn from its exact
+    distribution.  More are seated from the first on: one by one, then in runs of a sixteenth of
+    those seated, within which the chance of a new table hardly changes.
     """
     tables = (customers > 0).astype(np.int64)
-    left, seated = np.flatnonzero(customers > 1), 1
+    few = np.flatnonzero((customers > 1) & (customers <= MANY))
+    few = few[np.argsort(customers[few], kind="stable")]
+    sizes, firsts = np.unique(customers[few], return_index=True)
+    for n, group in zip(sizes.tolist(), np.split(few, firsts[1:])):
+        for some in np.array_split(group, -(-len(group) * n // (1 << 21))):
+            weight = np.cumsum(np.log(opening(some[:, None], np.arange(n))), axis=1) + _arrangements(discount)[n, 1:n + 1]
+            chance = np.cumsum(np.exp(weight - weight.max(axis=1, keepdims=True)), axis=1)
+            tables[some] = 1 + (chance < draw.random((len(some), 1)) * chance[:, -1:]).sum(axis=1)
+    left, seated = np.flatnonzero(customers > MANY), 1
     while len(left):
         run = np.minimum(max(1, seated // 16), customers[left] - seated)
-        chance = opening[left] / (seated - discount * tables[left] + opening[left])
-        tables[left] += draw.binomial(run, chance)
+        new = opening(left, tables[left])
+        tables[left] += draw.binomial(run, new / (seated - discount * tables[left] + new))
         seated += max(1, seated // 16)
         left = left[customers[left] > seated]
     return tables
@@ -228,7 +255,7 @@ def _hand_back(sums: pa.Table) -> pa.Table:
 
 
 class Seating:
-    """Tables of one owner's words in all restaurants, given the restaurants' totals over all owners; without totals, everyone of a word shares a table."""
+    """Tables of one owner's words in all restaurants; at first, everyone of a word shares one in each."""
 
     def __init__(self, row: dict):
         word, context = _unpack_pairs(row["pairs"])
@@ -236,31 +263,51 @@ class Seating:
         self.contexts, self.context = np.unique(context, return_inverse=True)
         self.customers = _unpack(row["trained"], np.int64)
         self.n_words = int(self.word[-1]) + 1
-        self.read_totals(row)
         self.draw = np.random.default_rng(row["owner"])
         self.tables = (self.customers > 0).astype(np.int64)
-        self.up()
+        self.sent = self._sent()
+        self.parent_tables = (self.sent > 0).astype(np.int64)
 
-    def read_totals(self, row: dict) -> None:
-        whole = _unpack(row["whole"], np.int64).tolist() if "whole" in row else [0] * 4
-        self.totals = dict(zip(("parent_customers", "parent_tables", "vocabulary", "tokens"), whole))
-        if "whole" in row:  # else nobody asks for these yet
-            self.totals |= {"customers": _unpack(row["total_customers"], np.int64), "tables": _unpack(row["total_tables"], np.int64)}
-        self.new = (PARENT_STRENGTH + PARENT_DISCOUNT * self.totals["parent_tables"]) / (self.totals["vocabulary"] + 1)
+    def _sent(self) -> np.ndarray:
+        """Of each word, its customers in the parent restaurant: one for each of its tables elsewhere."""
+        return np.bincount(self.word, self.tables, self.n_words).astype(np.int64)
 
-    def up(self) -> None:
-        """Seat those who opened a table in the parent restaurant."""
-        self.sent = np.bincount(self.word, self.tables, self.n_words).astype(np.int64)
-        self.parent_tables = _seat(self.sent, np.full(self.n_words, self.new), PARENT_DISCOUNT, self.draw)
+    def read_totals(self, totals: dict) -> None:
+        """Take the totals of all owners for the present seating."""
+        self.totals = dict(zip(("parent_customers", "parent_tables", "vocabulary", "tokens"), _unpack(totals["whole"], np.int64).tolist()))
+        self.totals |= {"customers": _unpack(totals["total_customers"], np.int64), "tables": _unpack(totals["total_tables"], np.int64)}
+        self.new = (PARENT_STRENGTH + PARENT_DISCOUNT * self.totals["parent_tables"]) / (self.totals["vocabulary"] + 1)
 
     def parent(self) -> np.ndarray:
         """Of each word, its probability in the parent restaurant."""
         return (self.sent - PARENT_DISCOUNT * self.parent_tables + self.new) / (PARENT_STRENGTH + self.totals["parent_customers"])
 
     def sweep(self) -> None:
-        opening = (STRENGTH + DISCOUNT * self.totals["tables"])[self.context] * self.parent()[self.word]
-        self.tables = _seat(self.customers, opening, DISCOUNT, self.draw)
-        self.up()
+        """Reseat every word in every restaurant, then those who opened a table in the parent restaurant."""
+        t, own = self.totals, self.tables
+        elsewhere = self.sent[self.word] - own        # the word's customers in the parent, but for this restaurant's
+        shared = np.minimum(self.parent_tables[self.word], elsewhere)
+        others = t["tables"][self.context] - own
+
+        def opening(pair: np.ndarray, i: np.ndarray) -> np.ndarray:
+            sent = elsewhere[pair] + i
+            parent = sent - PARENT_DISCOUNT * np.maximum(shared[pair], sent > 0) + self.new
+            return (STRENGTH + DISCOUNT * (others[pair] + i)) * parent / (PARENT_STRENGTH + t["parent_customers"] - own[pair] + i)
+
+        def opening_parent(word: np.ndarray, i: np.ndarray) -> np.ndarray:
+            return (PARENT_STRENGTH + PARENT_DISCOUNT * (t["parent_tables"] - parent_tables[word] + i)) / (t["vocabulary"] + 1)
+
+        self.tables = _reseat(self.customers, opening, DISCOUNT, self.draw)
+        self.sent, parent_tables = self._sent(), self.parent_tables
+        self.parent_tables = _reseat(self.sent, opening_parent, PARENT_DISCOUNT, self.draw)
+
+    def replay(self, turns: list[dict]) -> Iterator[int]:
+        """Repeat the sweeps that led to these totals, pausing at each: the same totals and draws give the same tables."""
+        for sweep, totals in enumerate(turns):
+            if sweep:
+                self.sweep()
+            self.read_totals(totals)
+            yield sweep
 
     def probability(self) -> np.ndarray:
         """Of each pair's word in its context; the totals must be those of this very seating."""
@@ -281,8 +328,14 @@ class Seating:
 
 
 def _stored(df: DataFrame, name: str) -> DataFrame:
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path, compression="zstd")
+    """Write a table to the shared folder and free the disk space of the shuffles that led to it."""
+    path, conf = scratch_path(df.sparkSession, name), df.sparkSession.conf
+    before = conf.get(FREE_SHUFFLES)
+    conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path, compression="zstd")
+    finally:
+        conf.set(FREE_SHUFFLES, before)
     return df.sparkSession.read.parquet(path)
 
 
@@ -302,49 +355,48 @@ class LanguageModel:
                                 .groupBy("owner", part.alias("part")).applyInArrow(lambda rows: _merge(rows), MERGED), "questions")
         self.owned = _stored(self.questions.select("owner", "pairs", "trained").groupBy("owner").applyInArrow(lambda rows: _own(rows), OWNED), "words")
         self.keeper_bits = max(0, owner_bits + 1 - OWNERS_PER_KEEPER.bit_length())
-        self.seated, self.totals = self.owned, []
-        for sweep in range(SWEEPS + 1):
-            self._sweep(reseat=sweep > 0)
-        whole = self.seated.select("whole").first()
+        self.totals = []
+        for _ in range(SWEEPS + 1):
+            self._sweep()
+        whole = self.totals[-1].select("whole").first()
         self.vocabulary, self.training_tokens = _unpack(whole[0], np.int64)[2:].tolist() if whole else (0, 0)
 
-    def _sweep(self, reseat: bool) -> None:
-        """Reseat every restaurant given the present totals, and renew the totals."""
-        keeper_bits = self.keeper_bits
+    def _seated(self) -> DataFrame:
+        """All pairs of each owner, with the totals after each sweep so far as ``t0``, ``t1`` and so on."""
+        seated = self.owned
+        for i, totals in enumerate(self.totals):
+            seated = seated.join(totals.select("owner", F.struct("total_customers", "total_tables", "whole").alias(f"t{i}")), "owner")
+        return seated
+
+    def _sweep(self) -> None:
+        """Reseat every restaurant given the present totals, if there are any yet, and renew the totals."""
+        keeper_bits, done = self.keeper_bits, len(self.totals)
 
         def seat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in _rows(batches):
                 seating = Seating(row)
-                if reseat:
-                    seating.sweep()
+                for sweep in seating.replay([row[f"t{i}"] for i in range(done)]):
+                    if sweep == done - 1:
+                        seating.sweep()
                 yield seating.reports(keeper_bits)
 
-        totals = (self.seated.mapInArrow(seat, REPORTS).groupBy("keeper").applyInArrow(lambda reports: _sum_up(reports), SUMS)
-                  .groupBy("owner").applyInArrow(lambda sums: _hand_back(sums), TOTALS))
-        self.totals.append(_stored(totals, "totals"))
-        self.seated = self.owned.join(self.totals[-1], "owner")
+        self.totals.append(_stored(self._seated().mapInArrow(seat, REPORTS).groupBy("keeper").applyInArrow(lambda reports: _sum_up(reports), SUMS)
+                                   .groupBy("owner").applyInArrow(lambda sums: _hand_back(sums), TOTALS), "totals"))
 
     def probabilities(self) -> DataFrame:
         """For each owner: its pairs, the log10 probability of each, and how often its word is trained on."""
-        names = ["total_customers", "total_tables", "whole"]
-        turns = self.totals[0].select("owner", F.struct(*names).alias("t0"))
-        for i, totals in enumerate(self.totals[1:], 1):
-            turns = turns.join(totals.select("owner", F.struct(*names).alias(f"t{i}")), "owner")
 
         def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in _rows(batches):
-                probability = 0
-                for sweep in range(SWEEPS):
-                    # the same totals and draws give the same tables as in that sweep
-                    seating = Seating(row | row[f"t{sweep}"])
-                    seating.sweep()
-                    seating.read_totals(row[f"t{sweep + 1}"])
-                    probability += seating.probability() / SWEEPS
+                seating, probability = Seating(row), 0
+                for sweep in seating.replay([row[f"t{i}"] for i in range(SWEEPS + 1)]):
+                    if sweep:  # the first seating is only where the sweeps begin
+                        probability += seating.probability() / SWEEPS
                 count = np.bincount(seating.word, seating.customers, seating.n_words)[seating.word]
                 yield pa.RecordBatch.from_arrays([pa.array([row["owner"]], pa.int64()), pa.array([row["pairs"]], pa.binary()),
                                                   _cell(np.log10(probability), np.float32), _cell(count, np.int64)], ["owner", "known", "score", "counts"])
 
-        return self.owned.join(turns, "owner").mapInArrow(rate, "owner long, known binary, score binary, counts binary")
+        return self._seated().mapInArrow(rate, "owner long, known binary, score binary, counts binary")
 
     def scores(self) -> DataFrame:
         """For each document: doc_id, held_out, n_tokens, n_known (tokens seen in training), the log10 probability of the text, and the same under add-one smoothed word counts."""
