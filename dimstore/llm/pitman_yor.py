@@ -7,7 +7,7 @@ Gibbs step: the tables of every word in every restaurant are drawn from their di
 everyone else's tables, as these stood after the sweep before.  Probabilities are averaged over the
 seatings of all sweeps, each taken with its own totals, so that those of a context add up to 1.
 
-Texts are read in runs of about ``RUN_TOKENS`` tokens.  A run keeps its tokens to itself and asks
+Texts are read in runs of about ``RUN_TOKENS`` tokens.  A run keeps its tokens by number and asks
 the owners of words only for its distinct pairs of word and context, each with its count.  Owners
 seat all customers of their words, sharing only the totals of each restaurant from one sweep to
 the next, and then answer each run with the probabilities of the pairs it asked for.  The totals
@@ -21,6 +21,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ SWEEPS = 2        # over all restaurants; their seatings are averaged in each sc
 MANY = 128        # customers of one word in one restaurant, beyond which they are seated one after the other
 
 RUN_TOKENS = 1_000_000       # tokens of whole texts that are looked up together
-PAIRS_PER_OWNER = 1_000_000  # pairs that one owner of words is asked for, over all runs
+TOKENS_PER_OWNER = 1_500_000  # tokens of all runs for each owner of words
 OWNERS_PER_KEEPER = 8        # keepers of contexts are fewer, as owners send them sums
 RUNS_TOGETHER = 64           # runs whose questions to one owner are merged in a task
 
@@ -45,15 +46,14 @@ _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 QUESTIONS = "owner long, run long, pairs binary, trained binary"
 MERGED = "owner long, runs binary, sizes binary, asked binary, pairs binary, trained binary"
-OWNED = "owner long, pairs binary, trained binary"
 REPORTS = "keeper long, owner long, contexts binary, customers binary, tables binary, whole binary"
 SUMS = "keeper long, owner long, customers binary, tables binary, whole binary"
-TOTALS = "owner long, total_customers binary, total_tables binary, whole binary"
+TOTALS = "sweep long, owner long, total_customers binary, total_tables binary, whole binary"
 ANSWERS = "run long, owner long, score binary, counts binary"
 
 
-def _tokens(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
-    """Slices of texts: first, end, hashes of each token's word and context, and the number of tokens in each text."""
+def _tokens(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Slices of texts: first, end, the hash of each token, and the number of tokens in each text."""
     for first, end, data, offsets in words.slices(column):
         hashes, at = words.word_hashes(data, offsets, lower=True)
         lengths = np.diff(at) + 1
@@ -62,9 +62,7 @@ def _tokens(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray
         inner = np.ones(len(token), bool)
         inner[ends] = False
         token[inner], token[ends] = hashes, END
-        before = np.roll(token, 1)
-        before[ends - lengths + 1] = START
-        yield first, end, token * _SPREAD, before * _SPREAD, lengths
+        yield first, end, token * _SPREAD, lengths
 
 
 def _distinct(word: np.ndarray, context: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -78,34 +76,33 @@ def _distinct(word: np.ndarray, context: np.ndarray) -> tuple[np.ndarray, np.nda
     return word[new], context[new], at
 
 
-def _find(known: tuple[np.ndarray, np.ndarray], asked: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """Where the asked pairs are among the known ones, which hold them all in order."""
-    contexts, context = np.unique(known[1], return_inverse=True)
-    heads = np.flatnonzero(np.diff(known[0], prepend=~known[0][:1]))
-    word = np.repeat(np.arange(len(heads)), np.diff(heads, append=len(known[0])))
-    return np.searchsorted(word * len(contexts) + context,
-                           np.searchsorted(known[0][heads], asked[0]) * len(contexts) + np.searchsorted(contexts, asked[1]))
-
-
 def _run(number: int, parts: list) -> pa.RecordBatch:
-    """One row for a run of texts: its distinct pairs in order, how often each is trained on, and each token's place among them."""
-    docs, word, context, lengths = zip(*parts)
+    """One row for a run of texts: its distinct words in order, and each token by its word's place among them."""
+    docs, word, lengths = zip(*parts)
     docs, lengths = pa.Table.from_batches(docs).combine_chunks(), np.concatenate(lengths)
-    word, context, tokens = _distinct(np.concatenate(word), np.concatenate(context))
-    training = ~docs["held_out"].to_numpy()
-    trained = np.bincount(tokens, np.repeat(training, lengths), len(word))
+    known, tokens = np.unique(np.concatenate([np.array([START]) * _SPREAD, *word]), return_inverse=True)
     whole = lambda name: pa.ListArray.from_arrays(pa.array([0, len(docs)], pa.int32()), docs[name].combine_chunks())
     return pa.RecordBatch.from_arrays(
-        [pa.array([number], pa.int64()), whole("doc_id"), whole("held_out"), _cell(lengths, np.int32), _cell(tokens, np.int32), pa.array([_pack_pairs(word, context)], pa.binary()), _cell(trained, np.int32)],
-        ["run", "doc_ids", "held_out", "lengths", "tokens", "pairs", "trained"])
+        [pa.array([number], pa.int64()), pa.array([len(tokens)], pa.int64()), whole("doc_id"), whole("held_out"), _cell(lengths, np.int32), _cell(tokens, np.int32), _cell(np.diff(known, prepend=np.uint64(0)), np.uint64)],
+        ["run", "n_tokens", "doc_ids", "held_out", "lengths", "tokens", "words"])
+
+
+def _pairs_of_run(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Words and contexts of a run's distinct pairs by number, in order, where each token's pair is among them, and the texts' lengths."""
+    tokens, lengths = _unpack(row["tokens"], np.int32).astype(np.int64), _unpack(row["lengths"], np.int32)
+    before = tokens[:-1].copy()
+    before[np.cumsum(lengths) - lengths] = tokens[0]  # the start of a text, which leads the run
+    n = tokens.max() + 1
+    pairs, at = np.unique(tokens[1:] * n + before, return_inverse=True)
+    return pairs // n, pairs % n, at, lengths
 
 
 def _read_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     parts, size, number = [], 0, TaskContext.get().partitionId() << 32
     for batch in batches:
         docs = batch.select(["doc_id", "held_out"])
-        for first, end, word, context, lengths in _tokens(batch.column("text")):
-            parts.append((docs.slice(first, end - first), word, context, lengths))
+        for first, end, word, lengths in _tokens(batch.column("text")):
+            parts.append((docs.slice(first, end - first), word, lengths))
             size += len(word)
             if size >= RUN_TOKENS:
                 yield _run(number, parts)
@@ -114,13 +111,21 @@ def _read_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _run(number, parts)
 
 
-def _pack(values: np.ndarray, kind: type) -> bytes:
-    """All numbers' first bytes, then their second bytes, and so on, which compresses well."""
+def _planes(values: np.ndarray, kind: type) -> bytes:
     return values.astype(kind).view(np.uint8).reshape(-1, np.dtype(kind).itemsize).T.tobytes()
 
 
+def _read_planes(planes: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).reshape(-1)
+
+
+def _pack(values: np.ndarray, kind: type) -> bytes:
+    """All numbers' first bytes, then their second bytes, and so on, compressed."""
+    return zstandard.compress(_planes(values, kind), 1)
+
+
 def _unpack(packed: bytes, kind: type) -> np.ndarray:
-    return np.frombuffer(packed, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).reshape(-1)
+    return _read_planes(zstandard.decompress(packed), kind)
 
 
 def _cell(values: np.ndarray, kind: type) -> pa.Array:
@@ -131,16 +136,17 @@ def _pack_pairs(word: np.ndarray, context: np.ndarray) -> bytes:
     """Ordered pairs with each word and context once: how many there are, steps between the words, pairs of each word, steps between the contexts, and each pair's context by number."""
     heads = np.flatnonzero(np.diff(word, prepend=~word[:1]))
     contexts, number = np.unique(context, return_inverse=True)
-    steps = lambda ordered: _pack(np.diff(ordered, prepend=np.uint64(0)), np.uint64)
-    return b"".join([np.array([len(heads), len(contexts)], np.int64).tobytes(), steps(word[heads]), _pack(np.diff(heads, append=len(word)), np.int32),
-                     steps(contexts), _pack(number, np.int32)])
+    steps = lambda ordered: _planes(np.diff(ordered, prepend=np.uint64(0)), np.uint64)
+    return zstandard.compress(b"".join([np.array([len(heads), len(contexts)], np.int64).tobytes(), steps(word[heads]), _planes(np.diff(heads, append=len(word)), np.int32),
+                                        steps(contexts), _planes(number, np.int32)]), 1)
 
 
 def _unpack_pairs(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    packed = zstandard.decompress(packed)
     n_words, n_contexts = np.frombuffer(packed, np.int64, 2).tolist()
     a, b, c = 16 + 8 * n_words, 16 + 12 * n_words, 16 + 12 * n_words + 8 * n_contexts
-    ordered = lambda steps: np.cumsum(_unpack(steps, np.uint64), dtype=np.uint64)
-    return np.repeat(ordered(packed[16:a]), _unpack(packed[a:b], np.int32)), ordered(packed[b:c])[_unpack(packed[c:], np.int32)]
+    ordered = lambda steps: np.cumsum(_read_planes(steps, np.uint64), dtype=np.uint64)
+    return np.repeat(ordered(packed[16:a]), _read_planes(packed[a:b], np.int32)), ordered(packed[b:c])[_read_planes(packed[c:], np.int32)]
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -162,7 +168,10 @@ def _ask(owner_bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            (word, context), trained = _unpack_pairs(row["pairs"]), _unpack(row["trained"], np.int32)
+            word, context, tokens, lengths = _pairs_of_run(row)
+            known = np.cumsum(_unpack(row["words"], np.uint64), dtype=np.uint64)
+            trained = np.bincount(tokens, np.repeat(~np.array(row["held_out"], bool), lengths), len(word))
+            word, context = known[word], known[context]
             cuts = [(owner, a, b) for owner, (a, b) in enumerate(_cuts(word, owner_bits)) if b > a]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([owner for owner, _, _ in cuts], pa.int64()), pa.array([row["run"]] * len(cuts), pa.int64()),
@@ -187,12 +196,6 @@ def _merge(questions: pa.Table) -> pa.Table:
                      "asked": _cell(np.diff(asked, prepend=0), np.int32), "pairs": pa.array([pairs], pa.binary()), "trained": _cell(trained, np.int64)})
 
 
-def _own(merged: pa.Table) -> pa.Table:
-    """All pairs of an owner's words and how often each is trained on."""
-    pairs, _, trained, _ = _add_up(merged, np.int64)
-    return pa.table({"owner": merged["owner"][:1], "pairs": pa.array([pairs], pa.binary()), "trained": _cell(trained, np.int64)})
-
-
 @functools.cache
 def _arrangements(discount: float) -> np.ndarray:
     """Logarithm of the total weight of all ways to seat n customers at t tables (generalised Stirling numbers), by n and t."""
@@ -247,23 +250,24 @@ def _sum_up(reports: pa.Table) -> pa.Table:
                      "whole": pa.array([whole] * len(reports), pa.binary())})
 
 
-def _hand_back(sums: pa.Table) -> pa.Table:
+def _hand_back(sums: pa.Table, sweep: int) -> pa.Table:
     """All totals that one owner needs, in the order of its contexts."""
     sums = sums.sort_by("keeper")
     joined = lambda name: _cell(np.concatenate([_unpack(c, np.int64) for c in sums[name].to_pylist()]), np.int64)
-    return pa.table({"owner": sums["owner"][:1], "total_customers": joined("customers"), "total_tables": joined("tables"), "whole": sums["whole"][:1]})
+    return pa.table({"sweep": [sweep], "owner": sums["owner"][:1], "total_customers": joined("customers"), "total_tables": joined("tables"), "whole": sums["whole"][:1]})
 
 
 class Seating:
     """Tables of one owner's words in all restaurants; at first, everyone of a word shares one in each."""
 
-    def __init__(self, row: dict):
-        word, context = _unpack_pairs(row["pairs"])
-        self.owner, self.word = row["owner"], np.cumsum(np.diff(word, prepend=word[:1]) != 0)
+    def __init__(self, questions: pa.Table):
+        self.pairs, self.asked, self.customers, self.sizes = _add_up(questions, np.int64)
+        self.customers = self.customers.astype(np.int64)
+        word, context = _unpack_pairs(self.pairs)
+        self.owner, self.word = questions["owner"][0].as_py(), np.cumsum(np.diff(word, prepend=word[:1]) != 0)
         self.contexts, self.context = np.unique(context, return_inverse=True)
-        self.customers = _unpack(row["trained"], np.int64)
         self.n_words = int(self.word[-1]) + 1
-        self.draw = np.random.default_rng(row["owner"])
+        self.draw = np.random.default_rng(self.owner)
         self.tables = (self.customers > 0).astype(np.int64)
         self.sent = self._sent()
         self.parent_tables = (self.sent > 0).astype(np.int64)
@@ -301,12 +305,12 @@ class Seating:
         self.sent, parent_tables = self._sent(), self.parent_tables
         self.parent_tables = _reseat(self.sent, opening_parent, PARENT_DISCOUNT, self.draw)
 
-    def replay(self, turns: list[dict]) -> Iterator[int]:
+    def replay(self, totals: pa.Table) -> Iterator[int]:
         """Repeat the sweeps that led to these totals, pausing at each: the same totals and draws give the same tables."""
-        for sweep, totals in enumerate(turns):
+        for sweep, row in enumerate(totals.sort_by("sweep").to_pylist()):
             if sweep:
                 self.sweep()
-            self.read_totals(totals)
+            self.read_totals(row)
             yield sweep
 
     def probability(self) -> np.ndarray:
@@ -315,6 +319,12 @@ class Seating:
         opening = (STRENGTH + DISCOUNT * t["tables"])[self.context] * self.parent()[self.word]
         return (self.customers - DISCOUNT * self.tables + opening) / (STRENGTH + t["customers"])[self.context]
 
+    def average(self, totals: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """Of each pair: the log10 probability, averaged over the seatings of all sweeps, and how often its word is trained on."""
+        # the first seating is only where the sweeps begin
+        probability = sum(self.probability() for sweep in self.replay(totals) if sweep) / SWEEPS
+        return np.log10(probability).astype(np.float32), np.bincount(self.word, self.customers, self.n_words)[self.word].astype(np.int64)
+
     def reports(self, keeper_bits: int) -> pa.RecordBatch:
         """This owner's part of every restaurant's totals, and of those of the parent, the vocabulary and all tokens, for each keeper."""
         trained = np.bincount(self.word, self.customers, self.n_words)
@@ -347,78 +357,70 @@ class LanguageModel:
         self.id_type = docs.schema["doc_id"].dataType.simpleString()
 
         self.runs = _stored(docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text").mapInArrow(
-            _read_runs, f"run long, doc_ids array<{self.id_type}>, held_out array<boolean>, lengths binary, tokens binary, pairs binary, trained binary"), "runs")
-        n_runs, n_pairs = self.runs.agg(F.count("*"), F.coalesce(F.sum(F.length("trained") / 4), F.lit(0))).first()
-        owner_bits = int(n_pairs // PAIRS_PER_OWNER).bit_length()
+            _read_runs, f"run long, n_tokens long, doc_ids array<{self.id_type}>, held_out array<boolean>, lengths binary, tokens binary, words binary"), "runs")
+        n_runs, n_tokens = self.runs.agg(F.count("*"), F.coalesce(F.sum("n_tokens"), F.lit(0))).first()
+        owner_bits = int(n_tokens // TOKENS_PER_OWNER).bit_length()
         part = F.pmod(F.xxhash64("run"), F.lit(-(-n_runs // RUNS_TOGETHER) or 1))
-        self.questions = _stored(self.runs.select("run", "pairs", "trained").mapInArrow(_ask(owner_bits), QUESTIONS)
+        self.questions = _stored(self.runs.select("run", "held_out", "lengths", "tokens", "words").mapInArrow(_ask(owner_bits), QUESTIONS)
                                 .groupBy("owner", part.alias("part")).applyInArrow(lambda rows: _merge(rows), MERGED), "questions")
-        self.owned = _stored(self.questions.select("owner", "pairs", "trained").groupBy("owner").applyInArrow(lambda rows: _own(rows), OWNED), "words")
         self.keeper_bits = max(0, owner_bits + 1 - OWNERS_PER_KEEPER.bit_length())
-        self.totals = []
-        for _ in range(SWEEPS + 1):
-            self._sweep()
-        whole = self.totals[-1].select("whole").first()
+        self.totals = docs.sparkSession.createDataFrame([], TOTALS)
+        for sweep in range(SWEEPS + 1):
+            self._sweep(sweep)
+        whole = self.totals.where(F.col("sweep") == SWEEPS).select("whole").first()
         self.vocabulary, self.training_tokens = _unpack(whole[0], np.int64)[2:].tolist() if whole else (0, 0)
 
-    def _seated(self) -> DataFrame:
-        """All pairs of each owner, with the totals after each sweep so far as ``t0``, ``t1`` and so on."""
-        seated = self.owned
-        for i, totals in enumerate(self.totals):
-            seated = seated.join(totals.select("owner", F.struct("total_customers", "total_tables", "whole").alias(f"t{i}")), "owner")
-        return seated
+    def _by_owner(self, answer: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+        """Apply ``answer`` to all questions to each owner and the totals after each sweep so far."""
+        return self.questions.groupBy("owner").cogroup(self.totals.groupBy("owner")).applyInArrow(answer, schema)
 
-    def _sweep(self) -> None:
+    def _sweep(self, number: int) -> None:
         """Reseat every restaurant given the present totals, if there are any yet, and renew the totals."""
-        keeper_bits, done = self.keeper_bits, len(self.totals)
+        keeper_bits = self.keeper_bits
 
-        def seat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for row in _rows(batches):
-                seating = Seating(row)
-                for sweep in seating.replay([row[f"t{i}"] for i in range(done)]):
-                    if sweep == done - 1:
-                        seating.sweep()
-                yield seating.reports(keeper_bits)
+        def seat(questions: pa.Table, totals: pa.Table) -> pa.Table:
+            seating = Seating(questions)
+            for sweep in seating.replay(totals):
+                if sweep == number - 1:
+                    seating.sweep()
+            return pa.Table.from_batches([seating.reports(keeper_bits)])
 
-        self.totals.append(_stored(self._seated().mapInArrow(seat, REPORTS).groupBy("keeper").applyInArrow(lambda reports: _sum_up(reports), SUMS)
-                                   .groupBy("owner").applyInArrow(lambda sums: _hand_back(sums), TOTALS), "totals"))
+        totals = (self._by_owner(seat, REPORTS).groupBy("keeper").applyInArrow(lambda reports: _sum_up(reports), SUMS)
+                  .groupBy("owner").applyInArrow(lambda sums: _hand_back(sums, number), TOTALS))
+        self.totals = self.totals.union(_stored(totals, "totals"))
 
     def probabilities(self) -> DataFrame:
-        """For each owner: its pairs, the log10 probability of each, and how often its word is trained on."""
+        """For each owner: its pairs, and the log10 probability of each."""
 
-        def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for row in _rows(batches):
-                seating, probability = Seating(row), 0
-                for sweep in seating.replay([row[f"t{i}"] for i in range(SWEEPS + 1)]):
-                    if sweep:  # the first seating is only where the sweeps begin
-                        probability += seating.probability() / SWEEPS
-                count = np.bincount(seating.word, seating.customers, seating.n_words)[seating.word]
-                yield pa.RecordBatch.from_arrays([pa.array([row["owner"]], pa.int64()), pa.array([row["pairs"]], pa.binary()),
-                                                  _cell(np.log10(probability), np.float32), _cell(count, np.int64)], ["owner", "known", "score", "counts"])
+        def rate(questions: pa.Table, totals: pa.Table) -> pa.Table:
+            seating = Seating(questions)
+            return pa.table({"known": pa.array([seating.pairs], pa.binary()), "score": _cell(seating.average(totals)[0], np.float32)})
 
-        return self._seated().mapInArrow(rate, "owner long, known binary, score binary, counts binary")
+        return self._by_owner(rate, "known binary, score binary")
 
     def scores(self) -> DataFrame:
         """For each document: doc_id, held_out, n_tokens, n_known (tokens seen in training), the log10 probability of the text, and the same under add-one smoothed word counts."""
         smallest = np.log10(self.training_tokens + self.vocabulary + 1)
 
-        def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for row in _rows(batches):
-                at = _find(_unpack_pairs(row["known"]), _unpack_pairs(row["pairs"]))[np.cumsum(_unpack(row["asked"], np.int32))]
-                runs, ends = _unpack(row["runs"], np.int64), np.cumsum(_unpack(row["sizes"], np.int32))[:-1]
-                each = lambda name, kind: pa.array([_pack(part, kind) for part in np.split(_unpack(row[name], kind)[at], ends)], pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array(runs), pa.array([row["owner"]] * len(runs), pa.int64()), each("score", np.float32), each("counts", np.int64)],
-                                                 ["run", "owner", "score", "counts"])
+        def answer(questions: pa.Table, totals: pa.Table) -> pa.Table:
+            seating = Seating(questions)
+            rated, counts = seating.average(totals)
+            answers = []
+            for row, at in zip(questions.select(["runs", "sizes", "asked"]).to_pylist(), np.split(seating.asked, np.cumsum(seating.sizes)[:-1])):
+                at, ends = at[np.cumsum(_unpack(row["asked"], np.int32))], np.cumsum(_unpack(row["sizes"], np.int32))[:-1]
+                answers += zip(_unpack(row["runs"], np.int64).tolist(), (_pack(x, np.float32) for x in np.split(rated[at], ends)), (_pack(x, np.int64) for x in np.split(counts[at], ends)))
+            run, score, count = zip(*answers)
+            return pa.table({"run": pa.array(run, pa.int64()), "owner": pa.array([seating.owner] * len(run), pa.int64()), "score": pa.array(score, pa.binary()), "counts": pa.array(count, pa.binary())})
 
         def score(runs: pa.Table, answers: pa.Table) -> pa.Table:
             (row,), answers = runs.to_pylist(), answers.sort_by("owner")  # owners follow the order of pairs
-            tokens, lengths = _unpack(row["tokens"], np.int32), _unpack(row["lengths"], np.int32)
+            _, _, tokens, lengths = _pairs_of_run(row)
             rated, counts = (np.concatenate([_unpack(a, kind) for a in answers[c].to_pylist()]) for c, kind in (("score", np.float32), ("counts", np.int64)))
             add = lambda values: np.add.reduceat(values[tokens], np.cumsum(lengths) - lengths)
             return pa.table({"doc_id": runs["doc_ids"].combine_chunks().flatten(), "held_out": pa.array(row["held_out"], pa.bool_()), "n_tokens": lengths.astype(np.int64),
                              "n_known": add((counts > 0).astype(np.int64)), "base_score": add(np.log10(counts + 1) - smallest), "score": add(rated.astype(np.float64))})
 
-        answers = self.questions.drop("trained").join(self.probabilities(), "owner").mapInArrow(answer, ANSWERS)
+        answers = _stored(self._by_owner(answer, ANSWERS), "answers")
         return (self.runs.select("run", "doc_ids", "held_out", "lengths", "tokens").groupBy("run").cogroup(answers.groupBy("run"))
                 .applyInArrow(score, f"doc_id {self.id_type}, held_out boolean, n_tokens long, n_known long, base_score double, score double"))
 
