@@ -6,7 +6,9 @@ union.  The work narrows in exact steps:
 1. N-grams go to the owners of their hash ranges, which count how many of each document's
    occur in another document.  With less than ``MIN_PERCENT`` of them shared, no link is possible.
 2. The remaining sets are grouped by n-grams they share among their rarest; whatever the common
-   order of n-grams, two sets that link must share one among the first of it.
+   order of n-grams, two sets that link must share one among the first of it.  The owners count
+   how many sets hold each n-gram, so that passages found in many texts chain no groups together,
+   however large the corpus.
 3. Each group is stored as a trie of sets, common n-grams first.  All sets walk it together:
    one overlap count serves every set below a node, and branches whose remaining length cannot
    reach the needed overlap are left out.
@@ -30,7 +32,6 @@ MIN_PERCENT = 75
 
 BYTES_PER_OWNER = 32_000_000   # of text whose n-grams one task counts
 SENT_AT_ONCE = 1_000_000       # n-grams that a task sorts by owner before sending
-COUNTERS = 1 << 20             # n-grams are counted by hash to order them by rarity; chance meetings only cost time
 SETS_TOGETHER = 1000           # small groups share tries of about so many sets
 BLOCK = 4000                   # most sets of one group in a trie; a larger group is joined block by block
 
@@ -38,25 +39,25 @@ _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 PARCELS = "owner long, sender long, keys binary, counts binary, grams binary"
 
 
-def _parcels(keys: list[int], sets: list[np.ndarray], owner_bits: int, width: str) -> Iterator[pa.RecordBatch]:
-    """Rows for the owners of n-grams: the first key as the sender's name, keys of the sets, how many n-grams of each, and the n-grams without the owner's bits."""
+def _parcels(keys: list[int], sets: list[np.ndarray], owner_bits: int) -> Iterator[pa.RecordBatch]:
+    """Rows for the owners of n-grams: the first key as the sender's name, keys of the sets, how many n-grams of each, and four bytes of each n-gram after the owner's bits."""
     grams = np.concatenate(sets) * _SPREAD
     number = np.repeat(np.arange(len(sets)), list(map(len, sets)))
     owner = (grams >> np.uint64(64 - owner_bits)).astype(np.int32) if owner_bits else np.zeros(len(grams), np.int32)
     order = np.argsort(owner.astype(np.uint16) if owner_bits <= 16 else owner, kind="stable")
     number, keys = number[order], np.array(keys, np.int64)
-    rest = (grams[order] << np.uint64(owner_bits)) >> np.uint64(64 - 8 * np.dtype(width).itemsize)
+    rest = ((grams[order] << np.uint64(owner_bits)) >> np.uint64(32)).astype(np.uint32)
     rows, ends = [], np.searchsorted(owner[order], np.arange((1 << owner_bits) + 1))
     for own, (a, b) in enumerate(zip(ends[:-1].tolist(), ends[1:].tolist())):
         if b > a:
             heads = np.flatnonzero(np.diff(number[a:b], prepend=-1))
-            rows.append((own, keys[number[a:b][heads]].tobytes(), np.diff(heads, append=b - a).astype(np.int32).tobytes(), rest[a:b].astype(width).tobytes()))
+            rows.append((own, keys[number[a:b][heads]].tobytes(), np.diff(heads, append=b - a).astype(np.int32).tobytes(), rest[a:b].tobytes()))
     columns = list(zip(*rows))
     yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), pa.array([keys[0]] * len(rows), pa.int64()), *(pa.array(c, pa.binary()) for c in columns[1:])],
                                      ["owner", "sender", "keys", "counts", "grams"])
 
 
-def _send(pairs: Iterator[tuple[int, np.ndarray]], owner_bits: int, width: str) -> Iterator[pa.RecordBatch]:
+def _send(pairs: Iterator[tuple[int, np.ndarray]], owner_bits: int) -> Iterator[pa.RecordBatch]:
     keys, sets, size = [], [], 0
     for key, own in pairs:
         if len(own):
@@ -64,20 +65,20 @@ def _send(pairs: Iterator[tuple[int, np.ndarray]], owner_bits: int, width: str)
             sets.append(own)
             size += len(own)
         if size >= SENT_AT_ONCE:
-            yield from _parcels(keys, sets, owner_bits, width)
+            yield from _parcels(keys, sets, owner_bits)
             keys, sets, size = [], [], 0
     if sets:
-        yield from _parcels(keys, sets, owner_bits, width)
+        yield from _parcels(keys, sets, owner_bits)
 
 
-def _received(parcels: pa.Table, width: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _received(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     read = lambda name, kind: np.frombuffer(b"".join(parcels[name].to_pylist()), kind)
-    return read("keys", np.int64), read("counts", np.int32), read("grams", width)
+    return read("keys", np.int64), read("counts", np.int32), read("grams", np.uint32)
 
 
 def _count_shared(parcels: pa.Table) -> pa.Table:
     """An answer to each parcel: for each of its sets, how many of the n-grams came from other sets too."""
-    _, counts, grams = _received(parcels, "<u4")
+    _, counts, grams = _received(parcels)
     ordered = np.sort(grams)
     twice = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
     shared = twice[np.minimum(np.searchsorted(twice, grams), len(twice) - 1)] == grams if len(twice) else np.zeros(len(grams), bool)
@@ -97,7 +98,7 @@ def _add_answers(answers: pa.Table) -> pa.Table:
 
 def _chain_sharing(parcels: pa.Table) -> pa.Table:
     """Edges that connect all sets with an n-gram in common."""
-    keys, counts, grams = _received(parcels, "<u8")
+    keys, counts, grams = _received(parcels)
     keys = np.repeat(keys, counts)
     order = np.lexsort((keys, grams))
     keys, grams = keys[order], grams[order]
@@ -106,22 +107,51 @@ def _chain_sharing(parcels: pa.Table) -> pa.Table:
     return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
 
-def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(COUNTERS, np.int32)
-    for batch in batches:
-        for packed in batch.column(0).to_pylist():
-            np.add.at(counts, _counter(np.frombuffer(packed, np.uint64)), 1)
-    pieces = np.split(counts, max(1, COUNTERS >> 12))
-    yield pa.RecordBatch.from_arrays([pa.array(range(len(pieces)), pa.int64()), pa.array([p.tobytes() for p in pieces], pa.binary())], ["piece", "counts"])
+def _count_holders(parcels: pa.Table) -> pa.Table:
+    """Each parcel with the rank of its n-grams by the number of sets that hold them, on a scale of logarithms."""
+    grams = _received(parcels)[2]
+    _, at, counts = np.unique(grams, return_inverse=True, return_counts=True)
+    ranks = np.minimum(10 * np.log2(counts), 255).astype(np.uint8)[at]
+    ends = np.cumsum([len(g) // 4 for g in parcels["grams"].to_pylist()])[:-1]
+    return parcels.append_column("ranks", pa.array([part.tobytes() for part in np.split(ranks, ends)], pa.binary()))
 
 
-def _counter(grams: np.ndarray) -> np.ndarray:
-    return (grams >> np.uint64(64 - COUNTERS.bit_length() + 1)).astype(np.int64)
+def _rarest_grams(parcels: pa.Table) -> pa.Table:
+    """A sender's parcels again, with only as many of each set's rarest n-grams as a link cannot do without.
 
+    N-grams are told apart by their owner and the four bytes sent, so a few may pass for one.
+    They are still counted singly, and whoever holds either is grouped with both: no link is lost.
+    """
+    keys, counts, grams = _received(parcels)
+    ranks = np.frombuffer(b"".join(parcels["ranks"].to_pylist()), np.uint8)
+    owner = np.repeat(parcels["owner"].to_numpy(), [len(r) for r in parcels["ranks"].to_pylist()])
+    keys, number = np.unique(keys, return_inverse=True)
+    number = np.repeat(number, counts)
+    order = np.lexsort((grams, owner, ranks, number))
+    sizes = np.bincount(number, minlength=len(keys))
+    place = np.arange(len(order)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    first = order[place < np.repeat(sizes + (-MIN_PERCENT * sizes // 100) + 1, sizes)]
+    first = first[np.lexsort((number[first], owner[first]))]
+    number, owner, grams = number[first], owner[first], grams[first]
+    rows, ends = [], np.flatnonzero(np.diff(owner, prepend=-1, append=-1))
+    for a, b in zip(ends[:-1].tolist(), ends[1:].tolist()):
+        heads = np.flatnonzero(np.diff(number[a:b], prepend=-1))
+        rows.append((int(owner[a]), keys[number[a:b][heads]].tobytes(), np.diff(heads, append=b - a).astype(np.int32).tobytes(), grams[a:b].tobytes()))
+    columns = list(zip(*rows))
+    return pa.table({"owner": pa.array(columns[0], pa.int64()), **{name: pa.array(c, pa.binary()) for name, c in zip(("keys", "counts", "grams"), columns[1:])}})
+
+
+def group_by_rare_grams(sets: DataFrame, owner_bits: int) -> DataFrame:
+    """(node, component) for the ``sets`` (key, grams: packed 64-bit hashes) that share n-grams among their rarest; sets that link are in one component."""
+    def send(batches):
+        yield from _send(((key, np.frombuffer(packed, np.uint64)) for batch in batches
+                          for key, packed in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())), owner_bits)
 
-def _add_counts(rows: pa.Table) -> pa.Table:
-    total = sum(np.frombuffer(c, np.int32) for c in rows["counts"].to_pylist())
-    return pa.table({"piece": rows["piece"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
+    sharing = (sets.select("key", "grams").mapInArrow(send, PARCELS)
+               .groupBy("owner").applyInArrow(_count_holders, PARCELS + ", ranks binary")
+               .groupBy("sender").applyInArrow(_rarest_grams, "owner long, keys binary, counts binary, grams binary")
+               .groupBy("owner").applyInArrow(_chain_sharing, "a long, b long"))
+    return connected_components(sharing)
 
 
 class SetTrie:
@@ -231,7 +261,7 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     owner_bits = max(0, ((base.agg(F.sum("size")).first()[0] or 0) // BYTES_PER_OWNER).bit_length())
 
     def send_all(batches):
-        yield from _send((pair for batch in batches for pair in zip(batch.column(0).to_pylist(), words.shingle_sets(batch.column(1), WORDS))), owner_bits, "<u4")
+        yield from _send((pair for batch in batches for pair in zip(batch.column(0).to_pylist(), words.shingle_sets(batch.column(1), WORDS))), owner_bits)
 
     copies = base.groupBy("key").agg(F.count("*").alias("copies"))
     sizes = stored(keyed.select("key", "text").mapInArrow(send_all, PARCELS)
@@ -255,21 +285,7 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     sets = stored(keyed.select("key", "text").join(possible, "key", "left_semi").mapInArrow(make_sets, "key long, same_as long, grams binary"), "sets")
     distinct = sets.where("grams is not null").select("key", "grams")
 
-    kind = "piece long, counts binary"
-    pieces = distinct.select("grams").mapInArrow(_count_grams, kind).groupBy("piece").applyInArrow(lambda rows: _add_counts(rows), kind).toArrow()
-    frequency = spark.sparkContext.broadcast(np.frombuffer(b"".join(pieces.sort_by("piece")["counts"].to_pylist()), np.int32))
-
-    def send_first(batches):
-        def firsts():
-            for batch in batches:
-                for key, packed in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                    own = np.frombuffer(packed, np.uint64)
-                    own = own[np.lexsort((own, frequency.value[_counter(own)]))]
-                    yield key, own[:len(own) - -(-MIN_PERCENT * len(own) // 100) + 1]
-        yield from _send(firsts(), owner_bits, "<u8")
-
-    sharing = distinct.mapInArrow(send_first, PARCELS).groupBy("owner").applyInArrow(_chain_sharing, "a long, b long")
-    groups = connected_components(sharing)
+    groups = group_by_rare_grams(distinct, owner_bits)
 
     # small groups share tries; a group above BLOCK sets is cut into blocks, and each pair of blocks meets once
     counted = groups.groupBy("component").agg(F.count("*").alias("members"))
