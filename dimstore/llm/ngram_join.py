@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from dimstore.llm import words
 from dimstore.llm.components import connected_components
-from dimstore.session import broadcast_if_small, scratch_path
+from dimstore.session import broadcast_if_small, saved_and_freed
 
 WORDS = 5
 MIN_PERCENT = 75
@@ -151,7 +151,7 @@ def group_by_rare_grams(sets: DataFrame, owner_bits: int) -> DataFrame:
                .groupBy("owner").applyInArrow(_count_holders, PARCELS + ", ranks binary")
                .groupBy("sender").applyInArrow(_rarest_grams, "owner long, keys binary, counts binary, grams binary")
                .groupBy("owner").applyInArrow(_chain_sharing, "a long, b long"))
-    return connected_components(sharing)
+    return connected_components(saved_and_freed(sharing, "sharing"))
 
 
 class SetTrie:
@@ -248,23 +248,17 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     ids unless a component has no other.  The document with the smallest doc_id is kept; of
     several that share it, the one with the smallest key.
     """
-    spark = docs.sparkSession
     text = F.coalesce("text", F.lit(""))
     keyed = docs.select("doc_id", document_key(F.col("doc_id"), F.col("text")).alias("key"), text.alias("text"))
 
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        path = scratch_path(spark, name)
-        df.write.parquet(path)
-        return spark.read.parquet(path)
-
-    base = stored(keyed.select("doc_id", "key", F.octet_length("text").alias("size")), "documents")
+    base = saved_and_freed(keyed.select("doc_id", "key", F.octet_length("text").alias("size")), "documents")
     owner_bits = max(0, ((base.agg(F.sum("size")).first()[0] or 0) // BYTES_PER_OWNER).bit_length())
 
     def send_all(batches):
         yield from _send((pair for batch in batches for pair in zip(batch.column(0).to_pylist(), words.shingle_sets(batch.column(1), WORDS))), owner_bits)
 
     copies = base.groupBy("key").agg(F.count("*").alias("copies"))
-    sizes = stored(keyed.select("key", "text").mapInArrow(send_all, PARCELS)
+    sizes = saved_and_freed(keyed.select("key", "text").mapInArrow(send_all, PARCELS)
                    .groupBy("owner").applyInArrow(_count_shared, "sender long, keys binary, counts binary, shared binary")
                    .groupBy("sender").applyInArrow(_add_answers, "key long, n long, shared long")
                    .groupBy("key").agg(F.sum("n").alias("n"), F.sum("shared").alias("shared"))
@@ -282,7 +276,7 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(same, pa.int64()), pa.array(grams, pa.binary())], ["key", "same_as", "grams"])
 
     possible = broadcast_if_small(sizes.where("possible").select("key"), materialized=True)
-    sets = stored(keyed.select("key", "text").join(possible, "key", "left_semi").mapInArrow(make_sets, "key long, same_as long, grams binary"), "sets")
+    sets = saved_and_freed(keyed.select("key", "text").join(possible, "key", "left_semi").mapInArrow(make_sets, "key long, same_as long, grams binary"), "sets")
     distinct = sets.where("grams is not null").select("key", "grams")
 
     groups = group_by_rare_grams(distinct, owner_bits)
@@ -298,10 +292,10 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     tries = (placed.join(distinct, "key").select("*", meets)
              .select("key", "grams", "block", "blocks", "group", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
                      (F.col("block") != F.col("other")).alias("across")))
-    links = tries.groupBy("group", "blocks", "low", "high").applyInArrow(lambda rows: _link_group(rows), "a long, b long")
+    links = saved_and_freed(tries.groupBy("group", "blocks", "low", "high").applyInArrow(lambda rows: _link_group(rows), "a long, b long"), "links")
     linked = connected_components(links.union(sets.where("key <> same_as").select("key", "same_as")))
 
-    members = stored(base.select("doc_id", "key").join(linked.withColumnRenamed("node", "key"), "key"), "members")
+    members = saved_and_freed(base.select("doc_id", "key").join(linked.withColumnRenamed("node", "key"), "key"), "members")
     named = members.groupBy("component").agg(F.min("doc_id").alias("component_id"), F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))["key"].alias("kept_key"))
     labels = members.select("key", "component").distinct().join(named, "component").select("key", "component_id", "kept_key")
     return (base.select("doc_id", "key").join(sizes.select("key", "n_shingles"), "key", "left").join(labels, "key", "left")

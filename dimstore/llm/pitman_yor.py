@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimstore.llm import words
-from dimstore.session import scratch_path
+from dimstore.session import saved_and_freed
 
 DISCOUNT, STRENGTH = 0.8, 20.0          # of context restaurants
 PARENT_DISCOUNT, PARENT_STRENGTH = 0.7, 20.0
@@ -39,8 +39,6 @@ TOKENS_PER_OWNER = 1_500_000  # tokens of all runs for each owner of words
 OWNERS_PER_KEEPER = 8        # keepers of contexts are fewer, as owners send them sums
 RUNS_TOGETHER = 64           # runs whose questions to one owner are merged in a task
 
-FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 START, END = (np.uint64(x) for x in (0x5851F42D4C957F2D, 0x14057B7EF767814F))
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -337,18 +335,6 @@ class Seating:
                                           ["keeper", "owner", "contexts", "customers", "tables", "whole"])
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    """Write a table to the shared folder and free the disk space of the shuffles that led to it."""
-    path, conf = scratch_path(df.sparkSession, name), df.sparkSession.conf
-    before = conf.get(FREE_SHUFFLES)
-    conf.set(FREE_SHUFFLES, "true")
-    try:
-        df.write.parquet(path, compression="zstd")
-    finally:
-        conf.set(FREE_SHUFFLES, before)
-    return df.sparkSession.read.parquet(path)
-
-
 class LanguageModel:
     """A fitted model together with the corpus it was fitted to, both in stored tables."""
 
@@ -356,12 +342,12 @@ class LanguageModel:
         """``docs`` has doc_id and text; the rows where ``held_out`` is not true are learnt from."""
         self.id_type = docs.schema["doc_id"].dataType.simpleString()
 
-        self.runs = _stored(docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text").mapInArrow(
+        self.runs = saved_and_freed(docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text").mapInArrow(
             _read_runs, f"run long, n_tokens long, doc_ids array<{self.id_type}>, held_out array<boolean>, lengths binary, tokens binary, words binary"), "runs")
         n_runs, n_tokens = self.runs.agg(F.count("*"), F.coalesce(F.sum("n_tokens"), F.lit(0))).first()
         owner_bits = int(n_tokens // TOKENS_PER_OWNER).bit_length()
         part = F.pmod(F.xxhash64("run"), F.lit(-(-n_runs // RUNS_TOGETHER) or 1))
-        self.questions = _stored(self.runs.select("run", "held_out", "lengths", "tokens", "words").mapInArrow(_ask(owner_bits), QUESTIONS)
+        self.questions = saved_and_freed(self.runs.select("run", "held_out", "lengths", "tokens", "words").mapInArrow(_ask(owner_bits), QUESTIONS)
                                 .groupBy("owner", part.alias("part")).applyInArrow(lambda rows: _merge(rows), MERGED), "questions")
         self.keeper_bits = max(0, owner_bits + 1 - OWNERS_PER_KEEPER.bit_length())
         self.totals = docs.sparkSession.createDataFrame([], TOTALS)
@@ -387,7 +373,7 @@ class LanguageModel:
 
         totals = (self._by_owner(seat, REPORTS).groupBy("keeper").applyInArrow(lambda reports: _sum_up(reports), SUMS)
                   .groupBy("owner").applyInArrow(lambda sums: _hand_back(sums, number), TOTALS))
-        self.totals = self.totals.union(_stored(totals, "totals"))
+        self.totals = self.totals.union(saved_and_freed(totals, "totals"))
 
     def probabilities(self) -> DataFrame:
         """For each owner: its pairs, and the log10 probability of each."""
@@ -420,7 +406,7 @@ class LanguageModel:
             return pa.table({"doc_id": runs["doc_ids"].combine_chunks().flatten(), "held_out": pa.array(row["held_out"], pa.bool_()), "n_tokens": lengths.astype(np.int64),
                              "n_known": add((counts > 0).astype(np.int64)), "base_score": add(np.log10(counts + 1) - smallest), "score": add(rated.astype(np.float64))})
 
-        answers = _stored(self._by_owner(answer, ANSWERS), "answers")
+        answers = saved_and_freed(self._by_owner(answer, ANSWERS), "answers")
         return (self.runs.select("run", "doc_ids", "held_out", "lengths", "tokens").groupBy("run").cogroup(answers.groupBy("run"))
                 .applyInArrow(score, f"doc_id {self.id_type}, held_out boolean, n_tokens long, n_known long, base_score double, score double"))
 
