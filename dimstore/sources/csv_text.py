@@ -119,9 +119,12 @@ def parse_lines(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
 
 
 def accepted_records(parsed: DataFrame) -> DataFrame:
-    """Records of files without a single malformed record."""
+    """Records of files without a single malformed record.
+
+    The list of bad files is broadcast, so that a long file's records stay spread over many tasks.
+    """
     bad = parsed.where(F.col("problem").isNotNull()).select("file_name").distinct()
-    return parsed.join(bad, "file_name", "left_anti").select("file_name", "line_no", *LANDED_TEXT_COLUMNS)
+    return parsed.join(F.broadcast(bad), "file_name", "left_anti").select("file_name", "line_no", *LANDED_TEXT_COLUMNS)
 
 
 def rejected_files(parsed: DataFrame) -> DataFrame:

@@ -140,3 +140,17 @@ def test_incoming_files_are_landed_and_rejected_ones_reported(spark, data_root,
     rejected = spark.read.parquet(str(tmp_path / "incoming" / "rejected_files"))
     assert {r.file_name: (r.first_bad_line, r.problem) for r in rejected.collect()} == first_bad
     assert landed.where(F.col("profit").endswith("\r")).count() == 0
+
+
+def test_records_are_not_dealt_out_by_file(spark):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        columns = [f"'x' AS {c}" for c in LANDED_TEXT_COLUMNS]
+        parsed = spark.range(8).selectExpr("IF(id < 6, 'a', 'b') AS file_name", "id AS line_no", "IF(id = 7, 'bad_quote', NULL) AS problem", *columns)
+        accepted = accepted_records(parsed)
+        assert "SortMergeJoin" not in accepted._jdf.queryExecution().executedPlan().toString()
+        assert {r["line_no"] for r in accepted.collect()} == set(range(6))
+    finally:
+        spark.conf.set(threshold, before)
