@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from dimstore.operators.lookup import resolve_current
 from dimstore.operators.staging import POSITION_COLUMNS, TEXT_HASH, with_text_hash
 from dimstore.operators.upsert import latest_per_key
-from dimstore.plans.backfill import STAGED_COLUMNS
 from dimstore.plans.nightly import FACT_PART, commit_tables, replay_tables, rewritten_fact
-from dimstore.plans.replay import NIGHT, Replay
+from dimstore.plans.replay import NIGHT, STAGED_COLUMNS, Replay
 from dimstore.plans.specs import BY_NAME, CALENDAR_END, CALENDAR_START
 from dimstore.plans.store import WarehouseStore
 from dimstore.plans.warehouse_jobs import build

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 from dimstore.plans.specs import BY_NAME, DIMENSIONS
 
@@ -53,3 +54,10 @@ def rows_of(df) -> list[dict]:
 
 def spec_of(table):
     return BY_NAME[table]
+
+
+def moved_columns(df) -> list[set[str]]:
+    """The columns that each exchange of ``df``'s plan moves."""
+    plan = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    moved = re.findall(r"^\(\d+\) Exchange.*\nInput \[\d+\]: \[(.*)\]", plan, re.MULTILINE)
+    return [{column.split("#")[0].strip() for column in columns.split(",")} for columns in moved]
