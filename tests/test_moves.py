@@ -6,6 +6,7 @@ import pytest
 
 from dimstore.operators.staging import stage_sales, with_text_hash
 from dimstore.plans.replay import NIGHT, STAGED_COLUMNS, fact_log, resolved_lines
+from dimstore.reports.quality import duplicate_row_ids
 from dimstore.schema import LANDED_TEXT_COLUMNS
 from helpers import moved_columns
 
@@ -49,3 +50,10 @@ def test_lines_enter_once_and_each_keeps_its_own_reason(spark):
         ("2025-01-01", 4, "no_product"), ("2025-01-02", 2, "no_customer"), ("2025-01-02", 3, "null_row_id"), ("2025-01-02", 4, "null_row_id")]
     entered = sorted((r[NIGHT], r["line_no"], r["is_new"], r["replaced_on"], r["revenue"], r["discount_amount"]) for r in lines if r["entered"])
     assert entered == [(FIRST, 3, True, SECOND, 10.0, 5.0), (SECOND, 1, False, None, 12.0, 6.0)]
+
+def test_repeated_row_ids_are_found_without_moving_text(spark, no_broadcast, tmp_path):
+    lines = landed(spark, (FIRST, 2, {}), (FIRST, 2, {}), (FIRST, 3, {"profit": None}), (FIRST, 4, {"profit": ""}), (SECOND, 2, {}))
+    lines.write.parquet(f"{tmp_path}/sales_rows.parquet")
+    found = duplicate_row_ids(spark, str(tmp_path))
+    assert [tuple(r) for r in found.collect()] == [(FIRST, "1", 4, 3, 3, True)]
+    assert not any("product_name" in columns for columns in moved_columns(found))
