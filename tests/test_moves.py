@@ -3,9 +3,11 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from dimstore.operators.staging import stage_sales, with_text_hash
 from dimstore.plans.replay import NIGHT, STAGED_COLUMNS, fact_log, resolved_lines
+from dimstore.plans.store import WarehouseStore
 from dimstore.reports.quality import duplicate_row_ids
 from dimstore.schema import LANDED_TEXT_COLUMNS
 from helpers import moved_columns
@@ -57,3 +59,10 @@ def test_repeated_row_ids_are_found_without_moving_text(spark, no_broadcast, tmp
     found = duplicate_row_ids(spark, str(tmp_path))
     assert [tuple(r) for r in found.collect()] == [(FIRST, "1", 4, 3, 3, True)]
     assert not any("product_name" in columns for columns in moved_columns(found))
+
+
+def test_a_commit_works_its_rows_out_once(spark, tmp_path):
+    # every time these rows are worked out they fall into other parts
+    rows = spark.range(5).withColumn("part", F.expr("reflect('java.util.UUID', 'randomUUID')"))
+    stored = WarehouseStore(spark, str(tmp_path)).commit({}, partitioned={"numbers": (rows, "part", None)})
+    assert sorted(r["id"] for r in stored["numbers"].collect()) == [0, 1, 2, 3, 4]
