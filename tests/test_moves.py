@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dimstore.operators.staging import stage_sales, with_text_hash
+from dimstore.plans.quarantine import possibly_among
 from dimstore.plans.replay import NIGHT, STAGED_COLUMNS, fact_log, resolved_lines
 from dimstore.plans.store import WarehouseStore
 from dimstore.reports.quality import duplicate_row_ids
@@ -61,6 +62,14 @@ def test_repeated_row_ids_are_found_without_moving_text(spark, no_broadcast, tmp
     assert not any("product_name" in columns for columns in moved_columns(found))
 
 
+def test_lines_are_told_from_wanted_ones_where_they_are(spark, no_broadcast):
+    lines = spark.range(-5000, 5000).select(F.col("id").alias("hash"), F.lit("whole text").alias("text"))
+    wanted = lines.where("hash % 50 = 0 OR hash IN (-1, 1, 4095)").select("hash")
+    left = possibly_among(lines, wanted, "hash", bits=1 << 16)
+    assert sorted(left.collect()) == sorted(lines.join(wanted, "hash").select("hash", "text").collect())
+    assert not any("text" in columns for columns in moved_columns(left))
+
+
 def test_a_commit_works_its_rows_out_once(spark, tmp_path):
     # every time these rows are worked out they fall into other parts
     rows = spark.range(5).withColumn("part", F.expr("reflect('java.util.UUID', 'randomUUID')"))
