@@ -62,6 +62,15 @@ def warehouse_first_load(spark: SparkSession, data_dir: str, store_root: str | N
     return created.join(_table_counts(loaded.tables), "table_name")
 
 
+def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows of two tables with the same columns, and how many rows one of them has and the other lacks; a digest stands for each row."""
+    row = F.unhex(F.sha2(F.to_json(F.struct(*before.columns)), 256)).alias("row")
+    sides = before.select(row, F.lit(1).alias("b"), F.lit(0).alias("a")).union(after.select(row, F.lit(0), F.lit(1)))
+    rows = sides.groupBy("row").agg(F.sum("b").alias("b"), F.sum("a").alias("a"))
+    total = lambda column, name: F.coalesce(F.sum(column), F.lit(0)).cast("bigint").alias(name)
+    return rows.agg(total("b", "rows_before"), total("a", "rows_after"), total(F.abs(F.col("b") - F.col("a")), "changed_rows"))
+
+
 def reload_unchanged_night(spark: SparkSession, data_dir: str, night: str = "2025-03-31",
                            store_root: str | None = None) -> DataFrame:
     """Load an already loaded night again and show per table that nothing changed."""
@@ -69,14 +78,7 @@ def reload_unchanged_night(spark: SparkSession, data_dir: str, night: str = "202
     sales_rows = read_sales_rows(spark, data_dir)
     before = commit_tables(store, replay_tables(build(spark, data_dir)), night)
     after = load_and_commit(store, night_rows(sales_rows, night), night).tables
-    parts = []
-    for name in TABLES:
-        b, a = before[name], after[name]
-        changed = b.exceptAll(a).unionByName(a.exceptAll(b))
-        sides = [df.select(F.lit(side).alias("side")) for side, df in (("rows_before", b), ("rows_after", a), ("changed_rows", changed))]
-        count = lambda side: F.count(F.when(F.col("side") == side, 1)).alias(side)
-        parts.append(sides[0].union(sides[1]).union(sides[2]).agg(*map(count, ("rows_before", "rows_after", "changed_rows")))
-                     .select(F.lit(name).alias("table_name"), "*"))
+    parts = [_differences(before[name], after[name]).select(F.lit(name).alias("table_name"), "*") for name in TABLES]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

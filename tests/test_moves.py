@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dimstore.operators.staging import stage_sales, with_text_hash
+from dimstore.plans.nightly_jobs import _differences
 from dimstore.plans.quarantine import possibly_among
 from dimstore.plans.replay import NIGHT, STAGED_COLUMNS, fact_log, resolved_lines
 from dimstore.plans.store import WarehouseStore
@@ -75,3 +76,11 @@ def test_a_commit_works_its_rows_out_once(spark, tmp_path):
     rows = spark.range(5).withColumn("part", F.expr("reflect('java.util.UUID', 'randomUUID')"))
     stored = WarehouseStore(spark, str(tmp_path)).commit({}, partitioned={"numbers": (rows, "part", None)})
     assert sorted(r["id"] for r in stored["numbers"].collect()) == [0, 1, 2, 3, 4]
+
+
+def test_differences_count_repeated_and_missing_rows_moving_only_digests(spark):
+    before = spark.createDataFrame([("a", 1), ("a", 1), ("b", None), ("", 2)], "name string, n int")
+    after = spark.createDataFrame([("a", 1), ("b", None), (None, 2)], "name string, n int")
+    found = _differences(before, after)
+    assert tuple(found.first()) == (4, 3, 3)
+    assert not any("name" in columns for columns in moved_columns(found))
