@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from dimstore.operators.lookup import with_place_keys
 from dimstore.operators.staging import stage_sales, with_text_hash
 from dimstore.plans.nightly_jobs import _differences
 from dimstore.plans.quarantine import possibly_among
@@ -55,6 +56,18 @@ def test_lines_enter_once_and_each_keeps_its_own_reason(spark):
     entered = sorted((r[NIGHT], r["line_no"], r["is_new"], r["replaced_on"], r["revenue"], r["discount_amount"]) for r in lines if r["entered"])
     assert entered == [(FIRST, 3, True, SECOND, 10.0, 5.0), (SECOND, 1, False, None, 12.0, 6.0)]
 
+
+def test_keys_travel_in_place_of_the_text_they_were_found_by(spark):
+    lines = [(FIRST, 2, {}), (FIRST, 3, {"row_id": "2", "city": "Village"}), (FIRST, 4, {"row_id": "3", "ship_mode": None, "postal_code": "9"})]
+    city = spark.createDataFrame([("1", FIRST, 7, "Town")], f"postal_code string, {NIGHT} date, city_key long, city_name string")
+    ship_mode = spark.createDataFrame([("Air", FIRST, 8)], f"ship_mode string, {NIGHT} date, ship_mode_key long")
+    place = ["line_no", "postal_code", "city", "city_key", "ship_mode", "ship_mode_key"]
+    travelling = with_place_keys(stage_sales(landed(spark, *lines)), city, ship_mode).select(*place)
+    assert sorted(map(tuple, travelling.collect())) == [(2, None, None, 7, None, 8), (3, "1", "Village", None, None, 8), (4, "9", "Town", None, None, None)]
+    arrived = resolved(spark, *lines).select("line_no", "postal_code", "city", "ship_mode")
+    assert sorted(map(tuple, arrived.collect())) == [(2, "1", "Town", "Air"), (3, "1", "Village", "Air"), (4, "9", "Town", None)]
+
+
 def test_repeated_row_ids_are_found_without_moving_text(spark, no_broadcast, tmp_path):
     lines = landed(spark, (FIRST, 2, {}), (FIRST, 2, {}), (FIRST, 3, {"profit": None}), (FIRST, 4, {"profit": ""}), (SECOND, 2, {}))
     lines.write.parquet(f"{tmp_path}/sales_rows.parquet")
