@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from dimstore.operators.lookup import resolve_current
 from dimstore.operators.staging import POSITION_COLUMNS, TEXT_HASH, with_text_hash
-from dimstore.operators.upsert import latest_per_key
+from dimstore.operators.upsert import latest_per_key, possibly_among
 from dimstore.plans.nightly import FACT_PART, commit_tables, replay_tables, rewritten_fact
 from dimstore.plans.replay import NIGHT, STAGED_COLUMNS, Replay
 from dimstore.plans.specs import BY_NAME, CALENDAR_END, CALENDAR_START
@@ -33,22 +33,6 @@ def _same_line(prefix: str) -> Column:
     return reduce(and_, [F.col(c).eqNullSafe(F.col(prefix + c)) for c in LINE])
 
 
-def possibly_among(lines: DataFrame, wanted: DataFrame, column: str, bits: int = 1 << 27) -> DataFrame:
-    """Drop most ``lines`` whose hash in ``column`` is not in ``wanted``, and none of the others.
-
-    The wanted hashes are marked in a bitmap of at most ``bits`` (16 MB), which every task gets.  So the
-    lines need not be moved to be told apart, however many are wanted.
-    """
-    place = F.pmod(F.col(column), F.lit(bits)) + 1
-    marked = (wanted.select(F.bitmap_bucket_number(place).alias("_bucket"), F.bitmap_bit_position(place).alias("_bit"))
-              .repartition("_bucket").groupBy("_bucket").agg(F.bitmap_construct_agg("_bit").alias("_marks")))
-    bit = F.bitmap_bit_position(place)
-    byte = F.conv(F.hex(F.substring("_marks", F.shiftright(bit, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    is_marked = F.floor(byte / F.pow(F.lit(2), bit % 8)) % 2 == 1
-    return (lines.withColumn("_bucket", F.bitmap_bucket_number(place)).join(F.broadcast(marked), "_bucket")
-            .where(is_marked).select(*lines.columns))
-
-
 def replace_nights(lines: DataFrame, nights: Iterable[dt.date], path: str) -> DataFrame:
     """Make ``lines`` all that the quarantine table at ``path`` holds of ``nights``; its other nights stay as they are.
 

@@ -56,8 +56,16 @@ def spec_of(table):
     return BY_NAME[table]
 
 
+def _plan(df) -> str:
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+
+
+def plan_steps(df) -> list[str]:
+    """The operators of ``df``'s plan, each after those it reads from."""
+    return re.findall(r"^\(\d+\) (\w+)", _plan(df), re.MULTILINE)
+
+
 def moved_columns(df) -> list[set[str]]:
     """The columns that each exchange of ``df``'s plan moves."""
-    plan = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
-    moved = re.findall(r"^\(\d+\) Exchange.*\nInput \[\d+\]: \[(.*)\]", plan, re.MULTILINE)
+    moved = re.findall(r"^\(\d+\) Exchange.*\nInput \[\d+\]: \[(.*)\]", _plan(df), re.MULTILINE)
     return [{column.split("#")[0].strip() for column in columns.split(",")} for columns in moved]

@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from dimstore.operators.lookup import with_place_keys
 from dimstore.operators.staging import stage_sales, with_text_hash
+from dimstore.operators.upsert import rows_of_keys
+from dimstore.plans import nightly
 from dimstore.plans.nightly_jobs import _differences
 from dimstore.plans.quarantine import possibly_among
 from dimstore.plans.replay import NIGHT, STAGED_COLUMNS, fact_log, resolved_lines
 from dimstore.plans.store import WarehouseStore
 from dimstore.reports.quality import duplicate_row_ids
-from dimstore.schema import LANDED_TEXT_COLUMNS
-from helpers import moved_columns
+from dimstore.schema import FACT_SCHEMA, LANDED_TEXT_COLUMNS
+from dimstore.session import reliable_checkpoint
+from helpers import moved_columns, plan_steps
 
 FIRST, SECOND = dt.date(2025, 1, 1), dt.date(2025, 1, 2)
 
@@ -97,3 +100,27 @@ def test_differences_count_repeated_and_missing_rows_moving_only_digests(spark):
     found = _differences(before, after)
     assert tuple(found.first()) == (4, 3, 3)
     assert not any("name" in columns for columns in moved_columns(found))
+
+
+def test_many_keys_are_looked_for_without_moving_the_other_rows(spark, no_broadcast):
+    rows = spark.range(2000).select(F.col("id").cast("string").alias("row_id"), F.lit("whole text").alias("text"))
+    keys = reliable_checkpoint(rows.where("id % 100 = 7").select("row_id").union(spark.createDataFrame([("new",)], "row_id string")))
+    found = rows_of_keys(rows, keys, "row_id", limit=0)
+    assert {r["row_id"] for r in found.collect()} == {str(i) for i in range(7, 2000, 100)}
+    assert "BroadcastHashJoin" in plan_steps(found)  # the bitmap by which most rows are left out before any is moved
+
+
+@pytest.mark.parametrize("most_files", [0, 8])
+def test_a_load_writes_facts_that_stay_where_they_are_read(spark, tmp_path, monkeypatch, most_files):
+    monkeypatch.setattr(nightly, "MOST_FILES", most_files)
+    facts = lambda *rows: spark.createDataFrame([{"row_id": r, "order_date_key": day, "quantity": n} for r, day, n in rows], FACT_SCHEMA)
+    part = nightly.fact_partition(buckets=1)
+    first = facts(("1", 20250101, 1), ("2", 20250102, 1), ("3", 20250201, 1), ("4", 20250301, 1)).withColumn(nightly.FACT_PART, part)
+    store = WarehouseStore(spark, str(tmp_path))
+    stored = store.commit({}, partitioned={"fact_sales": (first, nightly.FACT_PART, None)})["fact_sales"]
+    after, touched = nightly.rewritten_fact(store, stored, reliable_checkpoint(facts(("2", 20250203, 2), ("5", 20250204, 2))), buckets=1)
+    steps = plan_steps(after)
+    assert touched == {"202501-0", "202502-0"}
+    assert sorted((r["row_id"], r[nightly.FACT_PART], r["quantity"]) for r in after.collect()) == [
+        ("1", "202501-0", 1), ("2", "202502-0", 2), ("3", "202502-0", 1), ("5", "202502-0", 2)]
+    assert ("Exchange" in steps[steps.index("Union"):]) == (most_files == 0)
