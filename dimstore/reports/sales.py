@@ -56,17 +56,20 @@ def sales_geo_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_by_category_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarterly sales, profit and margin per category and subcategory of the product version sold."""
+    """Quarterly sales, profit and margin per category and subcategory of the product version sold.
+
+    Facts are summed by product version and quarter before they meet the products.
+    """
     rp = build(spark, data_dir)
     prod = rp.dims["product"].select("product_key", "subcategory_key")
     sub = rp.dims["subcategory"].select("subcategory_key", "subcategory_name", "category_key")
     cat = rp.dims["category"].select("category_key", "category_name")
     cal = broadcast_if_small(rp.calendar.select(F.col("date_key").alias("order_date_key"), "year", "quarter"))
-    f = (rp.fact.join(prod, "product_key", "left")
-         .join(broadcast_if_small(sub.join(cat, "category_key", "left"), materialized=True), "subcategory_key", "left")
-         .join(cal, "order_date_key", "left"))
-    g = f.groupBy("year", "quarter", "category_name", "subcategory_name").agg(
-        F.sum("sales").alias("sales"), F.sum("profit").alias("profit"))
+    sums = [F.sum("sales").alias("sales"), F.sum("profit").alias("profit")]
+    f = (rp.fact.join(cal, "order_date_key", "left").groupBy("product_key", "year", "quarter").agg(*sums)
+         .join(prod, "product_key", "left")
+         .join(broadcast_if_small(sub.join(cat, "category_key", "left"), materialized=True), "subcategory_key", "left"))
+    g = f.groupBy("year", "quarter", "category_name", "subcategory_name").agg(*sums)
     return g.withColumn("margin", _ratio("profit", "sales"))
 
 

@@ -13,6 +13,7 @@ from dimstore.plans.nightly_jobs import _differences
 from dimstore.plans.quarantine import possibly_among
 from dimstore.plans.replay import NIGHT, STAGED_COLUMNS, fact_log, resolved_lines
 from dimstore.plans.store import WarehouseStore
+from dimstore.reports import sales
 from dimstore.reports.quality import duplicate_row_ids
 from dimstore.schema import FACT_SCHEMA, LANDED_TEXT_COLUMNS
 from dimstore.session import reliable_checkpoint
@@ -124,3 +125,8 @@ def test_a_load_writes_facts_that_stay_where_they_are_read(spark, tmp_path, monk
     assert sorted((r["row_id"], r[nightly.FACT_PART], r["quantity"]) for r in after.collect()) == [
         ("1", "202501-0", 1), ("2", "202502-0", 2), ("3", "202502-0", 1), ("5", "202502-0", 2)]
     assert ("Exchange" in steps[steps.index("Union"):]) == (most_files == 0)
+
+
+def test_facts_are_summed_before_they_move_to_their_products(spark, no_broadcast, small_dir):
+    moved = moved_columns(sales.sales_by_category_quarter(spark, small_dir))
+    assert any("product_key" in columns for columns in moved) and not any("order_date_key" in columns for columns in moved)
