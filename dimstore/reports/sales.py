@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from dimstore.functions.cleaning import date_from_key
 from dimstore.operators.keys import dense_number
+from dimstore.operators.staging import derived_amounts
 from dimstore.plans.replay import Replay
 from dimstore.plans.warehouse_jobs import build
-from dimstore.session import broadcast_if_small, saved_table, scratch_path
+from dimstore.session import broadcast_if_small, saved_table
 
 
 def _ratio(num: str, den: str) -> F.Column:
@@ -257,13 +258,12 @@ def customer_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("_total") != 0, F.col("t.revenue") / F.col("_total")).alias("share"))
 
 
-def sales_flat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per fact with every name of the dimension versions it points to, written as one table.
+def flat_facts(rp: Replay) -> DataFrame:
+    """One row per fact with every name of the dimension versions it points to.
 
-    Names follow the stored keys upwards, whether or not those versions are still current.
+    Names follow the stored keys upwards, whether or not those versions are still current.  Customers and
+    products grow with the facts, so facts may have to move to meet them; all other names join after that.
     """
-    rp = build(spark, data_dir)
-
     def chain(*tables: str) -> DataFrame:
         """A dimension with the names of its parents."""
         out = None
@@ -272,17 +272,21 @@ def sales_flat(spark: SparkSession, data_dir: str) -> DataFrame:
             out = own if out is None else out.join(broadcast_if_small(own, materialized=True), f"{table}_key", "left")
         return out
 
-    flat = rp.fact
-    for key, names in (("city_key", chain("city", "state", "region", "country")), ("product_key", chain("product", "subcategory", "category")),
-                       ("customer_key", chain("customer", "segment")), ("ship_mode_key", chain("ship_mode"))):
+    flat = rp.fact.drop(*derived_amounts())
+    for key, names in (("customer_key", chain("customer")), ("product_key", chain("product")), ("segment_key", chain("segment")),
+                       ("subcategory_key", chain("subcategory", "category")), ("city_key", chain("city", "state", "region", "country")),
+                       ("ship_mode_key", chain("ship_mode"))):
         flat = flat.join(broadcast_if_small(names, materialized=True), key, "left")
-    path = scratch_path(spark, "sales-flat")
-    flat.select(
+    return flat.withColumns(derived_amounts()).select(
         "row_id", "order_id", date_from_key("order_date_key").alias("order_date"), date_from_key("ship_date_key").alias("ship_date"), "ship_mode",
         "customer_id", "customer_name", "segment_name", "country_name", "region_name", "state_name", "city_name", "postal_code",
         "category_name", "subcategory_name", "product_id", "product_name",
-        "quantity", "sales", "discount", "discount_amount", "revenue", "profit").write.parquet(path)
-    return spark.read.parquet(path)
+        "quantity", "sales", "discount", "discount_amount", "revenue", "profit")
+
+
+def sales_flat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per fact with every name of the dimension versions it points to, written as one table."""
+    return saved_table(flat_facts(build(spark, data_dir)), "sales-flat")
 
 
 def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from dimstore.plans.nightly_jobs import _differences
 from dimstore.plans.quarantine import possibly_among
 from dimstore.plans.replay import NIGHT, STAGED_COLUMNS, fact_log, resolved_lines
 from dimstore.plans.store import WarehouseStore
+from dimstore.plans.warehouse_jobs import build
 from dimstore.reports import sales
 from dimstore.reports.quality import duplicate_row_ids
 from dimstore.schema import FACT_SCHEMA, LANDED_TEXT_COLUMNS
@@ -130,3 +131,11 @@ def test_a_load_writes_facts_that_stay_where_they_are_read(spark, tmp_path, monk
 def test_facts_are_summed_before_they_move_to_their_products(spark, no_broadcast, small_dir):
     moved = moved_columns(sales.sales_by_category_quarter(spark, small_dir))
     assert any("product_key" in columns for columns in moved) and not any("order_date_key" in columns for columns in moved)
+
+
+def test_facts_move_to_customers_and_products_without_other_names(spark, no_broadcast, small_dir, monkeypatch):
+    growing = {"customer_id", "product_id"}
+    monkeypatch.setattr(sales, "broadcast_if_small", lambda df, **_: df if growing & set(df.columns) else F.broadcast(df))
+    moved = [columns for columns in moved_columns(sales.flat_facts(build(spark, small_dir))) if "order_id" in columns]
+    assert len(moved) == 2
+    assert not any({"city_name", "country_name", "segment_name", "category_name", "revenue"} & columns for columns in moved)
